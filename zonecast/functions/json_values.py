@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonecast.functions.text import PLAIN_DECIMAL
+from zonecast.functions.values import finite
 from zonecast.schemas import Fields, ddl
 
 
@@ -29,20 +30,23 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def json_number_text(value: Column) -> Column:
-    """The digits of a variant that holds a JSON number or a quoted plain decimal, else null."""
-    text = value.try_cast("string")
-    return F.when(text.rlike(PLAIN_DECIMAL) | (F.schema_of_variant(value) == "DOUBLE"), text)
+def json_number(value: Column) -> Column:
+    """A variant holding a finite JSON number or a quoted plain decimal as a double, else null."""
+    kind = F.schema_of_variant(value)
+    is_bare = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    is_number = is_bare | value.try_cast("string").rlike(PLAIN_DECIMAL)
+    return finite(F.when(is_number, value.try_cast("double")))
 
 
-def whole_number(digits: Column) -> Column:
-    """A number without a fraction (18.0 has none) as a bigint; null if it has one or is too big."""
-    plain = F.regexp_extract(digits, r"\A([+-]?\d++)\.0*+\z", 1).try_cast("bigint")
-    floating = digits.try_cast("double")
-    exponential = digits.try_cast("decimal(20, 0)").try_cast("bigint")
+def json_whole_number(value: Column) -> Column:
+    """Like :func:`json_number`, but an exact bigint: 18.0 passes, 3.5 and 2^63 give null."""
+    kind, floating = F.schema_of_variant(value), value.try_cast("double")
+    # Only numbers with an exponent, or with very many digits, are parsed as doubles.
+    is_whole = (floating == F.rint(floating)) & (F.abs(floating) < 2.0**63)
+    digits = F.regexp_extract(value.try_cast("string"), r"\A([+-]?\d++)(?:\.0*+)?\z", 1)
     return (
-        F.when(digits.contains("E"), F.when(floating == F.rint(floating), exponential))
-        .when(digits.contains("."), plain)
+        F.when(kind == "BIGINT", value.try_cast("bigint"))
+        .when(kind == "DOUBLE", F.when(is_whole, floating.try_cast("bigint")))
         .otherwise(digits.try_cast("bigint"))
     )
 

@@ -26,3 +26,8 @@ def fields_of(parsed: Column) -> Column:
     those fields. It cannot move a filter below a generator.
     """
     return F.inline_outer(F.array(parsed))
+
+
+def computed_once(named: Column) -> Column:
+    """:func:`fields_of` for a single aliased column."""
+    return fields_of(F.struct(named))

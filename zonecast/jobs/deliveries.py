@@ -60,13 +60,15 @@ def refresh_training_table(
 ) -> DataFrame:
     """Bring the table ``training`` up to date after more trips arrived, and list what changed.
 
-    One late trip alters six rows, and a new zone or window adds many. Only those rows are written,
-    and none if nothing changed. ``delivered_before`` leaves out that day's and later deliveries.
+    Only deliveries that no earlier refresh has seen are counted. One late trip alters six rows, and
+    a new zone or window adds many; only those rows are written, and none if nothing changed.
+    ``delivered_before`` leaves that day's and later deliveries to a later refresh.
     """
     trips = read_trips(spark, source, DELIVERED_TRIP)
     if delivered_before:
         trips = trips.where(F.col("delivered_on") < str(delivered_before))
-    counts = count_demand(trip_pickups(trips, Period(start, end)), "zone_id")
+    storage.claim(spark, output, "period", {"start": str(start), "end": str(end)})
+    counts = _count_new_deliveries(trip_pickups(trips, Period(start, end)), output)
     rebuilt = training_rows(DemandSeries.compute(counts, "zone_id"))
     table = stored_training_table(spark, output)
     changes = materialize(changed_rows(table.read(), rebuilt, "zone_id"))
@@ -75,6 +77,17 @@ def refresh_training_table(
     return changes
 
 
+def _count_new_deliveries(pickups: DataFrame, output: str) -> DataFrame:
+    """Store the counts of the deliveries not seen before, and return the sum over all of them."""
+    keys = {**_CELL, "delivered_on": "date"}
+    path = storage.join(output, "delivery_counts")
+    table = KeyedTable(pickups.sparkSession, path, {**keys, "trip_count": "bigint"}, list(keys))
+    (seen,) = table.read().agg(F.collect_set("delivered_on")).first()
+    fresh = pickups.where(~F.col("delivered_on").isin(seen))
+    table.upsert(count_demand(fresh, "zone_id", "delivered_on"), f"refresh-{len(table.labels())}")
+    return table.read().groupBy(*_CELL).agg(F.sum("trip_count").alias("trip_count"))
+
+
 def _added_to(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The new rows for the keys that a delivery touches."""
     known = stored.withColumnRenamed("trip_count", "stored_count")

@@ -20,8 +20,6 @@ from zonecast.sources.records import read_bookings
 from zonecast.sources.topics import open_topic
 from zonecast.streaming.service import ForecastService
 
-_SOURCE_RECORD = "source.json"
-
 
 def replay_history(
     spark: SparkSession,
@@ -105,11 +103,8 @@ def serve_bookings(
 
 def _loaded_export(spark: SparkSession, source: str, output: str, header_start: str) -> str:
     """The folder of repaired CSV files, written now unless an earlier run finished it."""
-    record = {"files": storage.fingerprint(spark, source), "header_start": header_start}
-    if not storage.exists(spark, storage.join(output, _SOURCE_RECORD)):
-        storage.write_json(spark, output, _SOURCE_RECORD, record)
-    elif storage.read_json(spark, output, _SOURCE_RECORD) != record:
-        raise ValueError(f"{output} holds a run on other input; choose a new output location")
+    files = storage.fingerprint(spark, source)
+    storage.claim(spark, output, "export", {"files": files, "header_start": header_start})
     bookings = storage.join(output, "bookings")
     if not storage.is_complete(spark, bookings):
         load_export(spark, source, output, header_start)

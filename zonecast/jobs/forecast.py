@@ -32,7 +32,8 @@ def score_requests(
 
     The table ``answers`` is divided by outcome, so rejected requests lie apart, each with a reason.
     """
-    answers = answer_requests(read_requests(spark, source), ModelStore(spark, model).load(), profile)
+    served = ModelStore(spark, model).load()
+    answers = answer_requests(read_requests(spark, source), served, profile)
     return storage.store(answers, storage.join(output, "answers"), "outcome")
 
 

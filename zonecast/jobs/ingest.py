@@ -78,11 +78,11 @@ def extract_pickups(
         for name in storage.list_names(spark, table)
         if f"pickup_day={start}" <= name < f"pickup_day={end}"
     ]
-    before = {day: storage.fingerprint(spark, day) for day in stored_days}
+    before = {day: storage.list_names(spark, day) for day in stored_days}
     writer = pickups.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("pickup_day").parquet(table)
-    for day, fingerprint in before.items():
-        if storage.fingerprint(spark, day) == fingerprint:
+    for day, files in before.items():
+        if storage.list_names(spark, day) == files:
             storage.replacing(pickups.drop("pickup_day").where(F.lit(False))).parquet(day)
     stored = spark.read.schema(pickups.schema).parquet(table)
     return stored.where((F.col("pickup_day") >= str(start)) & (F.col("pickup_day") < str(end)))

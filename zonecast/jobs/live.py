@@ -68,7 +68,7 @@ def log_count_changes(
     checkpoint: str,
     every: str | None = None,
 ) -> DataFrame:
-    """Append the totals that each batch changed to a log, with the arrival that last raised them."""
+    """Append the totals that each batch changed to a log, each with its latest arrival."""
     messages = _subscribe(spark, source, profile)
     counts = live_counts(messages, profile, last_received_at=F.max("received_at"))
 
@@ -212,7 +212,7 @@ def track_busiest_zones(
     share: float = busiest.DOMINANT_SHARE,
     counters: int = busiest.COUNTERS,
 ) -> DataFrame:
-    """Track the names that hold at least ``share`` of all bookings, in a fixed number of counters."""
+    """Track the names with at least ``share`` of all bookings, in a fixed number of counters."""
     summary = busiest.summary_table(spark, sink)
     pickups = decode_zoned_pickups(_subscribe(spark, source, BOOKINGS), BOOKINGS)
     absorb = runner.each_batch(partial(busiest.absorb_names, summary, counters))

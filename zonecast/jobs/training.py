@@ -75,7 +75,7 @@ def tune_trips(
 
 
 def retrain_bookings(spark: SparkSession, source: str, model: str) -> DataFrame:
-    """Train a new booking model, and serve it only if it beats the served one on the new holdout."""
+    """Train a new booking model, and serve it only if it beats the served one on the holdout."""
     train, test = TrainingTable.from_bookings(read_bookings(spark, source)).split()
     challenger = run_trial(train, test, BOOKINGS)
     is_served = promote_if_better(ModelStore(spark, model), challenger, test)

@@ -22,7 +22,7 @@ SEED = 42
 MAX_BINS = 256
 
 MIN_LEAF_ROWS = 20
-"""MLlib does not shrink leaf values, so a leaf needs enough rows to keep one surge from setting it."""
+"""MLlib does not shrink leaf values, so a leaf needs enough rows to outweigh a single surge."""
 
 _MAX_LEAF_SHARE = 0.05
 
@@ -100,7 +100,9 @@ def fit_model(table: TrainingTable, features: Sequence[str], settings: TreeSetti
     )
 
 
-def side_by_side(spark: SparkSession, fits: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+def side_by_side(
+    spark: SparkSession, fits: Mapping[Key, Callable[[], Result]]
+) -> dict[Key, Result]:
     """Run independent fits at once. Each is a chain of short Spark jobs that leaves cores idle."""
     with ThreadPoolExecutor(max_workers=max(1, len(fits))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits.values()]

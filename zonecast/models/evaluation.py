@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from zonecast.models.boosting import SEED, DemandModel, with_feature_vector
 from zonecast.models.training_table import TRAIN_SHARE, TrainingTable
+from zonecast.operators.backtests import next_window_demand
 from zonecast.operators.baselines import WINDOWS_PER_DAY
 from zonecast.operators.features import complete_grid, count_before, lag_features
 from zonecast.operators.ranking import with_position
@@ -100,12 +101,14 @@ def baseline_errors(series: DemandSeries) -> DataFrame:
     """Holdout errors of four predictors that need no fitting, one row each."""
     train, test = complete_grid(series).split(TRAIN_SHARE)
     day_before = F.coalesce(count_before(series.zone, WINDOWS_PER_DAY - 1), F.lit(0.0))
-    rows = lag_features(series).withColumn("day_before", day_before)
-    train_mean = rows.where(train.contains("pickup_window")).select(F.avg("target")).scalar()
+    train_targets = next_window_demand(series).where(train.contains("as_of"))
+    train_total = F.coalesce(train_targets.select(F.sum("actual_count")).scalar(), F.lit(0))
     predictors = ["train_mean", "lag_1", "rolling_mean_4", "day_before"]
     return (
-        rows.where(test.contains("pickup_window"))
-        .withColumn("train_mean", train_mean)
+        lag_features(series)
+        .withColumn("day_before", day_before)
+        .where(test.contains("pickup_window"))
+        .withColumn("train_mean", F.try_divide(train_total, F.lit(train.row_count)))
         .unpivot("target", predictors, "predictor", "prediction")
         .groupBy("predictor")
         .agg(

@@ -20,7 +20,7 @@ TRAIN_SHARE = Fraction(4, 5)
 
 @dataclass(frozen=True)
 class TrainingTable:
-    """Complete feature rows with a numeric ``zone_id``. Named zones bring their dictionary along."""
+    """Complete feature rows with a numeric ``zone_id``. Named zones bring their dictionary."""
 
     rows: DataFrame
     grid: Grid

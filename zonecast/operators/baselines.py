@@ -59,19 +59,20 @@ def smoothed_forecast(
     zone's counts, of which there is at most one per window of the grid.
     """
     zone, grid = series.zone, series.grid
-    first, window_count, step, season_length = grid.first, grid.window_count, WINDOW, WINDOWS_PER_DAY
+    # Plain values, so that the executors need not import this package.
+    first, window_count = grid.first, grid.window_count
 
     def smooth(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
-        positions = (counts["pickup_window"] - first) // step
+        positions = (counts["pickup_window"] - first) // WINDOW
         count_at = dict(zip(positions.tolist(), counts["trip_count"].tolist()))
-        level, season, total_error = 0.0, [0.0] * season_length, 0.0
+        level, season, total_error = 0.0, [0.0] * WINDOWS_PER_DAY, 0.0
         for position in range(window_count):
-            term = position % season_length
+            term = position % WINDOWS_PER_DAY
             error = count_at.get(position, 0) - level - season[term]
             level += level_gain * error
             season[term] += season_gain * error
             total_error += abs(error)
-        forecast = level + season[window_count % season_length]
+        forecast = level + season[window_count % WINDOWS_PER_DAY]
         return pd.DataFrame([(*key, forecast, total_error / window_count)])
 
     schema = f"{zone} {dict(series.counts.dtypes)[zone]}, predicted_demand double, mae double"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.json_values import json_document, json_object, json_string, to_json_bytes
 from zonecast.functions.times import format_event_time, parse_event_time
-from zonecast.functions.values import fields_of, finite, number_or
+from zonecast.functions.values import computed_once, finite, number_or
 from zonecast.operators.demand import booking_pickups
 from zonecast.profiles import Profile
 from zonecast.schemas import Fields
@@ -39,13 +39,14 @@ def booking_events(bookings: DataFrame) -> DataFrame:
 def messages_in_pickup_order(events: DataFrame, segments: int) -> DataFrame:
     """Encode events as messages, by ascending pickup time with missing times last.
 
-    ``message_id`` rises in that order, and so does ``segment``, which cuts the messages into at most
-    ``segments`` runs of similar size. The sort moves the typed rows; the bulkier JSON is made after
-    it. Events with one and the same time are spread over tasks by the task that read them.
+    ``message_id`` rises in that order, and so does ``segment``, which cuts the messages into at
+    most ``segments`` runs of similar size. The sort moves the typed rows; the bulkier JSON is made
+    after it. Events with one and the same time are spread over tasks by the task that read them.
     """
     if segments < 1:
         raise ValueError("segments must be at least 1")
-    ranges = max(segments, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    ranges = max(segments, cores, events.rdd.getNumPartitions())
     by_time = F.asc_nulls_last("pickup_datetime")
     wire_fields = (
         format_event_time(F.col(name)).alias(name) if kind == "timestamp_ntz" else name
@@ -54,7 +55,7 @@ def messages_in_pickup_order(events: DataFrame, segments: int) -> DataFrame:
     return (
         events.withColumn("read_by", F.spark_partition_id())
         .repartitionByRange(ranges, by_time, "read_by")
-        .withColumn("segment", (F.spark_partition_id() * (segments / ranges)).cast("int"))
+        .withColumn("segment", (F.spark_partition_id() * float(segments) / ranges).cast("int"))
         .sortWithinPartitions("segment", by_time)
         .select(
             F.monotonically_increasing_id().alias("message_id"),
@@ -66,9 +67,9 @@ def messages_in_pickup_order(events: DataFrame, segments: int) -> DataFrame:
 
 
 def with_json_object(rows: DataFrame, source: str, fields: Fields) -> DataFrame:
-    """Add the struct ``json``: the wanted fields, or null unless ``source`` is a UTF-8 JSON object."""
+    """Add the struct ``json``: the wanted fields, null unless ``source`` is a UTF-8 JSON object."""
     document = json_document(F.try_validate_utf8(F.col(source).cast("string")), fields)
-    parsed = rows.select("*", fields_of(F.struct(document.alias("json"))))
+    parsed = rows.select("*", computed_once(document.alias("json")))
     return parsed.withColumn("json", json_object(F.col("json")))
 
 

@@ -36,18 +36,42 @@ def demand_gaps(series: DemandSeries, min_windows: int) -> DataFrame:
 
 
 def weekly_profile(series: DemandSeries) -> DataFrame:
-    """Level and spread of a zone's window counts by weekday and hour, empty windows included."""
-    return (
-        densify(series)
-        .withColumns(calendar_fields(F.col("pickup_window")))
-        .groupBy(series.zone, "day_of_week", "hour")
+    """Level and spread of a zone's window counts by weekday and hour, empty windows included.
+
+    The empty windows are never generated. The grid says how many there are, and they enter the
+    variance as a second group with mean 0.
+    """
+    keys = [series.zone, "day_of_week", "hour"]
+    seen = (
+        series.counts.withColumns(calendar_fields(F.col("pickup_window")))
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("window_count"),
-            F.avg("trip_count").alias("mean_count"),
-            F.stddev_pop("trip_count").alias("std_count"),
+            F.count("*").alias("filled"),
+            F.avg("trip_count").alias("mean"),
+            F.var_pop("trip_count").alias("variance"),
             F.max("trip_count").alias("max_count"),
         )
     )
+    week = F.lit(series.grid.windows_by_hour_of_week()).cast("array<bigint>")
+    hours = (
+        seen.select(series.zone)
+        .distinct()
+        .select(series.zone, F.posexplode(week).alias("slot", "window_count"))
+        .where(F.col("window_count") > 0)
+        .withColumns({"day_of_week": (F.col("slot") / 24).cast("int"), "hour": F.col("slot") % 24})
+    )
+    share, mean = F.col("filled") / F.col("window_count"), F.col("mean")
+    return (
+        hours.join(seen, keys, "left")
+        .fillna(0)
+        .select(
+            *keys,
+            "window_count",
+            (share * mean).alias("mean_count"),
+            F.sqrt(share * (F.col("variance") + (1 - share) * mean * mean)).alias("std_count"),
+            "max_count",
+        )
+    )
 
 
 def autocorrelation(series: DemandSeries, lags: Sequence[int]) -> DataFrame:
@@ -100,7 +124,8 @@ def delay_quantiles(pickups: DataFrame, quantiles: Mapping[str, float]) -> DataF
         F.percentile_approx("delay", list(quantiles.values())).alias("estimates"),
     )
     estimates = (F.col("estimates")[index].alias(name) for index, name in enumerate(quantiles))
-    return daily.where(F.col("message_count") > 0).select("received_day", "message_count", *estimates)
+    readable = daily.where(F.col("message_count") > 0)
+    return readable.select("received_day", "message_count", *estimates)
 
 
 def distinct_customers(pickups: DataFrame) -> DataFrame:
@@ -139,7 +164,7 @@ def daily_completion(pickups: DataFrame) -> DataFrame:
 
 
 def borough_hours(pickups: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Trips per borough and clock hour, with the busiest zone. Unlabelled zones share a null group."""
+    """Trips per borough and hour, with the busiest zone. Unlabelled zones share a null group."""
     per_zone = count_demand(pickups, "zone_id", length=timedelta(hours=1))
     busiest_first = F.struct(-F.col("trip_count"), "zone_id")
     return (

@@ -1,4 +1,4 @@
-"""Audits that account for every raw record: what counts, what is dropped and what gets a default."""
+"""Audits of every raw record: what counts, what is dropped and what gets a default."""
 
 import string
 

@@ -79,10 +79,12 @@ def counted_windows(series: DemandSeries) -> DataFrame:
 
 def forecast_input_history(series: DemandSeries) -> DataFrame:
     """The forecast inputs of every zone with enough history, as of each counted window."""
-    history = running_demand(series).where(has_history()).withColumnRenamed("pickup_window", "as_of")
-    selectable = join_side(counted_windows(series), series.grid.window_count)
-    return history.join(selectable, "as_of", "left_semi").select(
-        "as_of", series.zone, "last_window", *RECENT_DEMAND
+    return (
+        running_demand(series)
+        .where(has_history())
+        .withColumnRenamed("pickup_window", "as_of")
+        .join(join_side(counted_windows(series), series.grid.window_count), "as_of", "left_semi")
+        .select("as_of", series.zone, "last_window", *RECENT_DEMAND)
     )
 
 

@@ -1,13 +1,14 @@
 """Type checks for prediction requests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.json_values import json_number_text, json_string, whole_number
-from zonecast.functions.values import fields_of, finite
+from zonecast.functions.json_values import json_number, json_string, json_whole_number
 from zonecast.operators.events import with_json_object
 from zonecast.schemas import Fields
 
+_READERS = {"string": json_string, "bigint": json_whole_number, "double": json_number}
+
 
 def validate_requests(requests: DataFrame, fields: Fields) -> DataFrame:
     """Add the typed fields of each JSON ``body``, plus ``bad_fields`` and ``is_valid``.
@@ -15,26 +16,12 @@ def validate_requests(requests: DataFrame, fields: Fields) -> DataFrame:
     A field that is absent or of the wrong type is null and is named in ``bad_fields``. Quoted plain
     decimals pass as numbers, extra fields are ignored, and ranges are not checked.
     """
-    parsed = with_json_object(requests, "body", dict.fromkeys(fields, "variant"))
-    texts = parsed.withColumns(
-        {f"{name}_text": _text(F.col("json")[name], kind) for name, kind in fields.items()}
-    )
-    typed = (_typed(F.col(f"{name}_text"), kind).alias(name) for name, kind in fields.items())
+    typed = {name: _READERS[kind](F.col("json")[name]) for name, kind in fields.items()}
     bad_fields = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in fields))
     return (
-        texts.select(*requests.columns, fields_of(F.struct(*typed)))
+        with_json_object(requests, "body", dict.fromkeys(fields, "variant"))
+        .withColumns(typed)
+        .drop("json")
         .withColumn("bad_fields", bad_fields)
         .withColumn("is_valid", F.col("bad_fields") == "")
     )
-
-
-def _text(value: Column, sql_type: str) -> Column:
-    return json_string(value) if sql_type == "string" else json_number_text(value)
-
-
-def _typed(text: Column, sql_type: str) -> Column:
-    if sql_type == "bigint":
-        return whole_number(text)
-    if sql_type == "double":
-        return finite(text.try_cast("double"))
-    return text

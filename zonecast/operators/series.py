@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -39,6 +39,16 @@ class Grid:
         """Whether a window start lies in the grid."""
         return F.col(column).between(moment(self.first), moment(self.last))
 
+    def windows_by_hour_of_week(self) -> list[int]:
+        """How many windows start in each of the week's 168 hours, from Monday 00:00 on."""
+        per_week = timedelta(weeks=1) // WINDOW
+        weeks, rest = divmod(self.window_count, per_week)
+        counts = [0] * (7 * 24)
+        for offset in range(min(per_week, self.window_count)):
+            start = self.first + offset * WINDOW
+            counts[24 * start.weekday() + start.hour] += weeks + (offset < rest)
+        return counts
+
     def trim(self, head: int, tail: int) -> "Grid":
         """The grid without its first ``head`` and last ``tail`` windows."""
         window_count = max(0, self.window_count - head - tail)
@@ -102,14 +112,14 @@ def spread_by_zone(series: DemandSeries) -> DataFrame:
 def carry_forward(rows: DataFrame, zone: str, grid: Grid) -> DataFrame:
     """Repeat each sparse row in every grid window up to its zone's next row.
 
-    A zone's first row also covers the windows before it. ``last_window`` keeps the row's own window.
+    A zone's first row also covers the windows before it. ``last_window`` is the row's own window.
     The filled rows come into being after the shuffle by zone and need no join.
     """
-    previous = F.lag("pickup_window").over(in_time_order(zone))
+    is_first = F.lag("pickup_window").over(in_time_order(zone)).isNull()
     following = F.lead("pickup_window").over(in_time_order(zone))
     spans = rows.withColumns(
         {
-            "since": F.when(previous.isNull(), moment(grid.first)).otherwise(F.col("pickup_window")),
+            "since": F.when(is_first, moment(grid.first)).otherwise(F.col("pickup_window")),
             "until": F.coalesce(following - WINDOW, moment(grid.last)),
         }
     ).withColumnRenamed("pickup_window", "last_window")

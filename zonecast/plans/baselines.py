@@ -20,13 +20,17 @@ from zonecast.sources.workspace import materialize
 
 def top_trip_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The twenty trip zones likely to be busiest next, judged by their recent mean."""
-    tables = Tables(spark, data_dir)
-    top = top_zones(recent_mean_forecast(tables.counts(TRIPS), "zone_id"), "zone_id")
-    labelled = _with_chart(label_zones(top, tables.zone_lookup()), output)
-    return labelled.select("zone_id", "zone_name", "borough", "predicted_demand", "rank")
+    return _with_chart(_leading_trip_zones(Tables(spark, data_dir)), output)
+
 
+def top_trip_zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen trip zones with the highest recent mean, as names and values for a bar chart."""
+    return chart_series(_leading_trip_zones(Tables(spark, data_dir)))
 
-def ranked_booking_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def ranked_booking_zones(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The twenty named zones likely to be busiest next, judged by their recent mean."""
     forecast = recent_mean_forecast(Tables(spark, data_dir).counts(BOOKINGS), "zone_name")
     return _with_chart(top_zones(forecast, "zone_name"), output)
@@ -53,6 +57,11 @@ def trip_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_errors(Tables(spark, data_dir).series(TRIPS))
 
 
+def booking_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout errors of four simple predictors: the yardstick for the booking model."""
+    return baseline_errors(Tables(spark, data_dir).series(BOOKINGS))
+
+
 def recursive_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two hours ahead for each named zone, by rolling the four-window mean forward."""
     return rolled_mean_forecast(Tables(spark, data_dir).series(BOOKINGS))
@@ -63,6 +72,12 @@ def smoothed_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothed_forecast(Tables(spark, data_dir).series(TRIPS))
 
 
+def _leading_trip_zones(tables: Tables) -> DataFrame:
+    top = top_zones(recent_mean_forecast(tables.counts(TRIPS), "zone_id"), "zone_id")
+    labelled = label_zones(top, tables.zone_lookup())
+    return labelled.select("zone_id", "zone_name", "borough", "predicted_demand", "rank")
+
+
 def _with_chart(top: DataFrame, output: str | None) -> DataFrame:
     """Compute a top list once and store its first zones as the series ``chart``."""
     top = materialize(top)

@@ -31,8 +31,12 @@ WITH {TRIP_COUNTS}, {_TOP_TWENTY}, {LABELS}
 SELECT zone AS zone_id, zone_name, borough, predicted_demand, rank
 FROM leaders LEFT JOIN labelled USING (zone)"""
 
+TOP_TRIP_ZONE_SERIES = f"""
+SELECT zone_name AS name, predicted_demand AS value FROM ({TOP_TRIP_ZONES}) WHERE rank <= 15"""
+
 TOP_BOOKING_ZONES = f"""
-WITH {BOOKING_COUNTS}, {_TOP_TWENTY} SELECT zone AS zone_name, predicted_demand, rank FROM leaders"""
+WITH {BOOKING_COUNTS}, {_TOP_TWENTY}
+SELECT zone AS zone_name, predicted_demand, rank FROM leaders"""
 
 BOOKING_RANKING_HISTORY = f"""
 WITH {BOOKING_COUNTS}, {_TOP_TWENTY_HISTORY}
@@ -52,8 +56,7 @@ FROM (SELECT DISTINCT w FROM counts WHERE w < (SELECT max(w) FROM counts))"""
 
 TOP_LIST_HIT_RATE = f"SELECT *, hits / nullif(actual_zones, 0) AS hit_rate FROM ({TOP_LIST_HITS})"
 
-BASELINE_ERRORS = f"""
-WITH {TRIP_COUNTS}, {SPLIT},
+_BASELINE_ERRORS = f"""{SPLIT},
 guesses AS (
     SELECT target, (SELECT avg(target) FROM split WHERE is_train) AS train_mean,
         lag_1, rolling_mean_4, coalesce(counts.n, 0)::DOUBLE AS day_before
@@ -66,6 +69,9 @@ SELECT predictor, count(*) AS test_rows, avg(abs(guess - target)) AS mae,
 FROM guesses UNPIVOT (guess FOR predictor IN (train_mean, lag_1, rolling_mean_4, day_before))
 GROUP BY predictor"""
 
+TRIP_BASELINE_ERRORS = f"WITH {TRIP_COUNTS}, {_BASELINE_ERRORS}"
+BOOKING_BASELINE_ERRORS = f"WITH {BOOKING_COUNTS}, {_BASELINE_ERRORS}"
+
 ROLLED_MEAN_FORECAST = f"""
 WITH RECURSIVE {BOOKING_COUNTS}, {DENSE},
 rolled AS (

@@ -50,7 +50,7 @@ def available_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored demand table after every delivery, late trips included, has been merged into it."""
+    """The stored demand table after every delivery, late trips included, has been merged."""
     return merge_deliveries(spark, Tables(spark, data_dir).path("trips"), scratch_folder(spark))
 
 

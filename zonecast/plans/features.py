@@ -82,7 +82,9 @@ def refresh_trip_training_table(spark: SparkSession, data_dir: str) -> DataFrame
     return changes.select("pickup_window", "zone_id", "change_kind", *TRAINING_VALUES)
 
 
-def trip_asof_features(spark: SparkSession, data_dir: str, as_of: datetime = TRIP_AS_OF) -> DataFrame:
+def trip_asof_features(
+    spark: SparkSession, data_dir: str, as_of: datetime = TRIP_AS_OF
+) -> DataFrame:
     """The prediction request of every trip zone as of a chosen window."""
     so_far = Period(TRIP_PERIOD.start, min(TRIP_PERIOD.end, as_of + WINDOW))
     counts = count_demand(trip_pickups(Tables(spark, data_dir).trips(), so_far), "zone_id")

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.jobs import ingest
 from zonecast.operators.quality import audit_bookings, audit_trips
 from zonecast.plans.tables import Tables
-from zonecast.profiles import TRIP_PERIOD, TRIPS
+from zonecast.profiles import BOOKINGS, TRIP_PERIOD, TRIPS, Profile
 from zonecast.schemas import DELIVERED_TRIP
+from zonecast.sources.booking_exports import malformed_export_lines
+from zonecast.sources.lines import read_lines
 from zonecast.sources.records import read_trips
 from zonecast.sources.workspace import scratch_folder
 
@@ -23,6 +25,12 @@ def load_booking_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_export(spark, source, scratch_folder(spark))
 
 
+def quarantined_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export lines that loading sets aside, to send back to whoever made the export."""
+    source = Tables(spark, data_dir).path("booking_export_lines")
+    return malformed_export_lines(read_lines(spark, source))
+
+
 def load_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones of a newly delivered lookup file, one row per id."""
     source = Tables(spark, data_dir).path("zone_file_lines")
@@ -42,9 +50,12 @@ def sample_trips_for_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed values of each trip request, and the names of its faulty fields."""
-    source = Tables(spark, data_dir).requests(TRIPS).path
-    checked = ingest.check_requests(spark, TRIPS, source, scratch_folder(spark))
-    return checked.select("request_id", "is_valid", "bad_fields", *TRIPS.request_fields)
+    return _checked_requests(Tables(spark, data_dir), TRIPS)
+
+
+def validate_booking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed values of each booking request, and the names of its faulty fields."""
+    return _checked_requests(Tables(spark, data_dir), BOOKINGS)
 
 
 def audit_trip_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +66,11 @@ def audit_trip_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_booking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zone name, the bad times, repeated ids, defaults and rival spellings behind its demand."""
+    """Per zone name, the bad times, repeated ids, defaults and rival spellings in its demand."""
     return audit_bookings(Tables(spark, data_dir).bookings())
+
+
+def _checked_requests(tables: Tables, profile: Profile) -> DataFrame:
+    spark, source = tables.spark, tables.requests(profile).path
+    checked = ingest.check_requests(spark, profile, source, scratch_folder(spark))
+    return checked.select("request_id", "is_valid", "bad_fields", *profile.request_fields)

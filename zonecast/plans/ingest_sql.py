@@ -1,15 +1,18 @@
 """DuckDB statements of what the queries in ``ingest`` return."""
 
+from functools import partial
+
 from zonecast.plans.tables_sql import (
     BOOKING_PICKUPS,
     IN_PERIOD,
     TRIP_PICKUPS,
     json_double,
     json_object,
+    json_text,
     json_whole,
 )
-from zonecast.profiles import TRIPS
-from zonecast.schemas import BOOKING
+from zonecast.profiles import BOOKINGS, TRIPS
+from zonecast.schemas import BOOKING, Fields
 
 _CSV_FIELDS = r"""list_transform(
     regexp_extract_all(line || ',', '("(?:[^"]|"")*"|"[^"]*|[^,]*),', 1),
@@ -38,6 +41,13 @@ SELECT file_name, line_no, {_BOOKING_FIELDS}
 FROM (SELECT *, clean_line AS line, {_CSV_FIELDS} AS fields FROM ({REPAIRED_EXPORT_LINES}))
 WHERE len(fields) = 20 AND fields[1] IS DISTINCT FROM 'booking_date'"""
 
+QUARANTINED_EXPORT_LINES = f"""
+SELECT file_name, line_no, line_text
+FROM booking_export_lines JOIN ({REPAIRED_EXPORT_LINES}) USING (file_name, line_no)
+ANTI JOIN ({EXPORTED_BOOKINGS}) USING (file_name, line_no)
+WHERE clean_line <> '' AND split_part(clean_line, ',', 1) <> 'booking_date'
+"""
+
 LOADED_ZONES = rf"""
 SELECT try_cast(fields[1] AS INT)::BIGINT AS locationid, nullif(fields[2], 'N/A') AS borough,
     nullif(fields[3], 'N/A') AS zone_name, nullif(fields[4], 'N/A') AS service_zone
@@ -52,17 +62,20 @@ SELECT ts AS pickup_ts, zone AS zone_id, time_bucket(INTERVAL 15 MINUTE, ts) AS
     ts::DATE AS pickup_day
 FROM pickups"""
 
-_REQUEST_VALUES = ", ".join(
-    (json_whole(name) if kind == "bigint" else json_double(name, quoted=True)) + f" AS {name}"
-    for name, kind in TRIPS.request_fields.items()
-)
-_FAULTS = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in TRIPS.request_fields)
 
-CHECKED_TRIP_REQUESTS = f"""
-SELECT request_id, concat_ws(',', {_FAULTS}) = '' AS is_valid,
-    concat_ws(',', {_FAULTS}) AS bad_fields, * EXCLUDE (request_id)
-FROM (SELECT request_id, {_REQUEST_VALUES}
-      FROM (SELECT *, {json_object("body")} AS doc FROM trip_requests))"""
+def _checked_requests(table: str, fields: Fields) -> str:
+    number = partial(json_double, quoted=True)
+    readers = {"bigint": json_whole, "double": number, "string": json_text}
+    values = ", ".join(f"{readers[kind](name)} AS {name}" for name, kind in fields.items())
+    faults = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in fields)
+    return f"""
+SELECT request_id, concat_ws(',', {faults}) = '' AS is_valid,
+    concat_ws(',', {faults}) AS bad_fields, * EXCLUDE (request_id)
+FROM (SELECT request_id, {values} FROM (SELECT *, {json_object("body")} AS doc FROM {table}))"""
+
+
+CHECKED_TRIP_REQUESTS = _checked_requests("trip_requests", TRIPS.request_fields)
+CHECKED_BOOKING_REQUESTS = _checked_requests("booking_requests", BOOKINGS.request_fields)
 
 TRIP_AUDIT = f"""
 SELECT delivered_on, count(*) AS total_rows,

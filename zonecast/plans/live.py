@@ -84,7 +84,7 @@ def stream_closed_trip_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_demand_feed(
     spark: SparkSession, data_dir: str, max_batch_size: int | None = None
 ) -> DataFrame:
-    """Live trip counts with at most ``max_batch_size`` messages a batch (default: a third of all)."""
+    """Live trip counts in batches of at most ``max_batch_size`` messages (default: a third)."""
     recording = Tables(spark, data_dir).messages(TRIPS)
     if max_batch_size is None:
         max_batch_size = max(1, math.ceil(recording.read().count() / BACKFILL_BATCHES))
@@ -154,7 +154,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def continuous_retrain_and_serve(
     spark: SparkSession, data_dir: str, retrain_days: int = RETRAIN_DAYS
 ) -> DataFrame:
-    """Every booking request's answer, and the model version behind it, from a service that retrains.
+    """Every booking request's answer and model version, from a service that retrains.
 
     The recorded days enter the running service in order. It starts with a model of the booking
     history and retrains every ``retrain_days``, so no answer rests on a later day's counts.

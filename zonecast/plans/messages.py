@@ -51,7 +51,8 @@ def _published(tables: Tables, profile: Profile) -> DataFrame:
     topic = FolderTopic(tables.spark, storage.join(scratch_folder(tables.spark), profile.topic))
     publish(tables.spark, profile, tables.path(profile.name), topic.path)
     # Zone ids are sent as wide as they are; only the live count narrows them to 32 bits.
-    sent = {name: "bigint" if kind == "int" else kind for name, kind in profile.event_fields.items()}
+    fields = profile.event_fields
+    sent = {name: "bigint" if kind == "int" else kind for name, kind in fields.items()}
     return with_json_object(topic.read(), "payload", sent).select("json.*")
 
 

@@ -76,7 +76,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_holdout_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Every holdout row with the predictions of a freshly fitted trip model and of its saved copy."""
+    """Every holdout row as predicted by a freshly fitted trip model and by its saved copy."""
     tables = Tables(spark, data_dir)
     table, store = tables.training_table(TRIPS), tables.model_store(TRIPS)
     fitted = training.train_and_serve(table, TRIPS, store).model
@@ -100,15 +100,16 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking model's errors as trees are added, to see how many are worth having."""
     tables = Tables(spark, data_dir)
     store = tables.saved_model(BOOKINGS)
-    model, baseline_rmse = store.load(), store.describe()["errors"]["baseline_rmse"]
+    model, baseline = store.load(), store.describe()["errors"]["baseline_rmse"]
     curves = [rmse_by_tree_count(model, rows) for rows in tables.training_table(BOOKINGS).split()]
     rows = [
-        {"tree_count": count, "baseline_rmse": baseline_rmse, "train_rmse": train, "test_rmse": test}
+        {"tree_count": count, "baseline_rmse": baseline, "train_rmse": train, "test_rmse": test}
         for count, (train, test) in enumerate(zip(*curves), start=1)
     ]
     best = min(rows, key=lambda row: row["test_rmse"] or 0.0)
     fields = dict.fromkeys(best, "double") | {"tree_count": "int"}
-    return report(spark, rows, fields).withColumn("is_best", F.col("tree_count") == best["tree_count"])
+    is_best = F.col("tree_count") == best["tree_count"]
+    return report(spark, rows, fields).withColumn("is_best", is_best)
 
 
 def trip_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def compare_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How nightly retraining would do: fit on the past and test on the next day, three days running."""
+    """How nightly retraining would do: fit on the past and test on the next day, three times."""
     table = Tables(spark, data_dir).training_table(TRIPS).materialized()
     folds = compare_trials(spark, walk_forward(table, TRIPS, TEST_DAYS), "test_day", "date")
     return folds.select("test_day", *_ROWS, *_ERRORS)

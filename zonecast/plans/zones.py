@@ -14,7 +14,9 @@ def list_known_zones(spark: SparkSession, data_dir: str, output: str | None = No
     return _saved_dictionary(Tables(spark, data_dir), output).orderBy("zone_id")
 
 
-def encode_booking_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def encode_booking_zones(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every booking that names a pickup zone, with that zone's numeric code."""
     tables = Tables(spark, data_dir)
     named = tables.pickups(BOOKINGS).dropna(subset="zone_name")

@@ -6,7 +6,8 @@ KNOWN_ZONES = f"WITH {DICTIONARY} FROM dictionary ORDER BY zone_id"
 
 ENCODED_BOOKINGS = f"""
 WITH {DICTIONARY}
-SELECT booking_id, zone_name, zone_id FROM bookings JOIN dictionary ON zone_name = pickup_location"""
+SELECT booking_id, zone_name, zone_id
+FROM bookings JOIN dictionary ON zone_name = pickup_location"""
 
 UNKNOWN_ZONES = f"""
 WITH {DICTIONARY}

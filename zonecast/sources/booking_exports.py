@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.text import csv_record, plain_decimal, true_or_false, unwrap_line
-from zonecast.functions.values import fields_of
+from zonecast.functions.values import computed_once, fields_of
 from zonecast.schemas import BOOKING
 
 HEADER_START = "booking_date"
@@ -18,7 +18,7 @@ def repair_lines(lines: DataFrame) -> DataFrame:
 
 def export_records(lines: DataFrame, header_start: str = HEADER_START) -> DataFrame:
     """File name, line number and the typed fields of every line that holds a whole booking."""
-    records = _split_fields(repair_lines(lines), header_start).where(F.col("malformed").isNull())
+    records = _split_fields(_filled_lines(lines), header_start).where(F.col("malformed").isNull())
     typed = (_typed(F.col(name), kind).alias(name) for name, kind in BOOKING.items())
     return records.select("file_name", "line_no", *typed)
 
@@ -28,14 +28,19 @@ def malformed_export_lines(lines: DataFrame, header_start: str = HEADER_START) -
     line = F.col("clean_line")
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     # Nearly every line is plainly whole and can skip the CSV parser.
-    doubtful = repair_lines(lines).where(line.contains('"') | (commas != len(BOOKING) - 1))
+    doubtful = _filled_lines(lines).where(line.contains('"') | (commas != len(BOOKING) - 1))
     malformed = _split_fields(doubtful, header_start).where(F.col("malformed").isNotNull())
     return malformed.select("file_name", "line_no", "line_text")
 
 
-def _split_fields(repaired: DataFrame, header_start: str) -> DataFrame:
-    """The text fields of all lines but blank ones and headers, wherever those stand."""
-    filled = repaired.where(F.col("clean_line") != "")
+def _filled_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold anything once they are unwrapped."""
+    clean_line = unwrap_line(F.col("line_text")).alias("clean_line")
+    return lines.select("*", computed_once(clean_line)).where(F.col("clean_line") != "")
+
+
+def _split_fields(filled: DataFrame, header_start: str) -> DataFrame:
+    """The text fields of all lines but headers, wherever those stand."""
     records = filled.select("*", fields_of(csv_record(F.col("clean_line"), BOOKING)))
     return records.where(~F.col("booking_date").eqNullSafe(header_start))
 

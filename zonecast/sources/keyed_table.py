@@ -9,47 +9,46 @@ from pyspark.sql import functions as F
 from zonecast.schemas import Fields, ddl
 from zonecast.sources import storage
 
-_WHOLE, _CHANGES = "whole", "changes"
-
 
 class _Commit(NamedTuple):
+    """A folder with the net effect of the changes from ``since`` to ``number``."""
+
     number: int
-    kind: str
+    since: int
     label: str
 
     @classmethod
     def parse(cls, folder_name: str) -> "_Commit":
-        number, kind, label = folder_name.removeprefix("commit=").split("-", 2)
-        return cls(int(number), kind, label)
+        number, since, label = folder_name.removeprefix("commit=").split("-", 2)
+        return cls(int(number), int(since), label)
 
     @property
     def folder_name(self) -> str:
-        return f"commit={self.number:010d}-{self.kind}-{self.label}"
+        return f"commit={self.number}-{self.since}-{self.label}"
 
 
 class KeyedTable:
-    """A stored table with one row per key and a single writer. Null is a key like any other.
+    """A stored table with one row per key and one writer at a time. Null is a key like any other.
 
     An upsert writes only the changed rows, so its cost follows the change and not the table. It
     counts once its folder is complete, and its label is part of that folder's name: a stop half way
-    leaves the table as it was, and applying a label twice does nothing. Every ``compact_every``
-    upserts the whole table is written instead, which bounds the folders that a reader must merge.
+    leaves the table as it was, and applying a label twice does nothing.
+
+    Every 32nd upsert also folds in the 31 before it, every 1024th the 1023 before it, and so on, so
+    that a reader has few folders to merge however long a stream has run.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        fields: Fields,
-        keys: Sequence[str],
-        compact_every: int = 32,
+        self, spark: SparkSession, path: str, fields: Fields, keys: Sequence[str], fold: int = 32
     ):
+        if fold < 2:
+            raise ValueError("fold must be at least 2")
         self.spark = spark
         self.path = path
         self.fields = fields
         self.keys = list(keys)
-        self.compact_every = compact_every
-        self._complete: set[str] = set()
+        self.fold = fold
+        self._known: list[_Commit] = []
 
     def labels(self) -> list[str]:
         """The labels of all applied changes, oldest first."""
@@ -57,54 +56,66 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later upserts do not alter the returned DataFrame."""
-        current = _since_last_whole(self._commits())
+        current = self._current()
         versions = self._versions(current)
         return self._latest(versions) if len(current) > 1 else versions.select(*self.fields)
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or replace rows, at most one per key. False if the label was applied before."""
-        commits = self._commits()
-        current = _since_last_whole(commits)
-        if len(current) < self.compact_every:
-            return self._commit(commits, rows, _CHANGES, label)
-        newest = rows.select(*self.fields, F.lit(current[-1].number + 1).alias("commit"))
-        whole = self._latest(newest.unionByName(self._versions(current)))
-        return self._commit(commits, whole, _WHOLE, label)
+        if label in self.labels():
+            return False
+        number, span = self._next_number(), 1
+        while number % (span * self.fold) == 0:
+            span *= self.fold
+        folded = [commit for commit in self._current() if commit.number > number - span]
+        if folded:
+            newest = rows.select(*self.fields, F.lit(number).alias("commit"))
+            rows = self._latest(newest.unionByName(self._versions(folded)))
+        self._write(rows, _Commit(number, folded[-1].since if folded else number, label))
+        return True
 
     def replace(self, rows: DataFrame, label: str) -> bool:
         """Make ``rows`` the whole table. False if the label was applied before."""
-        return self._commit(self._commits(), rows, _WHOLE, label)
-
-    def _commit(self, commits: list[_Commit], rows: DataFrame, kind: str, label: str) -> bool:
-        if any(commit.label == label for commit in commits):
+        if label in self.labels():
             return False
-        commit = _Commit(commits[-1].number + 1 if commits else 0, kind, label)
-        storage.replacing(rows.select(*self.fields)).parquet(self._folder(commit))
+        self._write(rows, _Commit(self._next_number(), 1, label))
         return True
 
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        storage.replacing(rows.select(*self.fields)).parquet(self._folder(commit))
+        self._known.append(commit)
+
     def _commits(self) -> list[_Commit]:
-        unchecked = set(storage.list_names(self.spark, self.path)) - self._complete
-        for name in unchecked:
-            if storage.is_complete(self.spark, storage.join(self.path, name)):
-                self._complete.add(name)
-        return sorted(map(_Commit.parse, self._complete))
+        """All complete commits. The folder is listed again only if someone else has added one."""
+        following = storage.join(self.path, f"commit={self._next_number()}-*")
+        if not self._known or storage.complete_names(self.spark, following):
+            names = storage.complete_names(self.spark, storage.join(self.path, "commit=*"))
+            self._known = sorted(map(_Commit.parse, names))
+        return self._known
+
+    def _current(self) -> list[_Commit]:
+        """The commits that no later one has folded in, newest first."""
+        current: list[_Commit] = []
+        for commit in reversed(self._commits()):
+            if not current or commit.number < current[-1].since:
+                current.append(commit)
+        return current
+
+    def _next_number(self) -> int:
+        return self._known[-1].number + 1 if self._known else 1
 
     def _folder(self, commit: _Commit) -> str:
         return storage.join(self.path, commit.folder_name)
 
     def _versions(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            columns = (F.lit(None).cast(kind).alias(name) for name, kind in self.fields.items())
+            return self.spark.range(0).select(*columns, F.col("id").alias("commit")).limit(0)
         reader = self.spark.read.schema(ddl({**self.fields, "commit": "string"}))
-        if commits:
-            reader = reader.option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, commits))
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, commits))
         return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.fields if name not in self.keys]
         latest = [F.max_by(name, "commit").alias(name) for name in values]
         return versions.groupBy(*self.keys).agg(*latest).select(*self.fields)
-
-
-def _since_last_whole(commits: list[_Commit]) -> list[_Commit]:
-    wholes = [index for index, commit in enumerate(commits) if commit.kind == _WHOLE]
-    return commits[max(wholes, default=0) :]

@@ -20,7 +20,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
@@ -30,8 +29,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.count("*").alias("line_count"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = splits.select(
-        "file_path", "split_start", (last_line_no - F.col("last_serial")).alias("shift")
+    # Paths are URIs, in which a plus sign is not a space.
+    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    shifts = splits.withColumns(
+        {"file_name": F.url_decode(encoded_name), "shift": last_line_no - F.col("last_serial")}
     )
     return lines.join(shifts, ["file_path", "split_start"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"

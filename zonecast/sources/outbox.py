@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from zonecast.sources import storage
 from zonecast.sources.topics import SENT_MARKER, Topic
 
+# A task reads whole row groups, and parsing costs far more than reading. Small row groups let all
+# cores share a segment even if one task wrote it. Payloads hardly repeat, hence no dictionary.
+_MESSAGE_FILES = {"parquet.block.size": str(2 << 20), "parquet.enable.dictionary": "false"}
+
 
 class Outbox:
     """The messages of one publication on their way into a topic.
@@ -27,7 +31,8 @@ class Outbox:
         """Write the messages, which carry an integer ``segment``, unless an earlier run did."""
         if not storage.is_complete(self.topic.spark, self.folder):
             rows = messages().select(*self.topic.fields, "segment")
-            storage.replacing(rows).partitionBy("segment").parquet(self.folder)
+            writer = storage.replacing(rows).options(**_MESSAGE_FILES)
+            writer.partitionBy("segment").parquet(self.folder)
         return self
 
     def waiting(self) -> list[int]:

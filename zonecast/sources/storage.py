@@ -1,12 +1,11 @@
 """Folder-level operations on any file system that Spark can reach."""
 
-import hashlib
 import json
 import uuid
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -34,7 +33,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not _is_hidden(name))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -69,26 +68,32 @@ def read_json(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
         stream.close()
 
 
+def claim(spark: SparkSession, folder: str, subject: str, settings: dict[str, Any]) -> None:
+    """Tie a folder of resumable work to its settings, and refuse to continue it under others."""
+    name = f"_{subject}.json"
+    if not exists(spark, join(folder, name)):
+        write_json(spark, folder, name, settings)
+    elif read_json(spark, folder, name) != settings:
+        raise ValueError(f"{folder} holds work on another {subject}; choose a new output location")
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path names Parquet data, judged by its own suffix or that of its first file."""
+    """Whether a path names Parquet data, judged by its own suffix or that of a file in it."""
     if path.rstrip("/").endswith(".parquet"):
         return True
-    first = next(_data_files(spark, path), None)
-    return first is not None and first.getPath().getName().endswith(".parquet")
+    return any(file.path.endswith(".parquet") for file in data_files(spark, path).take(1))
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """The number of data files under ``path``."""
-    return sum(1 for _ in _data_files(spark, path))
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, time and length of the visible files under a path or pattern. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.drop("content")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name that changes whenever a file under ``path`` is added, removed or rewritten."""
-    files = sorted(
-        f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
-        for status in _data_files(spark, path)
-    )
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    (digest,) = data_files(spark, path).select(F.bit_xor(F.xxhash64("*"))).first()
+    return f"{(digest or 0) % 2**64:016x}"
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
@@ -105,6 +110,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
+def complete_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders that match a glob pattern and pass :func:`is_complete`."""
+    file_system, markers = _resolve(spark, join(pattern, SUCCESS_MARKER))
+    found = file_system.globStatus(markers) or []
+    return [marker.getPath().getParent().getName() for marker in found]
+
+
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table in place of the earlier one and return it as read back."""
     replacing(rows).partitionBy(*partition_by).parquet(path)
@@ -114,20 +126,3 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _is_hidden(name: str) -> bool:
-    return name.startswith(("_", "."))
-
-
-def _data_files(spark: SparkSession, path: str) -> Iterator[Any]:
-    """The status of every visible file that a path or glob pattern covers."""
-    file_system, pattern = _resolve(spark, path)
-    pending = list(file_system.globStatus(pattern) or [])
-    while pending:
-        status = pending.pop()
-        if status.isFile():
-            yield status
-        else:
-            children = file_system.listStatus(status.getPath())
-            pending += [child for child in children if not _is_hidden(child.getPath().getName())]

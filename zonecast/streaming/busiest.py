@@ -1,7 +1,8 @@
 """The dominant zone names of a stream in fixed space.
 
 This is the Misra-Gries summary, merged batch by batch as in Agarwal et al., "Mergeable Summaries"
-(2012). With k counters an estimate is never too high, and too low by at most 1/(k+1) of all messages.
+(2012). With k counters an estimate is never too high, and too low by at most 1/(k+1) of the
+total.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ def summary_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def absorb_names(summary: KeyedTable, counters: int, pickups: DataFrame, label: str) -> None:
-    """Add a batch's counts, then lower all counters until no more than ``counters`` are positive."""
+    """Add a batch's counts, then lower all counters until at most ``counters`` are positive."""
     count = F.count("pickup_ts")
     fresh = (
         pickups.dropna(subset="zone_name")
@@ -43,7 +44,7 @@ def absorb_names(summary: KeyedTable, counters: int, pickups: DataFrame, label:
 
 
 def dominant_zones(summary: DataFrame, counters: int, share: float) -> DataFrame:
-    """Every name that may hold ``share`` of the messages once the summary's error is allowed for."""
+    """Every name that may hold ``share`` of the messages, allowing for the summary's error."""
     total = summary.select(F.sum("messages")).scalar()
     return summary.select("zone_name", "estimated_count", total.alias("total_messages")).where(
         F.col("estimated_count") >= (share - 1 / counters) * F.col("total_messages")

@@ -38,6 +38,8 @@ def record_batch(
     Spark judges a batch by the watermark that the previous batch started with, so the greatest
     pickup time takes effect two batches after it was seen.
     """
+    if label in report.labels():
+        return
     newest = report.read().orderBy(F.desc("batch_no"))
     previous = newest.select("batch_no", "max_pickup_ts", "earlier_max_pickup_ts").first()
     previous_no, seen, in_effect = previous or (0, None, None)

@@ -59,12 +59,14 @@ def replay(recording: FolderTopic, cut: Cut, consume: Consumer) -> DataFrame:
     return result
 
 
-def backfill(recording: FolderTopic, consume: Consumer, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def backfill(
+    recording: FolderTopic, consume: Consumer, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """:func:`replay` for a job whose result does not depend on the batches.
 
     A recording with enough files is read where it lies, a share of the files at a time.
     """
-    files = storage.file_count(recording.spark, recording.path)
+    files = storage.data_files(recording.spark, recording.path).count()
     if files >= batches:
         return consume(f"{recording.path}?maxFilesPerTrigger={math.ceil(files / batches)}")
     return replay(recording, partial(by_arrival_span, batches), consume)

@@ -2,15 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from zonecast.session import session_setting
+from zonecast.session import session_settings
 from zonecast.sources.keyed_table import KeyedTable
 
 Sink = Callable[[DataStreamWriter], DataStreamWriter]
 
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_PARTITIONS = 8
 
 
 def start(
@@ -24,7 +26,9 @@ def start(
     """
     writer = sink(stream.writeStream).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_setting(stream.sparkSession, _IDLE_BATCHES, "true" if every or settle else "false"):
+    spark = stream.sparkSession
+    settings = {_IDLE_BATCHES: bool(every or settle), _PARTITIONS: _state_partitions(spark)}
+    with session_settings(spark, settings):
         return writer.start()
 
 
@@ -60,3 +64,13 @@ def append_to(path: str, *partition_by: str) -> Sink:
 def print_updates(writer: DataStreamWriter) -> DataStreamWriter:
     """A sink that prints each batch's changed rows in full width."""
     return writer.outputMode("update").format("console").option("truncate", "false")
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """The session's own choice, or else one per core.
+
+    Spark cannot merge small state partitions, and each of its default 200 writes files in every
+    batch. The state holds counts, not messages, so it needs no more partitions than cores.
+    """
+    chosen = spark.conf.get(_PARTITIONS, None)
+    return int(chosen or max(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism))

@@ -70,7 +70,8 @@ class ForecastService:
         with ExitStack() as running:
             self.queries = []
             for name, (stream, sink) in streams.items():
-                query = start(stream, sink, storage.join(self._output, "progress", name), self._every)
+                checkpoint = storage.join(self._output, "progress", name)
+                query = start(stream, sink, checkpoint, self._every)
                 running.callback(query.stop)
                 self.queries.append(query)
             self._running = running.pop_all()
