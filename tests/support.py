@@ -1,11 +1,16 @@
-"""Helpers that compare Spark results with DuckDB's."""
+"""Helpers for looking at Spark results and comparing them with DuckDB's."""
 
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from zonecast.session import session_settings
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -18,17 +23,31 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Same column names, types and rows, in any row order."""
+    """Same column names, types and rows, in any row order. An empty result would prove nothing."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows > 0
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def evaluate(spark: SparkSession, expression: Column, sql_type: str, values: Iterable) -> dict:
+    """What an expression over the column ``value`` gives for each of the values."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {sql_type}")
+    return dict(rows.select("value", expression).collect())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text, with nothing abridged."""
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        with redirect_stdout(StringIO()) as text:
+            rows.explain()
+    return text.getvalue()
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples with nulls first."""
     return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
