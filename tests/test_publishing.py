@@ -9,6 +9,7 @@ import pytest
 from tests.made_up_tables import trip, write_table
 from tests.support import assert_matches_sql, rows_of
 from zonecast.jobs.end_to_end import replay_history
+from zonecast.jobs.live import count_live
 from zonecast.jobs.publish import publish
 from zonecast.plans.live_sql import REPLAYED_TRIP_COUNTS
 from zonecast.profiles import BOOKINGS, TRIPS
@@ -35,6 +36,13 @@ def test_messages_are_strict_json_in_pickup_order(spark, odd_dir, tmp_path, prof
     assert ids == sorted(set(ids))
 
 
+def test_a_consumer_that_takes_one_file_at_a_time_loses_nothing(spark, odd_dir, tmp_path):
+    topic, *places = (str(tmp_path / name) for name in ("topic", "sink", "checkpoint"))
+    publish(spark, TRIPS, f"{odd_dir}/trips.parquet", topic, segments=2)
+    totals = count_live(spark, TRIPS, f"{topic}?maxFilesPerTrigger=1", *places)
+    assert_matches_sql(totals.drop("window_end"), REPLAYED_TRIP_COUNTS, odd_dir)
+
+
 def test_copies_of_one_trip_are_spread_over_tasks(spark, tmp_path):
     trips = [trip(datetime(2024, 1, 1), 1)] * 4000
     source = write_table(tmp_path / "trips", TRIP, trips, files=8)

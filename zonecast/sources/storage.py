@@ -1,6 +1,7 @@
 """Folder-level operations on any file system that Spark can reach."""
 
 import json
+import time
 import uuid
 from typing import Any
 
@@ -46,6 +47,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def touch_in_order(spark: SparkSession, folder: str) -> None:
+    """Give a folder's files modification times that rise, from now on, with their names."""
+    for name in list_names(spark, folder):
+        file_system, location = _resolve(spark, join(folder, name))
+        time.sleep(0.001)
+        file_system.setTimes(location, time.time_ns() // 1_000_000, -1)
+
+
 def write_json(spark: SparkSession, folder: str, name: str, content: dict[str, Any]) -> None:
     """Create a small JSON file that appears whole or not at all."""
     draft = join(folder, f"_draft-{uuid.uuid4().hex}")

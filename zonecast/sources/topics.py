@@ -46,7 +46,12 @@ class FolderTopic:
         return reader.option("recursiveFileLookup", "true").parquet(self.path)
 
     def send(self, segment: str, name: str) -> None:
-        """Make a prepared folder of messages visible in one step, without copying it."""
+        """Make a prepared folder of messages visible in one step, without copying it.
+
+        A stream that limits its batches takes the oldest files first, so their times must follow
+        the order of the messages and not that in which the tasks finished.
+        """
+        storage.touch_in_order(self.spark, segment)
         storage.move(self.spark, segment, storage.join(self.path, name))
 
 
