@@ -36,3 +36,8 @@ def test_a_query_is_shown_or_saved(spark, odd_dir, tmp_path, capsys):
     assert "QX 10" in capsys.readouterr().out
     cli.main([*command, "--save", str(tmp_path / "zones")])
     assert spark.read.parquet(str(tmp_path / "zones")).columns == ["zone_name", "zone_id"]
+
+
+def test_a_missing_model_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="train one first"):
+        cli.main(["list-zones", "--model", str(tmp_path)])

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from typing import Any
 
 from zonecast.jobs import deliveries, end_to_end, forecast, ingest, live, publish, training
+from zonecast.models.boosting import NotEnoughHistory
 from zonecast.plans.catalog import named_queries
 from zonecast.profiles import PROFILES, Profile
 from zonecast.session import session_builder
@@ -72,7 +73,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("zonecast").setLevel(logging.INFO)
     spark = session_builder(f"zonecast {function.__name__}").getOrCreate()
-    result = function(spark, **arguments)
+    try:
+        result = function(spark, **arguments)
+    except (FileNotFoundError, NotEnoughHistory) as error:
+        raise SystemExit(f"zonecast: {error}") from error
     if result is not None and save:
         result.write.parquet(save)
     elif result is not None and show:

@@ -32,25 +32,30 @@ def json_string(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """A variant holding a finite JSON number or a quoted plain decimal as a double, else null."""
-    kind = F.schema_of_variant(value)
-    is_bare = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    is_number = is_bare | value.try_cast("string").rlike(PLAIN_DECIMAL)
-    return finite(F.when(is_number, value.try_cast("double")))
+    return finite(_bare_text(value).try_cast("double"))
 
 
 def json_whole_number(value: Column) -> Column:
     """Like :func:`json_number`, but an exact bigint: 18.0 passes, 3.5 and 2^63 give null."""
-    kind, floating = F.schema_of_variant(value), value.try_cast("double")
-    # Only numbers with an exponent, or with very many digits, are parsed as doubles.
-    is_whole = (floating == F.rint(floating)) & (F.abs(floating) < 2.0**63)
-    digits = F.regexp_extract(value.try_cast("string"), r"\A([+-]?\d++)(?:\.0*+)?\z", 1)
-    return (
-        F.when(kind == "BIGINT", value.try_cast("bigint"))
-        .when(kind == "DOUBLE", F.when(is_whole, floating.try_cast("bigint")))
-        .otherwise(digits.try_cast("bigint"))
-    )
+    text = _bare_text(value)
+    before_zeros = F.regexp_extract(text, r"\A([+-]?\d++)\.0*+\z", 1)
+    floating = text.try_cast("double")
+    is_whole = text.contains("E") & (floating == F.rint(floating)) & (F.abs(floating) < 2.0**63)
+    readings = (text, before_zeros, F.when(is_whole, floating))
+    return F.coalesce(*(reading.try_cast("bigint") for reading in readings))
 
 
 def to_json_bytes(record: Column) -> Column:
     """A struct as a UTF-8 JSON object that names every field, null ones too."""
     return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
+
+
+def _bare_text(value: Column) -> Column:
+    """The JSON text of a variant, without the quotes if they hold a plain decimal.
+
+    Other strings keep their quotes and so fail every numeric cast. This is also about twice as fast
+    as casting the variant itself.
+    """
+    text = F.to_json(value)
+    inner = F.substr(text, F.lit(2), F.length(text) - 2)
+    return F.when(text.startswith('"') & inner.rlike(PLAIN_DECIMAL), inner).otherwise(text)

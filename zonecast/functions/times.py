@@ -77,7 +77,7 @@ def format_event_time(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, with six more digits only when the fraction is not zero."""
     text = time.cast("string")
     padded = F.rpad(text, _MICROSECOND_TEXT_LENGTH, "0")
-    return F.when(F.length(text) > _SECOND_TEXT_LENGTH, padded).otherwise(text)
+    return F.when(F.octet_length(text) > _SECOND_TEXT_LENGTH, padded).otherwise(text)
 
 
 def format_window_label(time: Column) -> Column:

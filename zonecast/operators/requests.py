@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.json_values import json_number, json_string, json_whole_number
+from zonecast.functions.values import fields_of
 from zonecast.operators.events import with_json_object
 from zonecast.schemas import Fields
 
@@ -21,7 +22,7 @@ def validate_requests(requests: DataFrame, fields: Fields) -> DataFrame:
     return (
         with_json_object(requests, "body", dict.fromkeys(fields, "variant"))
         .withColumns(typed)
-        .drop("json")
+        .select(*requests.columns, fields_of(F.struct(*fields)))
         .withColumn("bad_fields", bad_fields)
         .withColumn("is_valid", F.col("bad_fields") == "")
     )
