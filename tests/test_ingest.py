@@ -57,14 +57,16 @@ def test_loaded_bookings_read_back_unchanged(spark, odd_dir, tmp_path):
 
 def test_an_export_with_its_own_header_and_faults(spark, tmp_path):
     record = booking(NOON, ' Yard, "East"\r\\ ') | {"booking_value": 120000000, "avg_vtat": "free"}
+    record["incomplete_reason"] = "no, " * 30_000
     whole = export_line(record)
     header = export_line(dict.fromkeys(schemas.BOOKING, "Day"))
-    lines = [header, whole, '""', whole[:30], header, whole[:-1] + ',x"', '"a,b"']
+    lines = [header, whole, '""', whole[:30], header, whole[:-1] + ',x"', "a," * 30_000]
     (tmp_path / "raw.csv").write_bytes("\r\n".join(lines).encode())
     ingest.load_export(spark, str(tmp_path / "raw.csv"), str(tmp_path), header_start="Day")
     stored = read_bookings(spark, str(tmp_path / "bookings"))
     columns = ("pickup_location", "booking_value", "avg_vtat")
     assert rows_of(stored, *columns) == [(record["pickup_location"], 1.2e8, None)]
+    assert stored.first().incomplete_reason == record["incomplete_reason"]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows_of(quarantine, "file_name", "line_no") == [("raw.csv", n) for n in (4, 6, 7)]
 

@@ -48,8 +48,8 @@ def test_training_error_falls_with_every_tree(spark, sample_dir):
     assert [row.tree_count for row in curve] == list(range(1, 101))
     assert (np.diff([row.train_rmse for row in curve]) <= 1e-12).all()
     assert [row for row in curve if row.is_best] == [min(curve, key=lambda row: row.test_rmse)]
-    saved = Tables(spark, sample_dir).model_store(BOOKINGS).describe()["errors"]
-    assert curve[-1].test_rmse == pytest.approx(saved["rmse"])
+    saved = Tables(spark, sample_dir).model_store(BOOKINGS).errors()
+    assert curve[-1].test_rmse == pytest.approx(saved.rmse)
 
 
 def test_the_rolling_mean_matters_and_the_weekend_flag_hardly(spark, sample_dir):

@@ -26,6 +26,7 @@ from zonecast.plans.tables_sql import (
 from zonecast.profiles import BOOKINGS, TRIPS, WINDOW
 from zonecast.schemas import BOOKING, REQUEST
 from zonecast.sources import storage
+from zonecast.streaming.service import ForecastService
 
 pytestmark = pytest.mark.usefixtures("few_trees")
 
@@ -122,6 +123,11 @@ def test_no_eligible_zone_empties_the_outputs(spark, tables, tmp_path):
             assert spark.read.parquet(str(tmp_path / name)).count() == zones
 
 
+@pytest.mark.parametrize("query", [forecasts.forecast_trip_zones, forecasts.forecast_booking_zones])
+def test_no_history_at_all_gives_an_empty_forecast(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 def test_a_name_without_a_code_gets_no_forecast(spark, tables, tmp_path):
     times = [datetime(2025, 3, 1) + step * WINDOW for step in range(4)]
     records = [booking(at, name) for at in times for name in ("Quay", "Newtown")]
@@ -199,3 +205,14 @@ def test_the_service_learns_a_new_zone_from_the_stream_while_it_answers(spark, t
     newcomer = {(row.model_version, row.outcome) for row in rows if row.zone_name == "Avenue"}
     assert newcomer == {(1, "unknown_zone"), (2, "scored"), (3, "scored")}
     assert spark.streams.active == []
+
+
+def test_a_new_service_trains_its_first_model_and_a_restarted_one_keeps_it(spark, tables, tmp_path):
+    feeds = (tables.messages(BOOKINGS), tables.requests(BOOKINGS))
+    for _ in range(2):
+        streams = (feed.subscribe() for feed in feeds)
+        service = ForecastService(spark, tables.bookings(), *streams, str(tmp_path), "1 second")
+        with service:
+            service.catch_up()
+            assert service.retrain(now=datetime(2030, 1, 1)) == 1
+    assert rows_of(service.answers(), "request_id") == rows_of(feeds[1].read(), "request_id")

@@ -1,6 +1,6 @@
 """Expressions for CSV lines and the loosely typed values inside them."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ PLAIN_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
 # Two quotes inside a quoted field stand for one; a backslash is ordinary text.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
+
+# Beyond 20,480 fields Spark's CSV parser fails the job instead of marking the line malformed.
+_MAX_SEPARATORS = 20_000
 
 
 def unwrap_line(line: Column) -> Column:
@@ -25,13 +29,22 @@ def unwrap_line(line: Column) -> Column:
     return F.btrim(F.btrim(unmarked, F.lit(WHITE_SPACE)), F.lit('"'))
 
 
-def csv_record(line: Column, names: Iterable[str]) -> Column:
+def csv_record(line: Column, names: Collection[str]) -> Column:
     """A CSV line as a struct of text fields, empty ones null.
 
     The extra field ``malformed`` is null unless the line has too few or too many fields.
     """
     schema = ", ".join(f"{name} string" for name in (*names, "malformed"))
-    return F.from_csv(line, schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "malformed"})
+    separators = comma_count(F.regexp_replace(line, _QUOTED_FIELD, ""))
+    overflows = (F.octet_length(line) >= _MAX_SEPARATORS) & (separators >= _MAX_SEPARATORS)
+    one_field_too_many = F.lit("," * len(names))
+    parsable = F.when(overflows, one_field_too_many).otherwise(line)
+    return F.from_csv(parsable, schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "malformed"})
+
+
+def comma_count(line: Column) -> Column:
+    """How many commas the text holds, inside quotes or not."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
 
 
 def plain_decimal(text: Column) -> Column:

@@ -37,6 +37,7 @@ def merge_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame
 
     A delivery's counts and the record of its being applied are one write, so a restart neither
     loses nor doubles a trip. However many deliveries are new, their trips are counted in one scan.
+    A delivery must be complete by the time it shows up in ``source``.
     """
     table = demand_table(spark, output)
     applied = [F.lit(label).cast("date") for label in table.labels()]

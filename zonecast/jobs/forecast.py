@@ -12,9 +12,10 @@ from zonecast.models.serving import answer_requests, forecast_zones, replay_fore
 from zonecast.models.store import ModelStore
 from zonecast.operators.demand import booking_pickups, count_demand, trip_pickups
 from zonecast.operators.ranking import TABLE_SIZE, chart_series, rank_zones
+from zonecast.operators.recent import forecast_inputs
 from zonecast.operators.series import DemandSeries
 from zonecast.operators.zones import label_zones
-from zonecast.profiles import BOOKINGS, TRIP_PERIOD, TRIPS, WINDOW, Profile
+from zonecast.profiles import TRIP_PERIOD, WINDOW, Profile
 from zonecast.schemas import RECENT_DEMAND
 from zonecast.sources import storage
 from zonecast.sources.records import read_bookings, read_requests, read_trips
@@ -61,7 +62,7 @@ def forecast_trips(
     """
     period = Period(start, min(end, as_of + WINDOW) if as_of else end)
     counts = count_demand(trip_pickups(read_trips(spark, source), period), "zone_id")
-    forecast = forecast_zones(counts, ModelStore(spark, model).load(), TRIPS, as_of)
+    forecast = _predicted(forecast_inputs(counts, "zone_id", as_of), ModelStore(spark, model))
     ranked = label_zones(rank_zones(forecast, "zone_id"), read_zone_lookup(spark, zones))
     _write_leaders(ranked, ("zone_id", "zone_name", "borough"), output)
     return ranked.select("zone_id", "zone_name", "borough", *_FORECAST)
@@ -75,7 +76,7 @@ def forecast_bookings(
     The first 20 are written to ``top_zones``, and the first 15 to ``chart``.
     """
     counts = count_demand(booking_pickups(read_bookings(spark, source)), "zone_name")
-    forecast = forecast_zones(counts, ModelStore(spark, model).load(), BOOKINGS, as_of)
+    forecast = _predicted(forecast_inputs(counts, "zone_name", as_of), ModelStore(spark, model))
     ranked = rank_zones(forecast, "zone_name")
     _write_leaders(ranked, ("zone_name",), output)
     return ranked.select("zone_name", *_FORECAST)
@@ -101,6 +102,14 @@ def backtest_trips(
     return stored
 
 
+def _predicted(inputs: DataFrame, store: ModelStore) -> DataFrame:
+    """The served model's forecast. While no zone has enough history, there need be no model."""
+    version = store.served_version()
+    if version is None and inputs.isEmpty():
+        return inputs.withColumn("predicted_demand", F.lit(None).cast("double"))
+    return forecast_zones(inputs, store.load(version))
+
+
 def _write_leaders(ranked: DataFrame, labels: tuple[str, ...], output: str) -> None:
     top = ranked.orderBy("rank").limit(TABLE_SIZE).select("rank", *labels, "predicted_demand")
     stored = storage.store(top, storage.join(output, "top_zones"))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.functions.times import Period
-from zonecast.models.evaluation import evaluate_by_name
+from zonecast.models.evaluation import Errors, evaluate_by_name
 from zonecast.models.store import ModelStore
 from zonecast.models.training_table import TrainingTable
 from zonecast.models.trials import TRIAL_FIELDS, Trial, report, run_trial, try_settings
@@ -77,9 +77,9 @@ def tune_trips(
 def retrain_bookings(spark: SparkSession, source: str, model: str) -> DataFrame:
     """Train a new booking model, and serve it only if it beats the served one on the holdout."""
     train, test = TrainingTable.from_bookings(read_bookings(spark, source)).split()
-    challenger = run_trial(train, test, BOOKINGS)
-    is_served = promote_if_better(ModelStore(spark, model), challenger, test)
-    row = {**challenger.figures(), "is_served": is_served}
+    store, challenger = ModelStore(spark, model), run_trial(train, test, BOOKINGS)
+    incumbent = evaluate_by_name(store.load(), test) if store.served_version() else None
+    row = {**challenger.figures(), "is_served": promote_if_better(store, challenger, incumbent)}
     return report(spark, [row], {**TRIAL_FIELDS, "is_served": "boolean"})
 
 
@@ -91,17 +91,18 @@ def train_and_serve(table: TrainingTable, profile: Profile, store: ModelStore) -
     return trial
 
 
-def promote_if_better(store: ModelStore, challenger: Trial, test: TrainingTable) -> bool:
-    """Save the challenger, and serve it if it is the first or has the strictly lower RMSE."""
-    wins = True
-    if store.served_version() is not None:
-        incumbent = evaluate_by_name(store.load(), test)
-        wins = incumbent.test_rows > 0 and challenger.errors.rmse < incumbent.rmse
-        logger.info("Incumbent: %s", incumbent)
-    version = store.save(challenger.model, challenger.errors)
+def promote_if_better(store: ModelStore, challenger: Trial, incumbent: Errors | None) -> bool:
+    """Save the challenger, and serve it if it is the first or has the strictly lower RMSE.
+
+    ``incumbent`` holds the errors of the served model on the challenger's test rows.
+    """
+    errors = challenger.errors
+    wins = incumbent is None or (errors.test_rows > 0 and errors.rmse < incumbent.rmse)
+    version = store.save(challenger.model, errors)
     if wins:
         store.serve(version)
-    logger.info("Challenger (%s): %s", "served" if wins else "not served", challenger.errors)
+    verdict = "served" if wins else "not served"
+    logger.info("Version %d is %s: %s; incumbent: %s", version, verdict, errors, incumbent)
     return wins
 
 

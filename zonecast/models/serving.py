@@ -1,7 +1,5 @@
 """Apply a fitted model: answer requests, forecast every zone, look further ahead."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,17 +53,14 @@ def answer_requests(requests: DataFrame, model: DemandModel, profile: Profile) -
     ).select(*answer_fields(profile))
 
 
-def forecast_zones(
-    counts: DataFrame, model: DemandModel, profile: Profile, as_of: datetime | None = None
-) -> DataFrame:
-    """``predicted_demand`` for the window after ``as_of`` in every zone with enough history.
+def forecast_zones(inputs: DataFrame, model: DemandModel) -> DataFrame:
+    """Add ``predicted_demand`` to each zone's forecast inputs.
 
     A name that the model has never seen has no code and so gets no forecast.
     """
-    inputs = forecast_inputs(counts, profile.zone, as_of)
-    if profile.named_zones:
+    if model.dictionary is not None:
         inputs = encode_zones(inputs, model.dictionary).dropna(subset="zone_id")
-    return model.forecast(inputs).drop("recent_windows")
+    return model.forecast(inputs)
 
 
 def forecast_ahead(counts: DataFrame, model: DemandModel, steps: int = HORIZON) -> DataFrame:

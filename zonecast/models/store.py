@@ -85,6 +85,10 @@ class ModelStore:
         folder = self._folder(version or self.served_version())
         return storage.read_json(self.spark, folder, _DESCRIPTION)
 
+    def errors(self, version: int | None = None) -> Errors:
+        """The holdout errors saved with a version."""
+        return Errors(**self.describe(version)["errors"])
+
     def _folder(self, version: int | None) -> str:
         if version is None:
             raise FileNotFoundError(f"no model is served at {self.path}; train one first")

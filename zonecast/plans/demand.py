@@ -46,7 +46,7 @@ def available_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for profile in (TRIPS, BOOKINGS)
     )
-    return trips.union(bookings)
+    return trips.union(bookings).orderBy("dataset", "pickup_window")
 
 
 def merge_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.jobs import forecast
 from zonecast.jobs.end_to_end import forecast_export
+from zonecast.models.boosting import NotEnoughHistory
 from zonecast.models.serving import UNKNOWN_ZONE, forecast_ahead
 from zonecast.plans.tables import Tables
 from zonecast.profiles import BOOKINGS, TRIPS, Profile
@@ -31,7 +32,7 @@ def forecast_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         source=tables.path("trips"),
         zones=tables.path("taxi_zones"),
-        model=tables.saved_model(TRIPS).path,
+        model=_model_if_trainable(tables, TRIPS),
         output=scratch_folder(spark),
     )
 
@@ -39,7 +40,7 @@ def forecast_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_booking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next quarter hour's bookings in every named zone with enough history, ranked."""
     tables = Tables(spark, data_dir)
-    model = tables.saved_model(BOOKINGS).path
+    model = _model_if_trainable(tables, BOOKINGS)
     return forecast.forecast_bookings(spark, tables.path("bookings"), model, scratch_folder(spark))
 
 
@@ -64,6 +65,14 @@ def recursive_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_ahead(tables.counts(TRIPS), tables.saved_model(TRIPS).load())
 
 
+def _model_if_trainable(tables: Tables, profile: Profile) -> str:
+    """The model's location, which stays empty if there is no history to train on."""
+    try:
+        return tables.saved_model(profile).path
+    except NotEnoughHistory:
+        return tables.model_store(profile).path
+
+
 def _answers(tables: Tables, profile: Profile) -> DataFrame:
     return forecast.score_requests(
         tables.spark,

@@ -156,8 +156,8 @@ def continuous_retrain_and_serve(
 ) -> DataFrame:
     """Every booking request's answer and model version, from a service that retrains.
 
-    The recorded days enter the running service in order. It starts with a model of the booking
-    history and retrains every ``retrain_days``, so no answer rests on a later day's counts.
+    The recorded days enter the running service in order. It starts with the saved booking model
+    and retrains every ``retrain_days``, so no answer rests on a later day's counts.
     """
     tables = Tables(spark, data_dir)
     recordings = (tables.messages(BOOKINGS), tables.requests(BOOKINGS))
@@ -169,6 +169,8 @@ def continuous_retrain_and_serve(
     service = ForecastService(
         spark, tables.bookings(), messages, requests, scratch_folder(spark), "250 milliseconds"
     )
+    saved = tables.saved_model(BOOKINGS)
+    service.models.serve(service.models.save(saved.load(), saved.errors()))
     with service:
         first_day = arrivals[0][0] if arrivals else 0
         for cycle, due in groupby(arrivals, lambda pair: (pair[0] - first_day) // retrain_days):

@@ -67,8 +67,11 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = {name: partial(run_trial, rows, test, BOOKINGS) for name, rows in rivals.items()}
     trials = side_by_side(spark, fits)
     store = ModelStore(spark, scratch_folder(spark))
-    promoted = [name for name in trials if training.promote_if_better(store, trials[name], test)]
-    is_served = (F.col("model_name") == promoted[-1]).alias("is_served")
+    served = to_beat = None
+    for name, trial in trials.items():
+        if training.promote_if_better(store, trial, to_beat):
+            served, to_beat = name, trial.errors
+    is_served = (F.col("model_name") == served).alias("is_served")
     compared = compare_trials(spark, trials, "model_name", "string")
     return compared.select("model_name", *_ROWS, "baseline_rmse", "rmse", is_served)
 
@@ -100,7 +103,7 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking model's errors as trees are added, to see how many are worth having."""
     tables = Tables(spark, data_dir)
     store = tables.saved_model(BOOKINGS)
-    model, baseline = store.load(), store.describe()["errors"]["baseline_rmse"]
+    model, baseline = store.load(), store.errors().baseline_rmse
     curves = [rmse_by_tree_count(model, rows) for rows in tables.training_table(BOOKINGS).split()]
     rows = [
         {"tree_count": count, "baseline_rmse": baseline, "train_rmse": train, "test_rmse": test}

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.text import csv_record, plain_decimal, true_or_false, unwrap_line
+from zonecast.functions.text import (
+    comma_count,
+    csv_record,
+    plain_decimal,
+    true_or_false,
+    unwrap_line,
+)
 from zonecast.functions.values import computed_once, fields_of
 from zonecast.schemas import BOOKING
 
@@ -26,9 +32,9 @@ def export_records(lines: DataFrame, header_start: str = HEADER_START) -> DataFr
 def malformed_export_lines(lines: DataFrame, header_start: str = HEADER_START) -> DataFrame:
     """The lines with too few or too many fields, as they came."""
     line = F.col("clean_line")
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     # Nearly every line is plainly whole and can skip the CSV parser.
-    doubtful = _filled_lines(lines).where(line.contains('"') | (commas != len(BOOKING) - 1))
+    plainly_whole = ~line.contains('"') & (comma_count(line) == len(BOOKING) - 1)
+    doubtful = _filled_lines(lines).where(~plainly_whole)
     malformed = _split_fields(doubtful, header_start).where(F.col("malformed").isNotNull())
     return malformed.select("file_name", "line_no", "line_text")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.sources import storage
-from zonecast.sources.workspace import materialize
+from zonecast.sources.workspace import materialize, scratch_folder
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,6 +34,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     shifts = splits.withColumns(
         {"file_name": F.url_decode(encoded_name), "shift": last_line_no - F.col("last_serial")}
     )
+    # Stored, so that Spark knows its size and need not shuffle the lines to meet it.
+    shifts = storage.store(shifts, scratch_folder(spark))
     return lines.join(shifts, ["file_path", "split_start"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -67,10 +67,12 @@ def print_updates(writer: DataStreamWriter) -> DataStreamWriter:
 
 
 def _state_partitions(spark: SparkSession) -> int:
-    """The session's own choice, or else one per core.
+    """The session's shuffle partitions, but at most one per core of a cluster of fixed size.
 
-    Spark cannot merge small state partitions, and each of its default 200 writes files in every
-    batch. The state holds counts, not messages, so it needs no more partitions than cores.
+    Spark cannot merge small state partitions, and each one writes files in every batch. The state
+    holds counts, not messages, so it needs no more partitions than there are cores.
     """
-    chosen = spark.conf.get(_PARTITIONS, None)
-    return int(chosen or max(_MIN_PARTITIONS, spark.sparkContext.defaultParallelism))
+    context, configured = spark.sparkContext, int(spark.conf.get(_PARTITIONS))
+    if context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return configured
+    return min(configured, max(_MIN_PARTITIONS, context.defaultParallelism))
