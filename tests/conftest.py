@@ -9,7 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.made_up_tables import write_empty_tables, write_odd_tables, write_seasonal_tables
+from tests.made_up_tables import (
+    DAYLIGHT_SAVING_ZONE,
+    write_empty_tables,
+    write_odd_tables,
+    write_seasonal_tables,
+)
 from zonecast.models import boosting, trials
 from zonecast.session import session_builder, session_settings
 
@@ -31,7 +36,7 @@ def spark() -> SparkSession:
 @pytest.fixture
 def daylight_saving(spark: SparkSession) -> Iterator[None]:
     """A session time zone in which 2024-03-10 02:30 does not exist."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": DAYLIGHT_SAVING_ZONE}):
         yield
 
 

@@ -44,6 +44,7 @@ ODD_NAMES = [
     *("Caf\xe9", "Cafe\u0301", "CAF\xc9", 'Yard, "East"', "back\\slash", "nan", "17", "", None),
 ]
 ODD_IDS = [0, -4, 2, 3, 5, 8, 2**31, -(2**63), None]
+DAYLIGHT_SAVING_ZONE = "America/St_Johns"
 SKIPPED_BY_DAYLIGHT_SAVING = datetime(2024, 3, 10, 2, 30)
 
 BROKEN_JSON = [None, "", "ping", "[]", "5", "null", "{", '{"a": 1', "{'a': 1}", "{} {}", "{}}"]

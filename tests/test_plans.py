@@ -1,4 +1,4 @@
-"""The shapes of physical plans that matter at scale."""
+"""What matters on a large cluster: the shapes of physical plans, and surviving executor loss."""
 
 import re
 
@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_matches_sql, physical_plan
 from zonecast.operators import sizing
 from zonecast.operators.events import decode_zoned_pickups
-from zonecast.plans import demand, features, features_sql, zones, zones_sql
+from zonecast.plans import demand, demand_sql, features, features_sql, zones, zones_sql
 from zonecast.plans.tables import Tables
 from zonecast.profiles import BOOKINGS, TRIPS
 from zonecast.session import session_settings
@@ -63,6 +63,19 @@ def test_joins_do_without_a_broadcast_beyond_its_limit(
         assert_matches_sql(result, statement, odd_dir)
 
 
+def test_intermediate_results_outlive_everything_that_executors_hold(spark, odd_dir):
+    pending = {
+        demand_sql.DENSE_BOOKING_DEMAND: demand.dense_booking_demand(spark, odd_dir),
+        zones_sql.CODE_DRIFT: zones.zone_code_drift(spark, odd_dir),
+    }
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    for statement, result in pending.items():
+        assert_matches_sql(result, statement, odd_dir)
+
+
 def test_task_count_grows_with_the_grid(spark):
     assert sizing.partitions_for(spark, 0) == 1
     assert sizing.partitions_for(spark, 10**11) * sizing.MAX_ROWS_PER_TASK >= 10**11

@@ -1,7 +1,13 @@
-"""Each query with an exact result against an independent DuckDB statement of it."""
+"""Each query with an exact result against an independent DuckDB statement of it.
+
+It runs on the sample tables, on odd rows in an awkward time zone, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.made_up_tables import DAYLIGHT_SAVING_ZONE
 from tests.support import assert_matches_sql
 from zonecast.plans import (
     baselines,
@@ -82,19 +88,37 @@ STATEMENTS = {
     live.stream_surge_alerts: live_sql.SURGE_ALERTS,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
+def check_sample(session, query, data_dir):
+    assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
+
+
+def check_odd(session, query, data_dir):
+    session.conf.set("spark.sql.session.timeZone", DAYLIGHT_SAVING_ZONE)
+    assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
+
+
+def check_empty(session, query, data_dir):
+    assert query(session, data_dir).collect() == []
 
 
-@every_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATEMENTS[query], sample_dir)
+CHECKS = {"sample": check_sample, "odd": check_odd, "empty": check_empty}
 
 
-@every_query
-def test_on_odd_rows_in_another_time_zone(spark, odd_dir, daylight_saving, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """Run the selected cases a few at a time. Alone, each would leave most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(max_workers=4), {}
+    for item in selected:
+        query, tables = item.callspec.params["query"], item.callspec.params["tables"]
+        data_dir = request.getfixturevalue(f"{tables}_dir")
+        running[query, tables] = pool.submit(CHECKS[tables], spark.newSession(), query, data_dir)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", CHECKS)
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query(outcomes, query, tables):
+    outcomes[query, tables].result()

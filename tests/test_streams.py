@@ -105,6 +105,7 @@ def test_closed_windows_leave_the_state_and_the_session_is_untouched(spark, stre
     query = runner.start(counts, runner.print_updates, stream["checkpoint"], settle=True)
     query.awaitTermination()
     assert [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress] == [5, 2]
+    live.watch_live(spark, TRIPS, stream["source"])
     assert spark.conf.getAll == settings
 
 

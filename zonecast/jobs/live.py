@@ -48,7 +48,7 @@ def count_live(
     """
     table = count_table(spark, sink, profile)
     counts = live_counts(_subscribe(spark, source, profile), profile)
-    runner.start(counts, runner.upsert_into(table), checkpoint, every, settle).awaitTermination()
+    runner.run(counts, runner.upsert_into(table), checkpoint, every, settle)
     return table.read()
 
 
@@ -57,7 +57,7 @@ def watch_live(
 ) -> None:
     """Print the changed totals after each batch, reading the topic from its start."""
     counts = live_counts(_subscribe(spark, source, profile), profile)
-    runner.start(counts, runner.print_updates, scratch_folder(spark), every).awaitTermination()
+    runner.run(counts, runner.print_updates, scratch_folder(spark), every)
 
 
 def log_count_changes(
@@ -76,7 +76,7 @@ def log_count_changes(
         storage.replacing(changes).parquet(storage.join(sink, f"batch={label}"))
 
     storage.make_folder(spark, sink)
-    runner.start(counts, runner.each_batch(append), checkpoint, every).awaitTermination()
+    runner.run(counts, runner.each_batch(append), checkpoint, every)
     return spark.read.schema(counts.schema).parquet(sink)
 
 
@@ -91,7 +91,7 @@ def append_closed_windows(
 ) -> DataFrame:
     """Append each count to a history table once it is final, in the windows that training uses."""
     counts = live_counts(_subscribe(spark, source, profile), replace(profile, live_window=WINDOW))
-    runner.start(counts, runner.append_to(sink), checkpoint, every, settle).awaitTermination()
+    runner.run(counts, runner.append_to(sink), checkpoint, every, settle)
     return spark.read.schema(counts.schema).parquet(sink)
 
 
@@ -110,7 +110,7 @@ def report_lateness(
     report = lateness.report_table(spark, storage.join(sink, "report"))
     record = partial(lateness.record_batch, report, storage.join(sink, "late"), profile)
     messages = _subscribe(spark, source, profile)
-    runner.start(messages, runner.each_batch(record), checkpoint, every).awaitTermination()
+    runner.run(messages, runner.each_batch(record), checkpoint, every)
     return report.read().select(*lateness.REPORT_FIELDS)
 
 
@@ -138,7 +138,7 @@ def archive_messages(
 ) -> DataFrame:
     """Store every message once: typed under ``outcome=archived``, or else raw under its fault."""
     rows = archive_rows(_subscribe(spark, source, profile), profile)
-    runner.start(rows, runner.append_to(sink, "outcome"), checkpoint, every).awaitTermination()
+    runner.run(rows, runner.append_to(sink, "outcome"), checkpoint, every)
     return spark.read.schema(rows.schema).parquet(sink)
 
 
@@ -154,7 +154,7 @@ def track_zone_features(
     features = feature_table(spark, sink, profile)
     pickups = decode_zoned_pickups(_subscribe(spark, source, profile), profile)
     absorb = runner.each_batch(partial(absorb_pickups, features))
-    runner.start(pickups, absorb, checkpoint, every).awaitTermination()
+    runner.run(pickups, absorb, checkpoint, every)
     return features.read().where(has_history()).drop("recent_windows")
 
 
@@ -178,7 +178,7 @@ def forecast_live(
         forecasts.replace(label_zones(forecast, lookup), label)
 
     pickups = decode_zoned_pickups(_subscribe(spark, source, TRIPS), TRIPS)
-    runner.start(pickups, runner.each_batch(refresh), checkpoint, every).awaitTermination()
+    runner.run(pickups, runner.each_batch(refresh), checkpoint, every)
     return forecasts.read()
 
 
@@ -199,7 +199,7 @@ def alert_on_surges(
     counts = live_counts(_subscribe(spark, source, TRIPS), replace(TRIPS, live_window=WINDOW))
     alerts = surge_alerts(as_demand(counts, TRIPS), usual, read_zone_lookup(spark, zones))
     table = alert_table(spark, sink)
-    runner.start(alerts, runner.upsert_into(table), checkpoint, every).awaitTermination()
+    runner.run(alerts, runner.upsert_into(table), checkpoint, every)
     return table.read()
 
 
@@ -216,7 +216,7 @@ def track_busiest_zones(
     summary = busiest.summary_table(spark, sink)
     pickups = decode_zoned_pickups(_subscribe(spark, source, BOOKINGS), BOOKINGS)
     absorb = runner.each_batch(partial(busiest.absorb_names, summary, counters))
-    runner.start(pickups, absorb, checkpoint, every).awaitTermination()
+    runner.run(pickups, absorb, checkpoint, every)
     return busiest.dominant_zones(summary.read(), counters, share)
 
 
@@ -232,7 +232,7 @@ def score_live(
     """Answer a stream of requests, each exactly once, into a table divided by outcome."""
     requests = open_topic(spark, source, fields=REQUEST).subscribe()
     answers = answer_requests(requests, ModelStore(spark, model).load(), profile)
-    runner.start(answers, runner.append_to(sink, "outcome"), checkpoint, every).awaitTermination()
+    runner.run(answers, runner.append_to(sink, "outcome"), checkpoint, every)
     return spark.read.schema(answers.schema).parquet(sink)
 
 

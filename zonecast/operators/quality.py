@@ -10,39 +10,42 @@ from zonecast.functions.values import is_missing
 from zonecast.operators.demand import booking_pickups
 from zonecast.sources.workspace import materialize
 
+# Every trip falls in exactly one class, and any number of remarks may apply to it.
+_CLASSES = ("no_time", "out_of_range", "no_zone", "counted_rows")
+_REMARKS = ("unlisted_zone", "default_passengers", "repeated_rows")
+
 # Space, tab and no-break space: ignored when looking for other spellings of a zone name.
 _BLANKS = " \t\xa0"
 
 
 def audit_trips(trips: DataFrame, lookup: DataFrame, period: Period) -> DataFrame:
-    """One row per delivery. The four classes from ``no_time`` to ``counted_rows`` sum to its size.
+    """One row per delivery, with its size and the number of its trips per class and remark.
 
     Copies collapse before the shuffle, and the lookup is joined to per-zone totals only.
     """
     has_time = F.col("tpep_pickup_datetime").isNotNull()
     in_period = period.contains("tpep_pickup_datetime")
     has_zone = F.col("pulocationid").isNotNull()
-    figures = {
-        "total_rows": F.sum("copies"),
-        "no_time": _sum_if(~has_time, "copies"),
-        "out_of_range": _sum_if(~in_period, "copies"),
-        "no_zone": _sum_if(in_period & ~has_zone, "copies"),
-        "counted_rows": _sum_if(in_period & has_zone, "copies"),
-        "default_passengers": _sum_if(is_missing(F.col("passenger_count")), "copies"),
-        "repeated_rows": F.sum("copies") - F.count("*"),
-    }
     per_zone = (
         trips.groupBy(*trips.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy("delivered_on", "pulocationid")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .agg(
+            F.sum("copies").alias("total_rows"),
+            _copies_where(~has_time).alias("no_time"),
+            _copies_where(~in_period).alias("out_of_range"),
+            _copies_where(in_period & ~has_zone).alias("no_zone"),
+            _copies_where(in_period & has_zone).alias("counted_rows"),
+            _copies_where(is_missing(F.col("passenger_count"))).alias("default_passengers"),
+            (F.sum("copies") - F.count("*")).alias("repeated_rows"),
+        )
     )
-    unlisted = _sum_if(has_zone & F.col("locationid").isNull(), "total_rows")
-    *classes, default_passengers, repeated_rows = (F.sum(name).alias(name) for name in figures)
+    unlisted = F.when(has_zone & F.col("locationid").isNull(), F.col("total_rows")).otherwise(0)
     return (
         per_zone.join(lookup, F.col("pulocationid") == F.col("locationid"), "left")
+        .withColumn("unlisted_zone", unlisted)
         .groupBy("delivered_on")
-        .agg(*classes, unlisted.alias("unlisted_zone"), default_passengers, repeated_rows)
+        .agg(*(F.sum(name).alias(name) for name in ("total_rows", *_CLASSES, *_REMARKS)))
     )
 
 
@@ -69,5 +72,5 @@ def audit_bookings(bookings: DataFrame) -> DataFrame:
     return per_zone.join(alike, "spelling", "left").drop("spelling").fillna(0, "other_spellings")
 
 
-def _sum_if(condition: Column, column: str) -> Column:
-    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+def _copies_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("copies")).otherwise(0))

@@ -1,14 +1,13 @@
 """Queries that count demand and describe it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonecast.jobs.deliveries import merge_deliveries
 from zonecast.operators import patterns
 from zonecast.operators.baselines import WINDOWS_PER_DAY
 from zonecast.operators.demand import selectable_windows
 from zonecast.operators.series import densify
-from zonecast.plans.tables import Tables
+from zonecast.plans.tables import Tables, for_both_datasets
 from zonecast.profiles import BOOKINGS, TRIPS
 from zonecast.sources.workspace import scratch_folder
 
@@ -40,13 +39,10 @@ def dense_booking_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def available_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both datasets, the windows that a forecast can start from and the default one."""
     tables = Tables(spark, data_dir)
-    trips, bookings = (
-        selectable_windows(tables.pickups(profile), profile.zone).select(
-            F.lit(profile.name).alias("dataset"), "*"
-        )
-        for profile in (TRIPS, BOOKINGS)
+    windows = for_both_datasets(
+        lambda profile: selectable_windows(tables.pickups(profile), profile.zone)
     )
-    return trips.union(bookings).orderBy("dataset", "pickup_window")
+    return windows.orderBy("dataset", "pickup_window")
 
 
 def merge_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

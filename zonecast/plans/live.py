@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.times import EPOCH
 from zonecast.jobs import end_to_end, live
-from zonecast.plans.tables import Tables, fresh_stream
-from zonecast.profiles import BOOKINGS, TRIPS
+from zonecast.plans.tables import Tables, for_both_datasets, fresh_stream
+from zonecast.profiles import BOOKINGS, TRIPS, Profile
 from zonecast.sources.workspace import scratch_folder
 from zonecast.streaming.archive import archive_summary
 from zonecast.streaming.replay import (
@@ -102,13 +102,12 @@ def reconcile_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive both topics, and sum up what was stored per day and outcome."""
     tables = Tables(spark, data_dir)
-    summaries = []
-    for profile in (TRIPS, BOOKINGS):
+
+    def archive(profile: Profile) -> DataFrame:
         source = tables.messages(profile).path
-        archive = live.archive_messages(spark, profile, source, **fresh_stream(spark))
-        summaries.append(archive_summary(archive).select(F.lit(profile.name).alias("dataset"), "*"))
-    trips, bookings = summaries
-    return trips.union(bookings)
+        return archive_summary(live.archive_messages(spark, profile, source, **fresh_stream(spark)))
+
+    return for_both_datasets(archive)
 
 
 def stream_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Queries that write, read and time the JSON messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zonecast.jobs.publish import publish
 from zonecast.operators.events import decode_events, decode_pickups, with_json_object
 from zonecast.operators.patterns import delay_quantiles
-from zonecast.plans.tables import Tables
+from zonecast.plans.tables import Tables, for_both_datasets
 from zonecast.profiles import BOOKINGS, TRIPS, Profile
 from zonecast.sources import storage
 from zonecast.sources.topics import FolderTopic
@@ -38,13 +37,12 @@ def decode_booking_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_message_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day, how many seconds messages take to arrive: the basis of lateness limits."""
     tables = Tables(spark, data_dir)
-    trips, bookings = (
-        delay_quantiles(
-            decode_pickups(tables.messages(profile).read(), profile), DELAY_QUANTILES
-        ).select(F.lit(profile.name).alias("dataset"), "*")
-        for profile in (TRIPS, BOOKINGS)
-    )
-    return trips.union(bookings)
+
+    def delays(profile: Profile) -> DataFrame:
+        pickups = decode_pickups(tables.messages(profile).read(), profile)
+        return delay_quantiles(pickups, DELAY_QUANTILES)
+
+    return for_both_datasets(delays)
 
 
 def _published(tables: Tables, profile: Profile) -> DataFrame:

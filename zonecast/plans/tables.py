@@ -1,6 +1,9 @@
 """The standard tables of a data folder, and the first steps that many queries share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.jobs.training import train_bookings, train_trips
 from zonecast.models.store import ModelStore
@@ -88,6 +91,15 @@ class Tables:
         return store
 
 
+def for_both_datasets(build: Callable[[Profile], DataFrame]) -> DataFrame:
+    """The rows built for trips and for bookings, told apart by a first column ``dataset``."""
+    trips, bookings = (
+        build(profile).select(F.lit(profile.name).alias("dataset"), "*")
+        for profile in (TRIPS, BOOKINGS)
+    )
+    return trips.union(bookings)
+
+
 def keep(rows: DataFrame, output: str | None, name: str, *partition_by: str) -> DataFrame:
     """Store a result as the table ``name`` below ``output``, or else in scratch space."""
     folder = output or scratch_folder(rows.sparkSession)

@@ -13,7 +13,7 @@ from zonecast.sources.topics import SENT_MARKER, Topic
 
 # A task reads whole row groups, and parsing costs far more than reading. Small row groups let all
 # cores share a segment even if one task wrote it. Payloads hardly repeat, hence no dictionary.
-_MESSAGE_FILES = {"parquet.block.size": str(2 << 20), "parquet.enable.dictionary": "false"}
+_MESSAGE_FILES = {"parquet.block.row.count.limit": "16000", "parquet.enable.dictionary": "false"}
 
 
 class Outbox:

@@ -12,6 +12,7 @@ Sink = Callable[[DataStreamWriter], DataStreamWriter]
 
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
 _MIN_PARTITIONS = 8
 
 
@@ -32,6 +33,23 @@ def start(
         return writer.start()
 
 
+def run(
+    stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None, settle: bool = False
+) -> None:
+    """:func:`start` a stream and wait for its end. An interrupted wait stops it.
+
+    Meanwhile file splits may be smaller than Spark's usual 4 MB. That much compressed JSON takes
+    over a second to parse, which would leave most cores idle in a small batch.
+    """
+    spark = stream.sparkSession
+    with session_settings(spark, {_SMALLEST_SPLIT: spark.conf.get(_SMALLEST_SPLIT, "256k")}):
+        query = start(stream, sink, checkpoint, every, settle)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
 def each_batch(handle: Callable[[DataFrame, str], None]) -> Sink:
     """A sink that passes each batch's new or changed rows, and a label, to ``handle``.
 
