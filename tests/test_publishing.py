@@ -1,6 +1,7 @@
 """Topics, and the order and number of the messages that reach them."""
 
 import json
+import uuid
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from zonecast.jobs.publish import publish
 from zonecast.plans.live_sql import REPLAYED_TRIP_COUNTS
 from zonecast.profiles import BOOKINGS, TRIPS
 from zonecast.schemas import MESSAGE, REQUEST, TRIP
+from zonecast.sources import topics
 from zonecast.sources.topics import FolderTopic, open_topic
 
 
@@ -71,6 +73,21 @@ def test_a_stopped_replay_resumes_without_gaps_or_doubles(
     assert_matches_sql(totals.drop("window_end"), REPLAYED_TRIP_COUNTS, odd_dir)
 
 
+def test_kafka_sending_keeps_order_and_resumes(spark, odd_dir, tmp_path, monkeypatch, fail_once):
+    # A Parquet folder takes the broker's place; its files show what was sent, and when.
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", "parquet")
+    broker = f"kafka://broker:9092/{uuid.uuid4().hex}?path={tmp_path}"
+    fail_once(topics.KafkaTopic, "send")
+    with pytest.raises(RuntimeError, match="simulated"):
+        publish(spark, TRIPS, f"{odd_dir}/trips.parquet", broker)
+    publish(spark, TRIPS, f"{odd_dir}/trips.parquet", broker)
+    files = sorted(tmp_path.glob("part-*"), key=lambda path: path.stat().st_mtime_ns)
+    sent = [json.loads(row["value"]) for path in files for row in pq.read_table(path).to_pylist()]
+    times = [event["pickup_datetime"] for event in sent]
+    assert len(times) == spark.read.parquet(f"{odd_dir}/trips.parquet").count()
+    assert times == sorted(times, key=lambda time: (time is None, time))
+
+
 def test_kafka_locations(spark):
     topic = open_topic(spark, "kafka://a:9092,b:9092", TRIPS.topic)
     assert topic.reader_options == {

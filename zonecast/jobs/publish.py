@@ -7,7 +7,7 @@ from zonecast.profiles import Profile
 from zonecast.sources import storage
 from zonecast.sources.outbox import Outbox
 from zonecast.sources.records import read_bookings, read_trips
-from zonecast.sources.topics import open_topic
+from zonecast.sources.topics import KAFKA_SCHEME, open_topic
 
 SEGMENTS = 3
 
@@ -17,15 +17,20 @@ def publish(
     profile: Profile,
     source: str,
     destination: str,
-    segments: int = SEGMENTS,
+    segments: int | None = None,
     publication: str | None = None,
 ) -> None:
     """Send one message per trip or booking to a Kafka topic or a topic folder.
 
     A rerun on the same files sends only what the last run left unsent; name a new ``publication``
-    to send them again. A folder keeps the exact order. On Kafka only the segments are in order, so
-    use enough of them for each to span less time than the consumer's lateness limit.
+    to send them again.
+
+    The order is exact, which on Kafka means that one task sends at a time. With fewer ``segments``
+    the tasks of a segment send side by side; each segment must then span less pickup time than the
+    consumer's lateness limit. A folder keeps the order with any number of segments.
     """
+    if segments is None and not destination.startswith(KAFKA_SCHEME):
+        segments = SEGMENTS
     prepare_messages(spark, profile, source, destination, segments, publication).send_all()
 
 
@@ -34,7 +39,7 @@ def prepare_messages(
     profile: Profile,
     source: str,
     destination: str,
-    segments: int = SEGMENTS,
+    segments: int | None,
     publication: str | None = None,
 ) -> Outbox:
     """Encode and sort the records into the topic's outbox, without sending anything yet."""

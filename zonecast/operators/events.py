@@ -36,17 +36,19 @@ def booking_events(bookings: DataFrame) -> DataFrame:
     )
 
 
-def messages_in_pickup_order(events: DataFrame, segments: int) -> DataFrame:
+def messages_in_pickup_order(events: DataFrame, segments: int | None = None) -> DataFrame:
     """Encode events as messages, by ascending pickup time with missing times last.
 
     ``message_id`` rises in that order, and so does ``segment``, which cuts the messages into at
-    most ``segments`` runs of similar size. The sort moves the typed rows; the bulkier JSON is made
-    after it. Events with one and the same time are spread over tasks by the task that read them.
+    most ``segments`` runs of similar size, by default one per task. The sort moves the typed rows;
+    the bulkier JSON is made after it. Events with one and the same time are spread over tasks by
+    the task that read them.
     """
-    if segments < 1:
+    if segments is not None and segments < 1:
         raise ValueError("segments must be at least 1")
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    ranges = max(segments, cores, events.rdd.getNumPartitions())
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.rdd.getNumPartitions())
+    segments = segments or tasks
+    ranges = max(segments, tasks)
     by_time = F.asc_nulls_last("pickup_datetime")
     wire_fields = (
         format_event_time(F.col(name)).alias(name) if kind == "timestamp_ntz" else name

@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.schemas import MESSAGE, Fields, ddl
+from zonecast.session import session_settings
 from zonecast.sources import storage
 from zonecast.sources.workspace import shared_folder
 
+KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 SENT_MARKER = "_SENT"
 
 # A message id packs Kafka's offset and partition into one number.
 _PARTITION_BITS = 16
 
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -88,18 +95,22 @@ class KafkaTopic:
 
     def subscribe(self) -> DataFrame:
         """A stream from the earliest message on."""
-        reader = self.spark.readStream.format("kafka").options(**self.reader_options)
+        reader = self.spark.readStream.format(KAFKA_FORMAT).options(**self.reader_options)
         return self.as_messages(reader.load())
 
     def read(self) -> DataFrame:
         """All messages that are in the topic now."""
-        reader = self.spark.read.format("kafka").options(**self.reader_options)
+        reader = self.spark.read.format(KAFKA_FORMAT).options(**self.reader_options)
         return self.as_messages(reader.load())
 
     def send(self, segment: str, name: str) -> None:
-        """Write a prepared folder of messages to the broker, at least once, and mark it sent."""
+        """Write a prepared folder of messages to the broker, at least once, and mark it sent.
+
+        Each file is sent by a task of its own, so its messages keep their order.
+        """
         records = self.as_records(self.spark.read.schema(ddl(self.fields)).parquet(segment))
-        records.write.format("kafka").options(**self.writer_options).save()
+        with session_settings(self.spark, _ONE_TASK_PER_FILE):
+            records.write.format(KAFKA_FORMAT).mode("append").options(**self.writer_options).save()
         storage.write_json(self.spark, segment, SENT_MARKER, {"segment": name})
 
     def as_messages(self, records: DataFrame) -> DataFrame:
