@@ -52,6 +52,41 @@ JOBS = (
     end_to_end.serve_bookings,
 )
 
+# A parameter name means the same in every job.
+OPTION_HELP = {
+    "as_of": "start of the latest window to use, as in 2024-01-10T18:00",
+    "bookings": "CSV or Parquet files of past bookings",
+    "checkpoint": "folder for the stream's progress and state",
+    "counters": "how many names to keep counts for",
+    "counts": "table of totals kept by count-live",
+    "data_dir": "folder of the standard tables",
+    "delivered_before": "first delivery date to leave out",
+    "destination": "kafka://host:port/name, or a topic folder",
+    "end": "end of the period of pickups, not included",
+    "every": "keep running and start a batch this often, as in '30 seconds'",
+    "header_start": "first field of a header line",
+    "max_batch_size": "most messages in one batch",
+    "messages": "topic of booking messages",
+    "model": "folder of the model store",
+    "output": "folder below which the results are written",
+    "profile": "kind of data",
+    "publication": "name under which progress is kept; by default derived from the input files",
+    "requests": "topic of prediction requests",
+    "retrain_days": "days between two trainings",
+    "retrain_hours": "hours between two trainings",
+    "seed": "another seed draws another sample",
+    "segments": "number of parts in which the messages are sent",
+    "settle": "close the windows behind the watermark before stopping",
+    "share": "least share of all messages that makes a zone dominant",
+    "sink": "folder in which the stream keeps its results",
+    "size": "number of rows to draw",
+    "source": "input files; for a stream, kafka://host:port/name or a topic folder",
+    "start": "start of the period of pickups",
+    "topic": "kafka://host:port/name, or a topic folder",
+    "trips": "Parquet files of past trips",
+    "zones": "zone lookup, as Parquet or CSV",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, and ``query NAME`` for each named query."""
@@ -84,13 +119,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_command(commands: Any, name: str, function: Callable) -> None:
-    description = inspect.getdoc(function).replace("``", "")
+    description = inspect.getdoc(function).replace("``", "'")
     summary = description.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(name, help=summary, description=description)
     command.set_defaults(function=function)
     _, *parameters = inspect.signature(function).parameters.values()
     for parameter in parameters:
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        option, meaning = _option(parameter), OPTION_HELP[parameter.name]
+        if option.get("default") is not None:
+            meaning += " (default: %(default)s)"
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", help=meaning, **option)
     command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
 
@@ -104,7 +142,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     convert = kind.fromisoformat if kind in (date, datetime) else kind
     if parameter.default is parameter.empty:
         return {"type": convert, "required": True}
-    return {"type": convert, "default": parameter.default, "help": "default: %(default)s"}
+    return {"type": convert, "default": parameter.default}
 
 
 def _profile(name: str) -> Profile:
