@@ -131,16 +131,23 @@ def permutation_importance(model: DemandModel, test: TrainingTable) -> DataFrame
         F.pmod(F.col("seat") + 1, F.lit(max(1, row_count))).alias("seat"),
         F.struct(*model.features).alias("borrowed"),
     )
-    rows = model.predict(ring.join(join_side(neighbours, row_count), "seat"), "intact")
-    rows = rows.withColumn("own", F.struct(*model.features))
-    for name in model.features:
-        rows = model.predict(rows.withColumn(name, F.col("borrowed")[name]), f"without_{name}")
-        rows = rows.withColumn(name, F.col("own")[name])
+    own = F.struct(*model.features, F.lit(None).cast("string").alias("shuffled"))
+    variants = (
+        own.withField(name, F.col("borrowed")[name]).withField("shuffled", F.lit(name))
+        for name in model.features
+    )
+    seated = ring.join(join_side(neighbours, row_count), "seat")
+    scored = model.predict(seated.select("target", F.inline(F.array(own, *variants))))
+
+    def rmse_with_shuffled(name: str | None) -> Column:
+        return rmse(F.when(F.col("shuffled").eqNullSafe(name), F.col("prediction")))
+
+    # One row of sums adds every variant in the same order, so an unused feature scores exactly 0.
     return (
-        rows.agg(
-            F.count("*").alias("test_rows"),
-            rmse(F.col("intact")).alias("rmse"),
-            *(rmse(F.col(f"without_{name}")).alias(name) for name in model.features),
+        scored.agg(
+            F.count_if(F.col("shuffled").isNull()).alias("test_rows"),
+            rmse_with_shuffled(None).alias("rmse"),
+            *(rmse_with_shuffled(name).alias(name) for name in model.features),
         )
         .unpivot(["test_rows", "rmse"], list(model.features), "feature", "shuffled_rmse")
         .select("feature", "test_rows", "rmse", "shuffled_rmse")

@@ -1,6 +1,6 @@
 """Records to JSON messages and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.json_values import json_document, json_object, json_string, to_json_bytes
@@ -81,10 +81,7 @@ def decode_events(messages: DataFrame, fields: Fields) -> DataFrame:
     No payload can fail the job: what cannot be read is null.
     """
     event = F.col("json")
-    values = {
-        name: finite(event[name]) if kind == "double" else event[name]
-        for name, kind in fields.items()
-    }
+    values = {name: _as_sent(event[name], kind) for name, kind in fields.items()}
     pickup_ts = parse_event_time(event["pickup_datetime"])
     return (
         with_json_object(messages, "payload", fields)
@@ -109,3 +106,13 @@ def decode_zoned_pickups(messages: DataFrame, profile: Profile) -> DataFrame:
     sent = F.col(profile.event_zone)
     zone = json_string(sent) if profile.named_zones else sent.cast(profile.zone_type)
     return decoded.select("pickup_ts", zone.alias(profile.zone))
+
+
+def _as_sent(parsed: Column, sql_type: str) -> Column:
+    """Settle a bare NaN: null as a number, and as text it loses the quotes that Spark adds."""
+    if sql_type == "double":
+        return finite(parsed)
+    if sql_type == "string":
+        was_bare = (parsed == '"NaN"') & ~F.col("payload").cast("string").contains(r'\"NaN\"')
+        return F.when(was_bare, "NaN").otherwise(parsed)
+    return parsed
