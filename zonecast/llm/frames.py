@@ -75,7 +75,7 @@ def with_derived(
     rows: DataFrame, value: Column, derive: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
     """Add or replace columns that derive from one value, which is computed once per row."""
-    name = _unused_name()
+    name = unused_name()
     return rows.withColumn(name, value).withColumns(derive(F.col(name))).drop(name)
 
 
@@ -86,7 +86,7 @@ def with_findings(
 
     ``derive`` gets that row as a struct, which is null for a document without one.
     """
-    name = _unused_name()
+    name = unused_name()
     packed = findings.select(F.struct("*").alias(name)).hint("merge")
     joined = docs.join(packed, document_key() == F.col(name)["document"], "left")
     return joined.withColumns(derive(F.col(name))).drop(name)
@@ -94,13 +94,13 @@ def with_findings(
 
 def where_derived(rows: DataFrame, value: Column, test: Callable[[Column], Column]) -> DataFrame:
     """Filter by a value that cannot stand in a condition itself, such as a window function."""
-    name = _unused_name()
+    name = unused_name()
     return rows.withColumn(name, value).where(test(F.col(name))).drop(name)
 
 
 def where_found(docs: DataFrame, findings: DataFrame, found: bool = True) -> DataFrame:
     """The rows whose key is, or with ``found=False`` is not, a ``document`` of the findings."""
-    name = _unused_name()
+    name = unused_name()
     keys = findings.select(F.col("document").alias(name)).distinct().hint("merge")
     return docs.join(keys, document_key() == F.col(name), "left_semi" if found else "left_anti")
 
@@ -108,7 +108,7 @@ def where_found(docs: DataFrame, findings: DataFrame, found: bool = True) -> Dat
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a table with one row per key to rows of which any share may have the same key.
+    """Join a table with few rows per key to rows of which any share may have the same key.
 
     Rows are salted by the ``spread_by`` columns. A table row is copied only to the salts that its
     key has, so rare keys cost nothing extra and no list of hot keys is needed.
@@ -127,7 +127,7 @@ def written(rows: DataFrame) -> DataFrame:
 
 def written_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     """Like :func:`written`, but groups and joins on the key then read it without a shuffle."""
-    spark, name = rows.sparkSession, f"scratch{_unused_name()}"
+    spark, name = rows.sparkSession, f"scratch{unused_name()}"
     writer = rows.write.format("parquet").bucketBy(shuffle_partitions(spark), key)
     writer.options(path=scratch_folder(spark), compression="zstd").saveAsTable(name)
     table = spark.table(name)
@@ -136,5 +136,6 @@ def written_in_buckets(rows: DataFrame, key: str) -> DataFrame:
     return table
 
 
-def _unused_name() -> str:
+def unused_name() -> str:
+    """A name for a passing column that cannot clash with any of the caller's."""
     return f"_{uuid.uuid4().hex}"

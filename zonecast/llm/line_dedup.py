@@ -14,17 +14,18 @@ from zonecast.llm.frames import (
     LAST_ID,
     document_key,
     salted_lookup,
+    unused_name,
     whole_text,
-    with_derived,
     with_findings,
 )
 from zonecast.sources.workspace import materialize
 
+MIN_RUN = 3
 BLANKS = " \t\r\f\v"
 RUNS_TYPE = "array<struct<first_line: int, last_line: int, source_id: long, source_line: int>>"
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """Delete from ``text`` each run of ``min_run`` or more lines that has occurred before.
 
     "Before" is in a document with a smaller id, or higher up in the same one, so the first
@@ -36,6 +37,17 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
     come last, different texts under one id are ordered by their hash, and rows equal in id and text
     are one document. Other columns pass through.
     """
+    return _without_runs(docs, min_run, "removed_runs")
+
+
+def drop_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+    """As :func:`remove_repeated_runs`, but adds no column and drops the rows it leaves blank."""
+    runs = unused_name()
+    has_content = F.btrim("text", F.lit(BLANKS + "\n")) != ""
+    return _without_runs(docs, min_run, runs).where((F.size(runs) == 0) | has_content).drop(runs)
+
+
+def _without_runs(docs: DataFrame, min_run: int, runs: str) -> DataFrame:
     if min_run < 1:
         raise ValueError("a run has at least one line")
     hashed = materialize(_hashed_lines(docs))
@@ -44,9 +56,11 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
     marked = with_findings(
         docs,
         _maximal_runs(_later_occurrences(stretches)),
-        lambda found: {"removed_runs": F.coalesce(found.runs, F.array().cast(RUNS_TYPE))},
+        lambda found: {runs: F.coalesce(found.runs, F.array().cast(RUNS_TYPE))},
     )
-    return with_derived(marked, F.split("text", "\n"), lambda lines: {"text": _remainder(lines)})
+    # As a lambda's argument the text is split once, not once for every line that is looked up.
+    rest = F.transform(F.array(F.split("text", "\n")), lambda lines: _remainder(lines, runs))[0]
+    return marked.withColumn("text", F.when(F.size(runs) > 0, rest).otherwise(F.col("text")))
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
@@ -127,11 +141,10 @@ def _maximal_runs(matches: DataFrame) -> DataFrame:
     return runs.groupBy("document").agg(F.sort_array(F.collect_list("span")).alias("runs"))
 
 
-def _remainder(lines: Column) -> Column:
-    removed = F.transform("removed_runs", lambda run: F.sequence(run.first_line, run.last_line))
+def _remainder(lines: Column, runs: str) -> Column:
+    removed = F.transform(runs, lambda run: F.sequence(run.first_line, run.last_line))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(removed))
-    rest = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
-    return F.when(F.size("removed_runs") > 0, rest).otherwise(F.col("text"))
+    return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
 
 def _line(position: Column) -> Column:

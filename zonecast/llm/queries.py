@@ -1,16 +1,35 @@
 """Named queries: each applies one operator, as set for production, to a folder's whole tables."""
 
 import os
+from collections.abc import Callable
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import exact_dedup, line_dedup, simhash, substring_dedup, token_counts
+from zonecast.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    language,
+    line_dedup,
+    quality,
+    simhash,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
+from zonecast.llm.fitting import in_fold
 from zonecast.llm.frames import whole_text
 from zonecast.sources import storage
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+ENCODING_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 2048
+MIN_SCORE = 0.7
+# The number of folds, and the one that a model does not learn from.
+QUALITY_TEST_FOLD, LANGUAGE_TEST_FOLD, TOXICITY_TEST_FOLD = (4, 2), (4, 2), (3, 1)
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 
 
@@ -47,6 +66,26 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def encoded_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's token count, with digests of its ids and of what they decode to."""
+
+    @F.arrow_udf("string")
+    def digest_of(id_lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
+        return pa.array([sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    vocabulary = encoding_vocabulary(tokenizer_dir)
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return byte_bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        digest_of("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
     cut = substring_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"), 50)
@@ -60,6 +99,47 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds half or more of a benchmark item, and of which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = decontamination.flag_contaminated(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "item_id", "coverage", "tiles")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of a quarter of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality_model(docs, read_table(spark, data_dir, "labels"))
+    return _scored(docs, model.score(), in_fold(*QUALITY_TEST_FOLD))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen a quarter of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_TEST_FOLD)
+    judged = language.fit_languages(docs.where(~held_out)).identify(docs)
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a third of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*TOXICITY_TEST_FOLD)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return _scored(docs, model.score(), held_out)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The production model of ``labels.quality``. Its one item of metadata is the size class."""
+    size_class = F.floor(F.log2(F.octet_length(whole_text())))
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    return quality.fit_quality(docs, labels.where(~in_fold(*QUALITY_TEST_FOLD)), [size_class])
+
+
+def encoding_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
+    """The production vocabulary, from the given folder or the one in ``TOKENIZER_DIR``."""
+    return byte_bpe.Vocabulary.load(_tokenizer(ENCODING_TOKENIZER, tokenizer_dir))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables: ``documents``, ``labels`` or ``benchmark``."""
     return spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
@@ -69,5 +149,10 @@ def _tokenizer(file_name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
-def _total(array: str, amount) -> Column:
+def _scored(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def _total(array: str, amount: Callable[[Column], Column]) -> Column:
     return F.aggregate(array, F.lit(0).cast("long"), lambda total, entry: total + amount(entry))
