@@ -1,15 +1,25 @@
 """What the ingest jobs write. The file contents, faults included, are made up for these tests."""
 
+import csv
+import random
+import shutil
 from collections import Counter
 from datetime import date, datetime, timedelta
+from io import StringIO
 from urllib.parse import unquote
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.made_up_tables import booking, export_line, trip, write_table
-from tests.support import rows_of
+from tests.support import evaluate, rows_of
 from zonecast import schemas
+from zonecast.functions.text import csv_fields
 from zonecast.jobs import ingest
+from zonecast.plans.ingest import sample_trips_for_replay
 from zonecast.profiles import TRIPS
 from zonecast.session import session_settings
+from zonecast.sources.booking_exports import classify_lines
 from zonecast.sources.lines import read_lines
 from zonecast.sources.records import read_bookings, read_trips
 from zonecast.sources.zone_lookup import read_zone_lookup
@@ -71,6 +81,44 @@ def test_an_export_with_its_own_header_and_faults(spark, tmp_path):
     assert rows_of(quarantine, "file_name", "line_no") == [("raw.csv", n) for n in (4, 6, 7)]
 
 
+def test_no_character_loses_an_export_line(spark, tmp_path):
+    draw = random.Random(2)
+    odd = ["\uffff", "\ufffe", "\ufeff", "\x01", "\x85", "\u2028", "#", ",", '"', "\\", "'"]
+    odd += [chr(draw.randrange(0xE000, 0x110000)) for _ in range(50)]
+    names = [f"a{character}z" for character in odd for _ in range(2)]
+    lines = [export_line(booking(NOON, name)) for name in names]
+    lines += ["", "booking_date" + "," * 30_000, "\uffff"]
+    (tmp_path / "raw.csv").write_bytes("\n".join(lines).encode())
+    kinds = classify_lines(read_lines(spark, str(tmp_path / "raw.csv"))).groupBy("kind").count()
+    assert dict(kinds.collect()) == {"record": len(names), "blank": 1, "header": 1, "malformed": 1}
+    ingest.load_export(spark, str(tmp_path / "raw.csv"), str(tmp_path))
+    stored = rows_of(read_bookings(spark, str(tmp_path / "bookings")), "pickup_location")
+    assert stored == sorted((name,) for name in names)
+    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")), "line_no") == [(len(lines),)]
+
+
+def test_fields_are_split_as_pythons_csv_wrote_them(spark):
+    draw, written = random.Random(3), {}
+    for _ in range(500):
+        fields = ["".join(draw.choices('ab ,"\\', k=draw.randrange(4))) for _ in range(3)]
+        csv.writer(line := StringIO(), lineterminator="").writerow(fields)
+        written[line.getvalue()] = fields
+    assert evaluate(spark, csv_fields(F.col("value")), "string", written) == written
+
+
+def test_the_format_is_told_by_content_and_a_mixture_is_refused(spark, tmp_path):
+    write_table(tmp_path / "named", schemas.BOOKING, [booking(NOON, "Quay")] * 3)
+    bare = tmp_path / "a b+c%20"
+    bare.mkdir()
+    shutil.copy(next((tmp_path / "named").iterdir()), bare / "000000_0")
+    assert rows_of(read_bookings(spark, str(bare)), "pickup_location") == [("Quay",)] * 3
+    with pytest.raises(ValueError, match="parquet files, not text"):
+        read_bookings(spark, str(bare), file_format="text")
+    (bare / "0.csv").write_text("header\n" * 5000)
+    with pytest.raises(ValueError, match="both"):
+        read_bookings(spark, str(bare))
+
+
 def test_booking_csv_is_read_by_position_and_times_stay_text(spark, tmp_path):
     record = booking(NOON, "Quay") | {"incomplete_ride": True, "customer_rating": 4.5}
     lines = [",".join(f"Column {n}" for n in range(20)), export_line(record)[1:-1], ""]
@@ -141,3 +189,9 @@ def test_copies_of_a_row_are_drawn_separately_and_reruns_agree(spark, tmp_path):
 def test_a_small_table_is_sampled_whole(spark, tmp_path):
     source = write_table(tmp_path / "trips", schemas.TRIP, [trip(NOON, 1)] * 3)
     assert ingest.sample_trips(spark, source, str(tmp_path)).count() == 3
+
+
+def test_the_replay_sample_is_two_hundred_of_the_trips(spark, sample_dir):
+    sample = sample_trips_for_replay(spark, sample_dir)
+    trips = spark.read.parquet(f"{sample_dir}/trips.parquet").select(*sample.columns)
+    assert sample.count() == 200 and sample.exceptAll(trips).isEmpty()

@@ -1,7 +1,5 @@
 """Expressions for CSV lines and the loosely typed values inside them."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,10 +15,9 @@ PLAIN_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
 # Two quotes inside a quoted field stand for one; a backslash is ordinary text.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
-
-# Beyond 20,480 fields Spark's CSV parser fails the job instead of marking the line malformed.
-_MAX_SEPARATORS = 20_000
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
+_QUOTED_FIELD = rf'\A"({_INSIDE_QUOTES})"?\z'
 
 
 def unwrap_line(line: Column) -> Column:
@@ -29,22 +26,19 @@ def unwrap_line(line: Column) -> Column:
     return F.btrim(F.btrim(unmarked, F.lit(WHITE_SPACE)), F.lit('"'))
 
 
-def csv_record(line: Column, names: Collection[str]) -> Column:
-    """A CSV line as a struct of text fields, empty ones null.
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line, however many; only commas and double quotes are special.
 
-    The extra field ``malformed`` is null unless the line has too few or too many fields.
+    A quote that is never closed runs to the end of the line. A field with text after its closing
+    quote stays as it was written.
     """
-    schema = ", ".join(f"{name} string" for name in (*names, "malformed"))
-    separators = comma_count(F.regexp_replace(line, _QUOTED_FIELD, ""))
-    overflows = (F.octet_length(line) >= _MAX_SEPARATORS) & (separators >= _MAX_SEPARATORS)
-    one_field_too_many = F.lit("," * len(names))
-    parsable = F.when(overflows, one_field_too_many).otherwise(line)
-    return F.from_csv(parsable, schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "malformed"})
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.rlike(_QUOTED_FIELD), inner).otherwise(field)
 
-def comma_count(line: Column) -> Column:
-    """How many commas the text holds, inside quotes or not."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, ","))
 
 
 def plain_decimal(text: Column) -> Column:

@@ -13,12 +13,14 @@ from zonecast.profiles import TRIP_PERIOD, Profile
 from zonecast.sources import storage
 from zonecast.sources.booking_exports import (
     HEADER_START,
+    classify_lines,
     export_records,
     malformed_export_lines,
     repair_lines,
 )
 from zonecast.sources.lines import read_lines
 from zonecast.sources.records import read_requests, read_trips, write_bookings_csv
+from zonecast.sources.workspace import scratch_folder
 from zonecast.sources.zone_lookup import malformed_zone_lines, zone_records
 
 
@@ -42,10 +44,10 @@ def load_export(
     Records go to ``bookings`` and lines with a wrong field count to ``quarantine``. Lines whose
     first field is ``header_start`` are headers.
     """
-    lines = read_lines(spark, source)
-    malformed = malformed_export_lines(lines, header_start)
-    storage.replacing(malformed).parquet(storage.join(output, "quarantine"))
-    records = export_records(lines, header_start)
+    lines = classify_lines(read_lines(spark, source), header_start)
+    lines = storage.store(lines, scratch_folder(spark))
+    storage.replacing(malformed_export_lines(lines)).parquet(storage.join(output, "quarantine"))
+    records = export_records(lines)
     write_bookings_csv(records, storage.join(output, "bookings"))
     return records
 

@@ -7,7 +7,7 @@ from zonecast.operators.quality import audit_bookings, audit_trips
 from zonecast.plans.tables import Tables
 from zonecast.profiles import BOOKINGS, TRIP_PERIOD, TRIPS, Profile
 from zonecast.schemas import DELIVERED_TRIP
-from zonecast.sources.booking_exports import malformed_export_lines
+from zonecast.sources.booking_exports import classify_lines, malformed_export_lines
 from zonecast.sources.lines import read_lines
 from zonecast.sources.records import read_trips
 from zonecast.sources.workspace import scratch_folder
@@ -28,7 +28,7 @@ def load_booking_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export lines that loading sets aside, to send back to whoever made the export."""
     source = Tables(spark, data_dir).path("booking_export_lines")
-    return malformed_export_lines(read_lines(spark, source))
+    return malformed_export_lines(classify_lines(read_lines(spark, source)))
 
 
 def load_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.text import (
-    comma_count,
-    csv_record,
-    plain_decimal,
-    true_or_false,
-    unwrap_line,
-)
-from zonecast.functions.values import computed_once, fields_of
+from zonecast.functions.text import plain_decimal, true_or_false, unwrap_line
+from zonecast.functions.values import computed_once
 from zonecast.schemas import BOOKING
+from zonecast.sources.lines import with_csv_fields
+
+RECORD, MALFORMED, HEADER, BLANK = "record", "malformed", "header", "blank"
 
 HEADER_START = "booking_date"
 """First field of a header line, unless the caller names another."""
@@ -22,33 +19,32 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("clean_line", unwrap_line(F.col("line_text")))
 
 
-def export_records(lines: DataFrame, header_start: str = HEADER_START) -> DataFrame:
-    """File name, line number and the typed fields of every line that holds a whole booking."""
-    records = _split_fields(_filled_lines(lines), header_start).where(F.col("malformed").isNull())
-    typed = (_typed(F.col(name), kind).alias(name) for name, kind in BOOKING.items())
-    return records.select("file_name", "line_no", *typed)
-
-
-def malformed_export_lines(lines: DataFrame, header_start: str = HEADER_START) -> DataFrame:
-    """The lines with too few or too many fields, as they came."""
-    line = F.col("clean_line")
-    # Nearly every line is plainly whole and can skip the CSV parser.
-    plainly_whole = ~line.contains('"') & (comma_count(line) == len(BOOKING) - 1)
-    doubtful = _filled_lines(lines).where(~plainly_whole)
-    malformed = _split_fields(doubtful, header_start).where(F.col("malformed").isNotNull())
-    return malformed.select("file_name", "line_no", "line_text")
-
+def classify_lines(lines: DataFrame, header_start: str = HEADER_START) -> DataFrame:
+    """Every line with its ``kind`` and typed fields; only a malformed one keeps ``line_text``.
 
-def _filled_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold anything once they are unwrapped."""
+    Records and quarantine both derive from this, so no line can fall between them.
+    """
     clean_line = unwrap_line(F.col("line_text")).alias("clean_line")
-    return lines.select("*", computed_once(clean_line)).where(F.col("clean_line") != "")
+    split = with_csv_fields(lines.select("*", computed_once(clean_line)), "clean_line", BOOKING)
+    kind = (
+        F.when(F.col("clean_line") == "", BLANK)
+        .when(F.col("booking_date") == header_start, HEADER)
+        .when(F.col("is_whole"), RECORD)
+        .otherwise(MALFORMED)
+    )
+    typed = (_typed(F.col(name), sql_type).alias(name) for name, sql_type in BOOKING.items())
+    as_it_came = F.when(kind == MALFORMED, F.col("line_text")).alias("line_text")
+    return split.select("file_name", "line_no", kind.alias("kind"), as_it_came, *typed)
+
+
+def export_records(classified: DataFrame) -> DataFrame:
+    """File name, line number and the typed fields of every line that holds a whole booking."""
+    return classified.where(F.col("kind") == RECORD).select("file_name", "line_no", *BOOKING)
 
 
-def _split_fields(filled: DataFrame, header_start: str) -> DataFrame:
-    """The text fields of all lines but headers, wherever those stand."""
-    records = filled.select("*", fields_of(csv_record(F.col("clean_line"), BOOKING)))
-    return records.where(~F.col("booking_date").eqNullSafe(header_start))
+def malformed_export_lines(classified: DataFrame) -> DataFrame:
+    """The lines with too few or too many fields, as they came."""
+    return classified.where(F.col("kind") == MALFORMED).select("file_name", "line_no", "line_text")
 
 
 def _typed(text: Column, sql_type: str) -> Column:

@@ -1,13 +1,17 @@
 """Text files as numbered lines."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonecast.functions.text import csv_fields
+from zonecast.functions.values import computed_once
 from zonecast.sources import storage
 from zonecast.sources.workspace import materialize, scratch_folder
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line_text`` of the UTF-8 text files in one folder.
 
     A Parquet table of lines that are numbered already is returned as it is.
@@ -15,7 +19,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel splits. Each split numbers its own lines, and only the sizes of
     a file's splits meet in one task to turn those numbers into positions in the file.
     """
-    if storage.is_parquet(spark, path):
+    if storage.is_parquet(spark, path, file_format):
         return spark.read.parquet(path)
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
@@ -39,3 +43,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, ["file_path", "split_start"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
+
+
+def with_csv_fields(lines: DataFrame, column: str, names: Collection[str]) -> DataFrame:
+    """Add a line's text fields, empty ones null, and ``is_whole``: whether it has just so many."""
+    split = lines.select("*", computed_once(csv_fields(F.col(column)).alias("fields")))
+    fields = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(names)}
+    return split.withColumns({**fields, "is_whole": F.size("fields") == len(names)}).drop("fields")

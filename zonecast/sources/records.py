@@ -23,13 +23,13 @@ def read_trips(spark: SparkSession, path: str, fields: schemas.Fields = schemas.
     return trips.select(*(F.col(name).cast(kind).alias(name) for name, kind in fields.items()))
 
 
-def read_bookings(spark: SparkSession, path: str) -> DataFrame:
+def read_bookings(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """Bookings from Parquet, or from headed CSV with the twenty columns in their fixed order.
 
     Dates and times stay text. A CSV field that does not fit its type is null.
     """
     reader = spark.read.schema(schemas.ddl(schemas.BOOKING))
-    if storage.is_parquet(spark, path):
+    if storage.is_parquet(spark, path, file_format):
         return reader.parquet(path)
     return reader.options(**_BOOKING_CSV).csv(path)
 

@@ -3,13 +3,20 @@
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# A Parquet file's magic number, and the byte with which the header after it begins.
+_PARQUET_MAGIC = b"PAR1\x15"
+_TEXT_FILE_NAME = r"(?i)\.(csv|txt)(\.(gz|bz2|zst))?$"
+_CALLS_AT_ONCE = 32
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -47,12 +54,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this very run has made. Never pass a location from outside."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
+
+
 def touch_in_order(spark: SparkSession, folder: str) -> None:
     """Give a folder's files modification times that rise, from now on, with their names."""
-    for name in list_names(spark, folder):
+    names, start = list_names(spark, folder), time.time_ns() // 1_000_000 + 1
+
+    def touch(name: str, millisecond: int) -> None:
         file_system, location = _resolve(spark, join(folder, name))
-        time.sleep(0.001)
-        file_system.setTimes(location, time.time_ns() // 1_000_000, -1)
+        file_system.setTimes(location, millisecond, -1)
+
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        list(pool.map(touch, names, range(start, start + len(names))))
+    # Whatever is touched next must come out newer.
+    time.sleep(max(0.0, (start + len(names)) / 1000 - time.time()))
 
 
 def write_json(spark: SparkSession, folder: str, name: str, content: dict[str, Any]) -> None:
@@ -86,11 +105,24 @@ def claim(spark: SparkSession, folder: str, subject: str, settings: dict[str, An
         raise ValueError(f"{folder} holds work on another {subject}; choose a new output location")
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path names Parquet data, judged by its own suffix or that of a file in it."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    return any(file.path.endswith(".parquet") for file in data_files(spark, path).take(1))
+def is_parquet(spark: SparkSession, path: str, file_format: str | None = None) -> bool:
+    """Whether the files under a path are Parquet rather than text, judged by their first bytes.
+
+    A mixture is refused, here or by the Parquet reader, and so are files that are not in the
+    ``file_format``, "parquet" or "text", if one is given.
+    """
+    first = data_files(spark, path).where("length > 0").select("_metadata.file_path").first()
+    if first is None:
+        return file_format == "parquet" if file_format else path.rstrip("/").endswith(".parquet")
+    found = "parquet" if _first_bytes(spark, unquote(first[0])) == _PARQUET_MAGIC else "text"
+    if file_format not in (None, found):
+        raise ValueError(f"{path} holds {found} files, not {file_format}")
+    if found == "text":
+        lines = spark.read.option("recursiveFileLookup", "true").text(path)
+        doubtful = lines.where(~F.col("_metadata.file_name").rlike(_TEXT_FILE_NAME))
+        if not doubtful.where(F.col("value").startswith(_PARQUET_MAGIC.decode())).isEmpty():
+            raise ValueError(f"{path} holds both text and Parquet files")
+    return found == "parquet"
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
@@ -132,6 +164,15 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def _first_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(len(_PARQUET_MAGIC)))
+    finally:
+        stream.close()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

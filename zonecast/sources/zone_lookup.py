@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.text import csv_record
-from zonecast.functions.values import fields_of
 from zonecast.schemas import ZONE, ddl
 from zonecast.sources import storage
-from zonecast.sources.lines import read_lines
+from zonecast.sources.lines import read_lines, with_csv_fields
 
 NOT_AVAILABLE = "N/A"
 
 _LABELS = ("borough", "zone_name", "service_zone")
 
 
-def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
+def read_zone_lookup(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """One row per ``locationid`` from a Parquet table or a CSV file, with ``N/A`` as null."""
-    if storage.is_parquet(spark, path):
+    if storage.is_parquet(spark, path, file_format):
         return _without_placeholders(spark.read.schema(ddl(ZONE)).parquet(path))
     return zone_records(read_lines(spark, path))
 
@@ -37,15 +35,15 @@ def malformed_zone_lines(lines: DataFrame) -> DataFrame:
         & (F.col("record") != "")
         & ~F.lower("locationid").eqNullSafe("locationid")
     )
-    reason = F.when(F.col("malformed").isNull(), "bad id").otherwise("wrong field count")
+    reason = F.when(F.col("is_whole"), "bad id").otherwise("wrong field count")
     return unusable.select("line_no", "line_text", reason.alias("reason"))
 
 
 def _split_fields(lines: DataFrame) -> DataFrame:
     """Add the four text fields and ``zone_id``, which is null unless the line is a whole zone."""
     records = lines.withColumn("record", F.regexp_replace("line_text", r"\r\z", ""))
-    fields = records.select("*", fields_of(csv_record(F.col("record"), ZONE)))
-    is_zone = F.col("malformed").isNull() & F.col("locationid").rlike(r"\A[+-]?\d+\z")
+    fields = with_csv_fields(records, "record", ZONE)
+    is_zone = F.col("is_whole") & F.col("locationid").rlike(r"\A[+-]?\d+\z")
     zone_id = F.when(is_zone, F.col("locationid").try_cast("int"))
     return fields.withColumn("zone_id", zone_id.cast("bigint"))
 
