@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +61,17 @@ def test_the_same_files_are_published_once_unless_asked_again(spark, tmp_path):
         assert topic.read().count() == total
 
 
+def test_a_grown_source_is_refused_and_its_new_file_alone_is_taken(spark, tmp_path):
+    source = write_table(tmp_path / "trips", TRIP, [trip(datetime(2024, 1, 1), 1)] * 5)
+    first_files, output = set((tmp_path / "trips").iterdir()), str(tmp_path / "output")
+    replay_history(spark, TRIPS, source, output)
+    write_table(tmp_path / "trips", TRIP, [trip(datetime(2024, 1, 1), 1)])
+    with pytest.raises(ValueError, match="has changed since"):
+        replay_history(spark, TRIPS, source, output)
+    (added,) = set((tmp_path / "trips").iterdir()) - first_files
+    assert rows_of(replay_history(spark, TRIPS, str(added), output), "trip_count") == [(6,)]
+
+
 @pytest.mark.parametrize("sent", [2, 3])
 def test_a_stopped_replay_resumes_without_gaps_or_doubles(
     spark, odd_dir, tmp_path, fail_once, sent
@@ -88,6 +99,25 @@ def test_kafka_sending_keeps_order_and_resumes(spark, odd_dir, tmp_path, monkeyp
     assert times == sorted(times, key=lambda time: (time is None, time))
 
 
+def test_many_tasks_send_to_kafka_at_once_and_none_can_fall_behind(spark, tmp_path, monkeypatch):
+    # A Parquet folder takes the broker's place. Files of one write share the id in their names.
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", "parquet")
+    times = [datetime(2024, 1, 1) + timedelta(seconds=n / 5) for n in range(9000)]
+    times += [datetime(2023, 1, day) for day in range(1, 20)] + [datetime(2024, 3, 1)]
+    source = write_table(tmp_path / "trips", TRIP, [trip(at, 1) for at in times], files=3)
+    publish(spark, TRIPS, source, f"kafka://broker:9092/{uuid.uuid4().hex}?path={tmp_path}/sent")
+    writes = {}
+    for path in sorted(tmp_path.glob("sent/part-*"), key=lambda path: path.stat().st_mtime_ns):
+        events = map(json.loads, pq.read_table(path)["value"].to_pylist())
+        by_one_task = [datetime.fromisoformat(event["pickup_datetime"]) for event in events]
+        assert by_one_task == sorted(by_one_task)
+        writes.setdefault(path.name.split("-", 2)[2], []).append(by_one_task)
+    assert [len(tasks) > 1 for tasks in writes.values()] == [False, True, True, True, False]
+    together = [sorted(sum(tasks, [])) for tasks in writes.values()]
+    assert sum(together, []) == sorted(times)
+    assert all(sent[-1] - sent[0] < TRIPS.lateness for sent in together[1:-1])
+
+
 def test_kafka_locations(spark):
     topic = open_topic(spark, "kafka://a:9092,b:9092", TRIPS.topic)
     assert topic.reader_options == {

@@ -1,5 +1,7 @@
 """Strict JSON parsing in which a faulty field nulls only itself."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,22 +9,50 @@ from zonecast.functions.text import PLAIN_DECIMAL
 from zonecast.functions.values import finite
 from zonecast.schemas import Fields, ddl
 
+# Marks what this module adds to a text. No sender can know it, and no result contains it.
+_SEAL = secrets.token_hex(12)
+_ENTRIES = f"of_{_SEAL}"
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "trouble"}
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_BARE_NUMBER = rf'\G((?:[^"\dNI-]++|{_STRING})*+)([\w.+-]++)'
+_ODD_INFINITY = rf'\A(?:[^"I+]++|{_STRING}|Inf|\+\d)*+[I+]'
+_NUMBER_PARTS = r"\A-?(\d++)\.?(\d*+)[eE]?([+-]?\d*+)\z"
+
 
 def json_document(text: Column, fields: Fields) -> Column:
     """Parse text into a struct that :func:`json_object` understands.
 
     On its own ``from_json`` ignores whatever follows the first value and cannot tell broken text
-    from an object without the wanted fields. So the text is parsed as the first member of an
-    enclosing object, whose last member the parser reaches only after one well-formed value.
+    from an object without the wanted fields. So the text is parsed inside a list, before a seal.
+    The seal comes out as the second of two entries only if the text was exactly one value.
     """
-    enclosed = F.concat(F.lit('{"members":'), text, F.lit(',"well_formed":true}'))
-    schema = f"members struct<{ddl(fields)}>, well_formed boolean"
-    return F.from_json(enclosed, schema, {"allowSingleQuotes": "false"})
+    enclosed = F.concat(F.lit(f'{{"{_ENTRIES}":['), text, F.lit(f',{{"_seal":"{_SEAL}"}}]}}'))
+    entry = ddl({**fields, "_seal": "string"})
+    return F.from_json(enclosed, f"{_ENTRIES} array<struct<{entry}>>, trouble string", _OPTIONS)
 
 
-def json_object(document: Column) -> Column:
-    """The fields of a parsed document, or null unless its text was exactly one JSON object."""
-    return F.when(document["well_formed"], document["members"])
+def json_object(document: Column, text: Column) -> Column:
+    """The fields of a parsed document, or null unless its text was exactly one JSON object.
+
+    Bare NaN and Infinity are allowed. Spark's parser carries on after any fault in a wanted field,
+    be it of type or of syntax, so such a text is read again with no field wanted.
+    """
+    entries = document[_ENTRIES]
+    sealed = (F.size(entries) == 2) & (F.get(entries, 1)["_seal"] == _SEAL)
+    sound = document["trouble"].isNull() | json_document(text, {})["trouble"].isNull()
+    odd = (text.contains("INF") | text.contains("+Inf")) & text.rlike(_ODD_INFINITY)
+    return F.when(sealed & sound & ~odd, F.get(entries, 0))
+
+
+def json_as_written(text: Column, name: str) -> Column:
+    """A field of a well-formed object as text, with its numbers spelled as they were sent.
+
+    This parses the object anew, so use it only where a respelled number is suspected.
+    """
+    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, f'$1"<{_SEAL}$2{_SEAL}>"')
+    field = F.from_json(quoted, ddl({name: "string"}))[name]
+    return F.regexp_replace(field, f'"?<{_SEAL}|{_SEAL}>"?', "")
 
 
 def json_string(value: Column) -> Column:
@@ -35,14 +65,16 @@ def json_number(value: Column) -> Column:
     return finite(_bare_text(value).try_cast("double"))
 
 
-def json_whole_number(value: Column) -> Column:
-    """Like :func:`json_number`, but an exact bigint: 18.0 passes, 3.5 and 2^63 give null."""
+def json_whole_number(value: Column, as_written: Column) -> Column:
+    """Like :func:`json_number`, but an exact bigint: 18.0 passes, 3.5 and 2^63 give null.
+
+    A variant rounds a number with an exponent or very many digits, so that is read ``as_written``.
+    """
     text = _bare_text(value)
-    before_zeros = F.regexp_extract(text, r"\A([+-]?\d++)\.0*+\z", 1)
-    floating = text.try_cast("double")
-    is_whole = text.contains("E") & (floating == F.rint(floating)) & (F.abs(floating) < 2.0**63)
-    readings = (text, before_zeros, F.when(is_whole, floating))
-    return F.coalesce(*(reading.try_cast("bigint") for reading in readings))
+    before_zeros = F.regexp_extract(text, r"\A([+-]?\d++)\.0*+\z", 1).try_cast("bigint")
+    exact = F.transform(F.array(as_written), _whole_number)[0]
+    rounded = F.schema_of_variant(value) == "DOUBLE"
+    return F.coalesce(text.try_cast("bigint"), F.when(rounded, exact).otherwise(before_zeros))
 
 
 def to_json_bytes(record: Column) -> Column:
@@ -50,6 +82,16 @@ def to_json_bytes(record: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
 
 
+def _whole_number(number: Column) -> Column:
+    """A JSON number's text as a bigint, if only zeros follow the point once it has been moved."""
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, n) for n in (1, 2, 3))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    point = F.length(whole) + F.when(exponent == "", 0).otherwise(exponent.try_cast("smallint"))
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    moved = F.concat(sign, F.rpad(digits, point, "0")).try_cast("bigint")
+    return F.when(whole == "", None).when(digits == "", 0).when(F.length(digits) <= point, moved)
+
+
 def _bare_text(value: Column) -> Column:
     """The JSON text of a variant, without the quotes if they hold a plain decimal.
 

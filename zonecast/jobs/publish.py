@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonecast.operators.events import booking_events, messages_in_pickup_order, trip_events
+from zonecast.operators.events import (
+    booking_events,
+    messages_in_pickup_order,
+    messages_in_time_slices,
+    trip_events,
+)
 from zonecast.profiles import Profile
 from zonecast.sources import storage
 from zonecast.sources.outbox import Outbox
 from zonecast.sources.records import read_bookings, read_trips
-from zonecast.sources.topics import KAFKA_SCHEME, open_topic
+from zonecast.sources.topics import KAFKA_SCHEME, Topic, open_topic
 
 SEGMENTS = 3
 
@@ -22,12 +27,12 @@ def publish(
 ) -> None:
     """Send one message per trip or booking to a Kafka topic or a topic folder.
 
-    A rerun on the same files sends only what the last run left unsent; name a new ``publication``
-    to send them again.
+    A rerun on the same files sends only what the last run left unsent. A source that has changed
+    since is refused: give only the new files, or name a ``publication`` to send everything again.
 
-    The order is exact, which on Kafka means that one task sends at a time. With fewer ``segments``
-    the tasks of a segment send side by side; each segment must then span less pickup time than the
-    consumer's lateness limit. A folder keeps the order with any number of segments.
+    A folder gets the messages in exact order. On Kafka many tasks send at once, each in order, one
+    slice of pickup time after another; a slice is as long as the profile's lateness limit, so a
+    running consumer loses nothing. Give ``segments`` there only if the consumer starts afterwards.
     """
     if segments is None and not destination.startswith(KAFKA_SCHEME):
         segments = SEGMENTS
@@ -49,7 +54,27 @@ def prepare_messages(
             events = booking_events(read_bookings(spark, source))
         else:
             events = trip_events(read_trips(spark, source))
+        if segments is None:
+            return messages_in_time_slices(events, profile.lateness)
         return messages_in_pickup_order(events, segments)
 
     topic = open_topic(spark, destination, profile.topic)
-    return Outbox(topic, publication or storage.fingerprint(spark, source)).fill(messages)
+    return Outbox(topic, publication or _first_publication(topic, source)).fill(messages)
+
+
+def _first_publication(topic: Topic, source: str) -> str:
+    """A name for the source's files, none of which may have entered the topic under another."""
+    spark, ledger = topic.spark, storage.join(topic.outbox_folder, "sources")
+    name, files = storage.fingerprint(spark, source), storage.data_files(spark, source)
+    earlier = storage.complete_names(spark, storage.join(ledger, "*"))
+    if name in earlier:
+        return name
+    if earlier:
+        sent = spark.read.parquet(*(storage.join(ledger, other) for other in earlier))
+        if again := files.join(sent, "path", "left_semi").first():
+            raise ValueError(
+                f"{source} has changed since {again.path} was published; "
+                "give only the new files, or name a publication to send all of them again"
+            )
+    storage.replacing(files).parquet(storage.join(ledger, name))
+    return name

@@ -1,14 +1,29 @@
 """Records to JSON messages and back."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.json_values import json_document, json_object, json_string, to_json_bytes
-from zonecast.functions.times import format_event_time, parse_event_time
+from zonecast.functions.json_values import (
+    json_as_written,
+    json_document,
+    json_object,
+    json_string,
+    to_json_bytes,
+)
+from zonecast.functions.times import format_event_time, parse_event_time, window_start
 from zonecast.functions.values import computed_once, finite, number_or
 from zonecast.operators.demand import booking_pickups
+from zonecast.operators.sizing import join_side
 from zonecast.profiles import Profile
 from zonecast.schemas import Fields
+from zonecast.sources.workspace import materialize
+
+MIN_MESSAGES_PER_SENDER = 250
+
+# How Spark's parser renders a value that is not a string and may hold a number.
+_PERHAPS_RESPELLED = r'\A(?:["\[{]|-?[\d.]++(?:E-?\d++)?\z)'
 
 
 def trip_events(trips: DataFrame) -> DataFrame:
@@ -36,43 +51,61 @@ def booking_events(bookings: DataFrame) -> DataFrame:
     )
 
 
-def messages_in_pickup_order(events: DataFrame, segments: int | None = None) -> DataFrame:
+def messages_in_pickup_order(events: DataFrame, segments: int) -> DataFrame:
     """Encode events as messages, by ascending pickup time with missing times last.
 
     ``message_id`` rises in that order, and so does ``segment``, which cuts the messages into at
-    most ``segments`` runs of similar size, by default one per task. The sort moves the typed rows;
-    the bulkier JSON is made after it. Events with one and the same time are spread over tasks by
-    the task that read them.
+    most ``segments`` runs of similar size. The sort moves the typed rows; the bulkier JSON is made
+    after it. Events with one and the same time are spread over tasks by the task that read them.
     """
-    if segments is not None and segments < 1:
+    if segments < 1:
         raise ValueError("segments must be at least 1")
-    tasks = max(events.sparkSession.sparkContext.defaultParallelism, events.rdd.getNumPartitions())
-    segments = segments or tasks
-    ranges = max(segments, tasks)
-    by_time = F.asc_nulls_last("pickup_datetime")
-    wire_fields = (
-        format_event_time(F.col(name)).alias(name) if kind == "timestamp_ntz" else name
-        for name, kind in events.dtypes
-    )
-    return (
+    ranges, by_time = max(segments, _task_count(events)), F.asc_nulls_last("pickup_datetime")
+    in_order = (
         events.withColumn("read_by", F.spark_partition_id())
         .repartitionByRange(ranges, by_time, "read_by")
         .withColumn("segment", (F.spark_partition_id() * float(segments) / ranges).cast("int"))
         .sortWithinPartitions("segment", by_time)
-        .select(
-            F.monotonically_increasing_id().alias("message_id"),
-            F.localtimestamp().alias("received_at"),
-            to_json_bytes(F.struct(*wire_fields)).alias("payload"),
-            "segment",
-        )
     )
+    return _as_messages(in_order, events)
+
+
+def messages_in_time_slices(events: DataFrame, length: timedelta) -> DataFrame:
+    """Encode events for senders that run side by side, and yet never get ``length`` apart.
+
+    Each busy slice of pickup time is a ``segment``, dealt out to many tasks, each of which has its
+    share in pickup order. Quiet slices, too small to keep two senders busy, join their quiet
+    neighbours in a segment of one task. Missing times come last.
+    """
+    tasks, by_time = _task_count(events), F.asc_nulls_last("pickup_datetime")
+    sliced = events.withColumn("slice", window_start("pickup_datetime", length))
+    cores = F.lit(events.sparkSession.sparkContext.defaultParallelism)
+    senders = F.greatest(F.least(F.count("*") / MIN_MESSAGES_PER_SENDER, cores), F.lit(1))
+    # There is one row per slice, so the calendar bounds this table whatever the volume.
+    in_turn = Window.orderBy(F.asc_nulls_last("start"))
+    slices = materialize(
+        sliced.groupBy(F.col("slice").alias("start"))
+        .agg(senders.cast("int").alias("senders"))
+        .withColumn("apart", F.greatest("senders", F.lag("senders").over(in_turn)) > 1)
+        .withColumn("segment", F.count_if("apart").over(in_turn))
+    )
+    sender = F.pmod(F.xxhash64(*events.columns, "read_by"), F.col("senders"))
+    in_order = (
+        sliced.withColumn("read_by", F.spark_partition_id())
+        .join(join_side(slices, slices.count()), F.col("slice").eqNullSafe(F.col("start")))
+        .repartition(tasks, "segment", sender)
+        .sortWithinPartitions("segment", by_time)
+    )
+    return _as_messages(in_order, events)
 
 
 def with_json_object(rows: DataFrame, source: str, fields: Fields) -> DataFrame:
     """Add the struct ``json``: the wanted fields, null unless ``source`` is a UTF-8 JSON object."""
-    document = json_document(F.try_validate_utf8(F.col(source).cast("string")), fields)
-    parsed = rows.select("*", computed_once(document.alias("json")))
-    return parsed.withColumn("json", json_object(F.col("json")))
+    text = F.col(source).cast("string")
+    document = json_document(F.try_validate_utf8(text), fields)
+    parsed = rows.select("*", computed_once(document.alias("document")))
+    checked = json_object(F.col("document"), text).alias("json")
+    return parsed.select(*rows.columns, computed_once(checked))
 
 
 def decode_events(messages: DataFrame, fields: Fields) -> DataFrame:
@@ -81,7 +114,7 @@ def decode_events(messages: DataFrame, fields: Fields) -> DataFrame:
     No payload can fail the job: what cannot be read is null.
     """
     event = F.col("json")
-    values = {name: _as_sent(event[name], kind) for name, kind in fields.items()}
+    values = {name: _as_sent(name, kind) for name, kind in fields.items()}
     pickup_ts = parse_event_time(event["pickup_datetime"])
     return (
         with_json_object(messages, "payload", fields)
@@ -108,11 +141,29 @@ def decode_zoned_pickups(messages: DataFrame, profile: Profile) -> DataFrame:
     return decoded.select("pickup_ts", zone.alias(profile.zone))
 
 
-def _as_sent(parsed: Column, sql_type: str) -> Column:
-    """Settle a bare NaN: null as a number, and as text it loses the quotes that Spark adds."""
+def _as_sent(name: str, sql_type: str) -> Column:
+    """A bare NaN is null as a number. In a text field, numbers keep their spelling."""
+    parsed = F.col("json")[name]
     if sql_type == "double":
         return finite(parsed)
     if sql_type == "string":
-        was_bare = (parsed == '"NaN"') & ~F.col("payload").cast("string").contains(r'\"NaN\"')
-        return F.when(was_bare, "NaN").otherwise(parsed)
+        as_written = json_as_written(F.col("payload").cast("string"), name)
+        return F.when(parsed.rlike(_PERHAPS_RESPELLED), as_written).otherwise(parsed)
     return parsed
+
+
+def _as_messages(in_order: DataFrame, events: DataFrame) -> DataFrame:
+    wire_fields = (
+        format_event_time(F.col(name)).alias(name) if kind == "timestamp_ntz" else name
+        for name, kind in events.dtypes
+    )
+    return in_order.select(
+        F.monotonically_increasing_id().alias("message_id"),
+        F.localtimestamp().alias("received_at"),
+        to_json_bytes(F.struct(*wire_fields)).alias("payload"),
+        "segment",
+    )
+
+
+def _task_count(events: DataFrame) -> int:
+    return max(events.sparkSession.sparkContext.defaultParallelism, events.rdd.getNumPartitions())

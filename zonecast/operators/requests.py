@@ -1,15 +1,18 @@
 """Type checks for prediction requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.json_values import json_number, json_string, json_whole_number
+from zonecast.functions.json_values import (
+    json_as_written,
+    json_number,
+    json_string,
+    json_whole_number,
+)
 from zonecast.functions.values import fields_of
 from zonecast.operators.events import with_json_object
 from zonecast.schemas import Fields
 
-_READERS = {"string": json_string, "bigint": json_whole_number, "double": json_number}
-
 
 def validate_requests(requests: DataFrame, fields: Fields) -> DataFrame:
     """Add the typed fields of each JSON ``body``, plus ``bad_fields`` and ``is_valid``.
@@ -17,7 +20,7 @@ def validate_requests(requests: DataFrame, fields: Fields) -> DataFrame:
     A field that is absent or of the wrong type is null and is named in ``bad_fields``. Quoted plain
     decimals pass as numbers, extra fields are ignored, and ranges are not checked.
     """
-    typed = {name: _READERS[kind](F.col("json")[name]) for name, kind in fields.items()}
+    typed = {name: _typed(name, kind) for name, kind in fields.items()}
     bad_fields = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in fields))
     return (
         with_json_object(requests, "body", dict.fromkeys(fields, "variant"))
@@ -26,3 +29,10 @@ def validate_requests(requests: DataFrame, fields: Fields) -> DataFrame:
         .withColumn("bad_fields", bad_fields)
         .withColumn("is_valid", F.col("bad_fields") == "")
     )
+
+
+def _typed(name: str, sql_type: str) -> Column:
+    value = F.col("json")[name]
+    if sql_type == "bigint":
+        return json_whole_number(value, json_as_written(F.col("body"), name))
+    return json_number(value) if sql_type == "double" else json_string(value)

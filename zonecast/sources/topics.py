@@ -19,6 +19,9 @@ SENT_MARKER = "_SENT"
 # A message id packs Kafka's offset and partition into one number.
 _PARTITION_BITS = 16
 
+# By default Spark passes over files that are a week older than the newest it has seen.
+_ANY_AGE = "3650000d"
+
 _ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
@@ -43,8 +46,9 @@ class FolderTopic:
         return storage.join(self.path, "_outbox")
 
     def subscribe(self) -> DataFrame:
-        """A stream from the earliest message on."""
-        reader = self.spark.readStream.schema(ddl(self.fields)).options(**self.options)
+        """A stream of every file, however old it is when it enters the folder."""
+        reader = self.spark.readStream.schema(ddl(self.fields))
+        reader = reader.option("maxFileAge", _ANY_AGE).options(**self.options)
         return reader.option("recursiveFileLookup", "true").parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -106,7 +110,7 @@ class KafkaTopic:
     def send(self, segment: str, name: str) -> None:
         """Write a prepared folder of messages to the broker, at least once, and mark it sent.
 
-        Each file is sent by a task of its own, so its messages keep their order.
+        The files are sent side by side, each by a task of its own, which keeps its order.
         """
         records = self.as_records(self.spark.read.schema(ddl(self.fields)).parquet(segment))
         with session_settings(self.spark, _ONE_TASK_PER_FILE):
