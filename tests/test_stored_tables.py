@@ -58,6 +58,65 @@ def test_a_half_written_change_is_invisible_and_can_be_repeated(spark, tmp_path)
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
+@pytest.mark.parametrize("change", [KeyedTable.upsert, KeyedTable.replace])
+def test_an_expiring_table_stays_bounded_and_spares_what_others_made(spark, tmp_path, change):
+    open_table(spark, tmp_path).upsert(frame(spark, {"a": -1}), "earlier-run")
+    reader = open_table(spark, tmp_path)
+    assert reader.labels() == ["earlier-run"]
+    for number in range(9):
+        table = open_table(spark, tmp_path, fold=2, levels=1, expire=True)
+        before = table.read()
+        change(table, frame(spark, {"a": number}), f"batch-{number}")
+        assert rows_of(before) == [("a", number - 1)]
+        assert len(list(tmp_path.glob("commit=*-batch-*"))) <= 4
+    assert rows_of(reader.read()) == [("a", 8)]
+    assert reader.superseded_folders()[0].endswith("earlier-run")
+
+
+def test_a_delivery_reads_only_the_days_that_it_touches(spark, tmp_path):
+    folder, output = tmp_path / "trips", tmp_path / "output"
+    trips = [trip(START + step * WINDOW, 1, FIRST) for step in range(0, 5 * 96, 3)]
+    source = write_table(folder, DELIVERED_TRIP, trips)
+    deliveries.merge_deliveries(spark, source, str(output))
+    deliveries.refresh_training_table(spark, source, str(output))
+    others = [path for path in output.rglob("day=*/part-*") if path.parent.name != "day=2024-01-04"]
+    assert len(others) >= 3 * 4
+    for path in others:
+        path.write_text("Corrupted on purpose, so that reading this day fails.")
+    noon = datetime(2024, 1, 4, 12)
+    write_table(folder, DELIVERED_TRIP, [trip(noon, 1, SECOND)])
+    deliveries.merge_deliveries(spark, source, str(output))
+    merged = deliveries.demand_table(spark, str(output)).read([noon.date()])
+    assert rows_of(merged.where("trip_count > 1")) == [(noon, 1, 2, FIRST, SECOND)]
+    assert deliveries.refresh_training_table(spark, source, str(output)).count() == 6
+
+
+def test_refreshes_equal_a_rebuild_as_the_grid_grows_and_after_a_crash(spark, tmp_path, fail_once):
+    folder, output = tmp_path / "trips.parquet", str(tmp_path / "output")
+    cells = {
+        FIRST: [(100, 1), (102, 2)],
+        SECOND: [(95, 1), (98, 2), (191, 1), (193, 1)],
+        THIRD: [(3, 2), (192, 1), (400, 3)],
+    }
+    fail_once(deliveries, "_write_outline", after_call=3)
+    for day, delivered in cells.items():
+        trips = [trip(START + step * WINDOW, zone, day) for step, zone in delivered]
+        source = write_table(folder, DELIVERED_TRIP, trips)
+        if day == THIRD:
+            with pytest.raises(RuntimeError, match="simulated"):
+                deliveries.refresh_training_table(spark, source, output)
+        deliveries.refresh_training_table(spark, source, output)
+        stored = deliveries.stored_training_table(spark, output).read()
+        assert rows_of(stored) == rows_of(trip_training_table(spark, str(tmp_path)))
+
+
+def test_rows_added_to_an_applied_delivery_are_warned_of(spark, tmp_path, caplog):
+    for warned in (False, True):
+        source = write_table(tmp_path / "trips", DELIVERED_TRIP, [trip(START, 1, FIRST)] * 2)
+        deliveries.merge_deliveries(spark, source, str(tmp_path))
+        assert (f"2 rows joined the applied delivery of {FIRST}" in caplog.text) == warned
+
+
 def test_deliveries_merge_without_the_earlier_files_and_only_once(spark, tmp_path):
     output = str(tmp_path / "output")
     for day in (THIRD, FIRST, FIRST):

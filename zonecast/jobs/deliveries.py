@@ -1,35 +1,43 @@
-"""Keep stored demand and training tables current as weekly deliveries of trips arrive."""
+"""Keep stored demand and training tables current as weekly deliveries of trips arrive.
 
+The tables are divided by pickup day, and a delivery reads and writes only the days it touches.
+"""
+
+import logging
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.times import Period
+from zonecast.functions.times import Period, moment
 from zonecast.operators.demand import count_demand, trip_pickups
-from zonecast.operators.features import changed_rows, training_rows
-from zonecast.operators.series import DemandSeries
-from zonecast.profiles import TRIP_PERIOD
-from zonecast.schemas import DELIVERED_TRIP, RECENT_DEMAND
+from zonecast.operators.features import HISTORY, changed_rows, complete_grid, training_rows_at
+from zonecast.operators.series import DemandSeries, Grid
+from zonecast.profiles import TRIP_PERIOD, WINDOW
+from zonecast.schemas import DELIVERED_TRIP, RECENT_DEMAND, ddl
 from zonecast.sources import storage
 from zonecast.sources.keyed_table import KeyedTable
 from zonecast.sources.records import read_trips
 from zonecast.sources.workspace import materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 _CELL = {"pickup_window": "timestamp_ntz", "zone_id": "bigint"}
 
 
-def demand_table(spark: SparkSession, output: str) -> KeyedTable:
+def demand_table(spark: SparkSession, output: str, name: str = "demand") -> KeyedTable:
     """Trips per window and zone. Its labels are the dates of the deliveries applied."""
     fields = {**_CELL, "trip_count": "bigint", "first_delivery": "date", "last_delivery": "date"}
-    return KeyedTable(spark, storage.join(output, "demand"), fields, list(_CELL))
+    path = storage.join(output, name)
+    return KeyedTable(spark, path, fields, list(_CELL), day_of="pickup_window")
 
 
 def stored_training_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The feature and target rows of the trip model."""
+    """The feature and target rows of the trip model. A label counts the deliveries taken in."""
     calendar = {"hour": "int", "day_of_week": "int", "is_weekend": "int"}
     fields = {**_CELL, "trip_count": "bigint", **calendar, **RECENT_DEMAND, "target": "double"}
-    return KeyedTable(spark, storage.join(output, "training"), fields, list(_CELL))
+    path = storage.join(output, "training")
+    return KeyedTable(spark, path, fields, list(_CELL), day_of="pickup_window")
 
 
 def merge_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -37,17 +45,10 @@ def merge_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame
 
     A delivery's counts and the record of its being applied are one write, so a restart neither
     loses nor doubles a trip. However many deliveries are new, their trips are counted in one scan.
-    A delivery must be complete by the time it shows up in ``source``.
+    A delivery must be complete when it shows up in ``source``; one that grows later is warned of.
     """
     table = demand_table(spark, output)
-    applied = [F.lit(label).cast("date") for label in table.labels()]
-    trips = read_trips(spark, source, DELIVERED_TRIP).where(~F.col("delivered_on").isin(applied))
-    staged = scratch_folder(spark)
-    counts = count_demand(trip_pickups(trips), "zone_id", "delivered_on")
-    counts = storage.store(counts, staged, "delivered_on")
-    for name in storage.list_names(spark, staged):
-        day = name.removeprefix("delivered_on=")
-        table.upsert(_added_to(table.read(), counts.where(F.col("delivered_on") == day)), day)
+    _apply_new_deliveries(trip_pickups(read_trips(spark, source, DELIVERED_TRIP)), table)
     return table.read()
 
 
@@ -62,31 +63,85 @@ def refresh_training_table(
     """Bring the table ``training`` up to date after more trips arrived, and list what changed.
 
     Only deliveries that no earlier refresh has seen are counted. One late trip alters six rows, and
-    a new zone or window adds many; only those rows are written, and none if nothing changed.
+    a new zone or window adds many; only those rows are computed, compared and written.
     ``delivered_before`` leaves that day's and later deliveries to a later refresh.
     """
     trips = read_trips(spark, source, DELIVERED_TRIP)
     if delivered_before:
         trips = trips.where(F.col("delivered_on") < str(delivered_before))
     storage.claim(spark, output, "period", {"start": str(start), "end": str(end)})
-    counts = _count_new_deliveries(trip_pickups(trips, Period(start, end)), output)
-    rebuilt = training_rows(DemandSeries.compute(counts, "zone_id"))
-    table = stored_training_table(spark, output)
-    changes = materialize(changed_rows(table.read(), rebuilt, "zone_id"))
-    if not changes.isEmpty():
-        table.upsert(changes, f"refresh-{len(table.labels())}")
+    demand, table = demand_table(spark, output, "counts"), stored_training_table(spark, output)
+    _apply_new_deliveries(trip_pickups(trips, Period(start, end)), demand)
+    taken_in, delivered = max(map(int, table.labels()), default=0), len(demand.labels())
+    if taken_in == delivered:
+        return changed_rows(table.read([]), table.read([]), "zone_id")
+    changed = materialize(demand.keys_changed_after(taken_in))
+    before = _read_outline(spark, output, taken_in)
+    _write_outline(before.counts.unionByName(changed), output, delivered)
+    after = _read_outline(spark, output, delivered)
+    altered, added = _affected_cells(changed, before, after)
+    counts = demand.read(_days(_around(altered.unionByName(changed), HISTORY, 1)))
+    rebuilt = training_rows_at(altered.unionByName(added).distinct(), counts, "zone_id")
+    changes = materialize(changed_rows(table.read(_days(altered)), rebuilt, "zone_id"))
+    table.upsert(changes, str(delivered))
     return changes
 
 
-def _count_new_deliveries(pickups: DataFrame, output: str) -> DataFrame:
-    """Store the counts of the deliveries not seen before, and return the sum over all of them."""
-    keys = {**_CELL, "delivered_on": "date"}
-    path = storage.join(output, "delivery_counts")
-    table = KeyedTable(pickups.sparkSession, path, {**keys, "trip_count": "bigint"}, list(keys))
-    (seen,) = table.read().agg(F.collect_set("delivered_on")).first()
-    fresh = pickups.where(~F.col("delivered_on").isin(seen))
-    table.upsert(count_demand(fresh, "zone_id", "delivered_on"), f"refresh-{len(table.labels())}")
-    return table.read().groupBy(*_CELL).agg(F.sum("trip_count").alias("trip_count"))
+def _apply_new_deliveries(pickups: DataFrame, table: KeyedTable) -> None:
+    spark, applied, staged = table.spark, table.labels(), scratch_folder(table.spark)
+    sizes = dict(pickups.groupBy(F.col("delivered_on").cast("string")).count().collect())
+    fresh = pickups.where(~F.col("delivered_on").isin([F.lit(day).cast("date") for day in applied]))
+    counts = storage.store(count_demand(fresh, "zone_id", "delivered_on"), staged, "delivered_on")
+    for name in storage.list_names(spark, staged):
+        day = name.removeprefix("delivered_on=")
+        delivery = counts.where(F.col("delivered_on") == day)
+        table.upsert(_added_to(table.read(_days(delivery)), delivery), day)
+    for day in sorted(sizes.keys() & table.labels()):
+        note = f"_delivery-{day}.json"
+        if not storage.exists(spark, storage.join(table.path, note)):
+            storage.write_json(spark, table.path, note, {"rows": sizes[day]})
+        elif (more := sizes[day] - storage.read_json(spark, table.path, note)["rows"]) > 0:
+            logger.warning("%d rows joined the applied delivery of %s and do not count", more, day)
+
+
+def _read_outline(spark: SparkSession, output: str, deliveries: int) -> DemandSeries:
+    """Each zone's first and last window after so many deliveries: enough to know the grid."""
+    folders = [storage.join(output, "outlines", str(deliveries))] if deliveries else []
+    return DemandSeries.measure(spark.read.schema(ddl(_CELL)).parquet(*folders), "zone_id")
+
+
+def _write_outline(cells: DataFrame, output: str, deliveries: int) -> None:
+    ends = F.array(F.min("pickup_window"), F.max("pickup_window")).alias("ends")
+    outline = cells.groupBy("zone_id").agg(ends).withColumn("pickup_window", F.explode("ends"))
+    folder = storage.join(output, "outlines", str(deliveries))
+    storage.replacing(outline.select(*_CELL)).parquet(folder)
+
+
+def _affected_cells(
+    changed: DataFrame, before: DemandSeries, after: DemandSeries
+) -> tuple[DataFrame, DataFrame]:
+    """The training rows near changed counts or in new windows, and all rows of new zones."""
+    zones, grid = after.counts.select("zone_id").distinct(), complete_grid(after)
+    new_zones = zones.join(before.counts, "zone_id", "left_anti")
+    new_windows = F.array_except(_windows(grid), _windows(complete_grid(before)))
+    near = _around(changed, 1, HISTORY).where(grid.contains("pickup_window"))
+    altered = near.unionByName(zones.withColumn("pickup_window", F.explode(new_windows)))
+    return altered, new_zones.withColumn("pickup_window", F.explode(_windows(grid)))
+
+
+def _windows(grid: Grid) -> Column:
+    beyond = F.sequence(moment(grid.first), moment(grid.last + WINDOW), F.lit(WINDOW))
+    return F.slice(beyond, 1, grid.window_count)
+
+
+def _around(cells: DataFrame, earlier: int, later: int) -> DataFrame:
+    window = F.col("pickup_window")
+    span = F.sequence(window - earlier * WINDOW, window + later * WINDOW, F.lit(WINDOW))
+    return cells.withColumn("pickup_window", F.explode(span))
+
+
+def _days(cells: DataFrame) -> list[date]:
+    return [day for (day,) in cells.select(F.col("pickup_window").cast("date")).distinct().collect()]
 
 
 def _added_to(stored: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.times import calendar_fields, weekend_flag
 from zonecast.operators.series import DemandSeries, Grid, densify, in_time_order
+from zonecast.profiles import WINDOW
 
 HISTORY = 4
 """Number of windows behind ``rolling_mean_4``."""
@@ -38,21 +39,23 @@ def training_lags(zone: str) -> dict[str, Column]:
 def lag_features(series: DemandSeries) -> DataFrame:
     """The gap-free series with calendar fields, lags and ``target``, incomplete rows included."""
     target = F.lead("trip_count").over(in_time_order(series.zone)).cast("double")
-    return (
-        densify(series)
-        .withColumns({**training_lags(series.zone), "target": target})
-        .withColumns(calendar_fields(F.col("pickup_window")))
-        .withColumn("is_weekend", weekend_flag(F.col("day_of_week")))
-        .select(
-            "pickup_window",
-            series.zone,
-            "trip_count",
-            "hour",
-            "day_of_week",
-            "is_weekend",
-            *TRAINING_VALUES[1:],
-        )
-    )
+    lagged = densify(series).withColumns({**training_lags(series.zone), "target": target})
+    return _with_calendar(lagged, series.zone)
+
+
+def training_rows_at(cells: DataFrame, counts: DataFrame, zone: str) -> DataFrame:
+    """The training rows of some windows and zones only, from the sparse counts around them."""
+
+    def count_at(back: int) -> Column:
+        own = F.sum(F.when(F.col("back") == back, F.col("trip_count")))
+        return F.coalesce(own, F.lit(0))
+
+    reach = counts.withColumn("back", F.explode(F.lit(list(range(-1, HISTORY + 1)))))
+    reach = reach.withColumn("pickup_window", F.col("pickup_window") + F.col("back") * WINDOW)
+    lags = lag_columns([count_at(back).cast("double") for back in range(1, HISTORY + 1)])
+    values = {"trip_count": count_at(0), **lags, "target": count_at(-1).cast("double")}
+    gathered = cells.join(reach, ["pickup_window", zone], "left").groupBy("pickup_window", zone)
+    return _with_calendar(gathered.agg(*(v.alias(name) for name, v in values.items())), zone)
 
 
 def complete_grid(series: DemandSeries) -> Grid:
@@ -76,3 +79,12 @@ def changed_rows(stored: DataFrame, rebuilt: DataFrame, zone: str) -> DataFrame:
         .where(F.col("change_kind").isNotNull())
         .drop("before")
     )
+
+
+def _with_calendar(rows: DataFrame, zone: str) -> DataFrame:
+    calendar = calendar_fields(F.col("pickup_window"))
+    calendar["is_weekend"] = weekend_flag(calendar["day_of_week"])
+    count, *lags_and_target = TRAINING_VALUES
+    return rows.withColumns(calendar).select(
+        "pickup_window", zone, count, *calendar, *lags_and_target
+    )

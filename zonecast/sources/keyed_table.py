@@ -1,6 +1,7 @@
 """Upserts on plain Parquet: one folder per change, and the latest row of a key wins on reading."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from zonecast.schemas import Fields, ddl
 from zonecast.sources import storage
 
+_made_by_this_run: set[str] = set()
+
 
 class _Commit(NamedTuple):
     """A folder with the net effect of the changes from ``since`` to ``number``."""
@@ -34,12 +37,26 @@ class KeyedTable:
     counts once its folder is complete, and its label is part of that folder's name: a stop half way
     leaves the table as it was, and applying a label twice does nothing.
 
-    Every 32nd upsert also folds in the 31 before it, every 1024th the 1023 before it, and so on, so
-    that a reader has few folders to merge however long a stream has run.
+    Every 32nd upsert also folds in the 31 before it, every 1024th the 1023 before it, and so on for
+    ``levels`` steps, the last of which folds in everything. So a reader has few folders to merge.
+
+    With ``expire``, a run removes its own folded-in folders at the next fold but one, which gives
+    readers time to finish and bounds the table however long a stream runs. Their labels go with
+    them; a stream only ever repeats its last. Folders of earlier runs are never removed.
+
+    With ``day_of``, a time among the keys, folders are divided by day and can be read by day.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, fields: Fields, keys: Sequence[str], fold: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        fields: Fields,
+        keys: Sequence[str],
+        fold: int = 32,
+        levels: int = 3,
+        expire: bool = False,
+        day_of: str | None = None,
     ):
         if fold < 2:
             raise ValueError("fold must be at least 2")
@@ -47,75 +64,101 @@ class KeyedTable:
         self.path = path
         self.fields = fields
         self.keys = list(keys)
-        self.fold = fold
-        self._known: list[_Commit] = []
+        self.fold, self.levels, self.expire, self.day_of = fold, levels, expire, day_of
 
     def labels(self) -> list[str]:
-        """The labels of all applied changes, oldest first."""
+        """The labels of the applied changes that are still stored, oldest first."""
         return [commit.label for commit in self._commits()]
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later upserts do not alter the returned DataFrame."""
-        current = self._current()
-        versions = self._versions(current)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The table as it is now, or some days of it. Later upserts do not alter the result."""
+        current = _current(self._commits())
+        versions = self._versions(current, days)
         return self._latest(versions) if len(current) > 1 else versions.select(*self.fields)
 
+    def keys_changed_after(self, changes: int) -> DataFrame:
+        """At least all the keys that were upserted after the first so many changes."""
+        later = [commit for commit in _current(self._commits()) if commit.number > changes]
+        return self._versions(later).select(*self.keys).distinct()
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs. Those of an expiring table may be cleared away."""
+        return self._superseded(self._commits())
+
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or replace rows, at most one per key. False if the label was applied before."""
-        if label in self.labels():
+        commits = self._commits()
+        if any(commit.label == label for commit in commits):
             return False
-        number, span = self._next_number(), 1
+        number, span = _next_number(commits), 1
         while number % (span * self.fold) == 0:
             span *= self.fold
-        folded = [commit for commit in self._current() if commit.number > number - span]
+        span = number if span >= self.fold**self.levels else span
+        folded = [commit for commit in _current(commits) if commit.number > number - span]
         if folded:
             newest = rows.select(*self.fields, F.lit(number).alias("commit"))
             rows = self._latest(newest.unionByName(self._versions(folded)))
-        self._write(rows, _Commit(number, folded[-1].since if folded else number, label))
+        self._write(rows, _Commit(number, folded[-1].since if folded else number, label), commits)
         return True
 
     def replace(self, rows: DataFrame, label: str) -> bool:
         """Make ``rows`` the whole table. False if the label was applied before."""
-        if label in self.labels():
+        commits = self._commits()
+        if any(commit.label == label for commit in commits):
             return False
-        self._write(rows, _Commit(self._next_number(), 1, label))
+        self._write(rows, _Commit(_next_number(commits), 1, label), commits)
         return True
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        storage.replacing(rows.select(*self.fields)).parquet(self._folder(commit))
-        self._known.append(commit)
+    def _write(self, rows: DataFrame, commit: _Commit, earlier: list[_Commit]) -> None:
+        rows, folder = rows.select(*self.fields), self._folder(commit)
+        if self.day_of:
+            dated = rows.withColumn("day", F.col(self.day_of).cast("date")).hint("rebalance", "day")
+            storage.replacing(dated).partitionBy("day").parquet(folder)
+        else:
+            storage.replacing(rows).parquet(folder)
+        if self.expire:
+            _made_by_this_run.add(folder)
+        if self.expire and commit.since < commit.number:
+            for outdated in _made_by_this_run.intersection(self._superseded(earlier)):
+                storage.remove(self.spark, outdated)
+                _made_by_this_run.remove(outdated)
 
     def _commits(self) -> list[_Commit]:
-        """All complete commits. The folder is listed again only if someone else has added one."""
-        following = storage.join(self.path, f"commit={self._next_number()}-*")
-        if not self._known or storage.complete_names(self.spark, following):
-            names = storage.complete_names(self.spark, storage.join(self.path, "commit=*"))
-            self._known = sorted(map(_Commit.parse, names))
-        return self._known
-
-    def _current(self) -> list[_Commit]:
-        """The commits that no later one has folded in, newest first."""
-        current: list[_Commit] = []
-        for commit in reversed(self._commits()):
-            if not current or commit.number < current[-1].since:
-                current.append(commit)
-        return current
-
-    def _next_number(self) -> int:
-        return self._known[-1].number + 1 if self._known else 1
+        """The complete commits, oldest first."""
+        names = storage.complete_names(self.spark, storage.join(self.path, "commit=*"))
+        return sorted(map(_Commit.parse, names))
+
+    def _superseded(self, commits: list[_Commit]) -> list[str]:
+        return [self._folder(commit) for commit in sorted({*commits} - {*_current(commits)})]
 
     def _folder(self, commit: _Commit) -> str:
         return storage.join(self.path, commit.folder_name)
 
-    def _versions(self, commits: list[_Commit]) -> DataFrame:
+    def _versions(self, commits: list[_Commit], days: Collection[date] | None = None) -> DataFrame:
         if not commits:
             columns = (F.lit(None).cast(kind).alias(name) for name, kind in self.fields.items())
             return self.spark.range(0).select(*columns, F.col("id").alias("commit")).limit(0)
-        reader = self.spark.read.schema(ddl({**self.fields, "commit": "string"}))
+        reader = self.spark.read.schema(ddl({**self.fields, "commit": "string", "day": "date"}))
         rows = reader.option("basePath", self.path).parquet(*map(self._folder, commits))
-        return rows.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
+        if days is not None:
+            rows = rows.where(F.col("day").isin([F.lit(str(day)).cast("date") for day in days]))
+        number = F.substring_index("commit", "-", 1).cast("bigint")
+        return rows.select(*self.fields, number.alias("commit"))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.fields if name not in self.keys]
         latest = [F.max_by(name, "commit").alias(name) for name in values]
         return versions.groupBy(*self.keys).agg(*latest).select(*self.fields)
+
+
+def _current(commits: list[_Commit]) -> list[_Commit]:
+    """The commits that no later one has folded in, newest first."""
+    current: list[_Commit] = []
+    for commit in reversed(commits):
+        if not current or commit.number < current[-1].since:
+            current.append(commit)
+    return current
+
+
+def _next_number(commits: list[_Commit]) -> int:
+    return commits[-1].number + 1 if commits else 1

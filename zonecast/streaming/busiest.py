@@ -18,7 +18,7 @@ DOMINANT_SHARE = 0.02
 def summary_table(spark: SparkSession, path: str) -> KeyedTable:
     """The counters, and one nameless row whose ``messages`` is the exact total."""
     fields = {"zone_name": "string", "estimated_count": "bigint", "messages": "bigint"}
-    return KeyedTable(spark, path, fields, ["zone_name"])
+    return KeyedTable(spark, path, fields, ["zone_name"], expire=True)
 
 
 def absorb_names(summary: KeyedTable, counters: int, pickups: DataFrame, label: str) -> None:

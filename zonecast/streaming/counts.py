@@ -22,7 +22,8 @@ def count_fields(profile: Profile) -> Fields:
 
 def count_table(spark: SparkSession, path: str, profile: Profile) -> KeyedTable:
     """The stored totals per window and zone."""
-    return KeyedTable(spark, path, count_fields(profile), ["window_start", profile.event_zone])
+    keys = ["window_start", profile.event_zone]
+    return KeyedTable(spark, path, count_fields(profile), keys, expire=True)
 
 
 def live_counts(messages: DataFrame, profile: Profile, **more: Column) -> DataFrame:

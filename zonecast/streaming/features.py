@@ -24,14 +24,14 @@ def feature_table(spark: SparkSession, path: str, profile: Profile) -> KeyedTabl
         "last_window": "timestamp_ntz",
         **RECENT_DEMAND,
     }
-    return KeyedTable(spark, path, fields, [profile.zone])
+    return KeyedTable(spark, path, fields, [profile.zone], fold=2, levels=1, expire=True)
 
 
 def forecast_table(spark: SparkSession, path: str) -> KeyedTable:
     """The current forecast of every trip zone."""
     labels = {"zone_id": "bigint", "zone_name": "string", "borough": "string"}
     fields = {**labels, "as_of": "timestamp_ntz", **RECENT_DEMAND, "predicted_demand": "double"}
-    return KeyedTable(spark, path, fields, ["zone_id"])
+    return KeyedTable(spark, path, fields, ["zone_id"], expire=True)
 
 
 def absorb_pickups(features: KeyedTable, pickups: DataFrame, label: str) -> None:

@@ -27,7 +27,7 @@ REPORT_FIELDS: Fields = {
 def report_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per batch. The newest row is all that the next batch needs to know."""
     fields = {"batch_no": "bigint", **REPORT_FIELDS, "earlier_max_pickup_ts": "timestamp_ntz"}
-    return KeyedTable(spark, path, fields, ["batch_no"])
+    return KeyedTable(spark, path, fields, ["batch_no"], expire=True)
 
 
 def record_batch(

@@ -26,7 +26,7 @@ def alert_table(spark: SparkSession, path: str) -> KeyedTable:
         "trip_count": "bigint",
         "usual_count": "double",
     }
-    return KeyedTable(spark, path, fields, ["window_start", "zone_id"])
+    return KeyedTable(spark, path, fields, ["window_start", "zone_id"], expire=True)
 
 
 def usual_demand(trips: DataFrame, period: Period) -> DataFrame:
