@@ -1,7 +1,9 @@
 """Lateness, state size and recovery of the streaming jobs. All messages are made up."""
 
 import json
+import os
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from functools import partial
@@ -10,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.made_up_tables import messages, trip, write_table
-from tests.support import assert_matches_sql, connect, rows_of
+from tests.support import assert_matches_sql, connect, physical_plan, rows_of
 from zonecast.jobs import live
 from zonecast.plans import live_sql
 from zonecast.plans.live import approx_busiest_zones, live_demand_feed
@@ -18,6 +20,7 @@ from zonecast.plans.tables import Tables
 from zonecast.plans.tables_sql import decoded, json_int, json_text
 from zonecast.profiles import BOOKINGS, TRIPS
 from zonecast.schemas import MESSAGE, TRIP
+from zonecast.session import session_settings
 from zonecast.sources.keyed_table import KeyedTable
 from zonecast.sources.topics import FolderTopic
 from zonecast.streaming import runner
@@ -102,13 +105,57 @@ def test_closed_windows_leave_the_state_and_the_session_is_untouched(spark, stre
     send(["08:00", "09:00", "09:49", "09:50", "10:00"])
     counts = live_counts(FolderTopic(spark, stream["source"]).subscribe(), TRIPS)
     settings = spark.conf.getAll
-    query = runner.start(counts, runner.print_updates, stream["checkpoint"], settle=True)
+    query = runner.start(counts, runner.print_updates(), stream["checkpoint"], settle=True)
     query.awaitTermination()
     assert [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress] == [5, 2]
     live.watch_live(spark, TRIPS, stream["source"])
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize(("max_rows", "printed"), [(None, 30), (7, 7)])
+def test_the_console_shows_every_changed_total(spark, stream, send, max_rows, printed):
+    send(["10:01", "10:02"], names=[f"zone {number}" for number in range(30)])
+    # Scala's console hands its output stream on to the threads that are started after this.
+    console, text = spark._jvm.scala.Console, spark._jvm.java.io.ByteArrayOutputStream()
+    redirect, usual = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$"), console.out()
+    redirect.setOutDirect(spark._jvm.java.io.PrintStream(text))
+    try:
+        live.watch_live(spark, BOOKINGS, stream["source"], max_rows=max_rows)
+    finally:
+        redirect.setOutDirect(usual)
+    row = r"\|2024-02-01 10:00:00\|2024-02-01 10:15:00\|zone \d+ *\|2 *\|"
+    assert len(set(re.findall(row, text.toString()))) == printed
+
+
+def test_a_file_with_an_old_time_is_counted_on_resume(spark, stream, send, tmp_path):
+    send(["10:01"])
+    live.count_live(spark, TRIPS, **stream)
+    seen = set((tmp_path / "source").iterdir())
+    send(["10:02", "10:03"])
+    for path in set((tmp_path / "source").iterdir()) - seen:
+        os.utime(path, (1, 1))
+    assert by_minute(live.count_live(spark, TRIPS, **stream)) == {"10:00": 3}
+
+
+def test_state_has_as_many_partitions_as_the_user_asks_for(spark, stream, send, tmp_path):
+    send(["10:01"])
+    wanted = spark.sparkContext.defaultParallelism + 9
+    with session_settings(spark, {"spark.sql.shuffle.partitions": wanted}):
+        live.count_live(spark, TRIPS, **stream)
+    assert len(list((tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*"))) == wanted
+
+
+@pytest.mark.parametrize(
+    "job", [partial(live.track_zone_features, profile=BOOKINGS), live.track_busiest_zones]
+)
+def test_what_is_stored_per_zone_does_not_grow_with_the_stream(spark, stream, send, tmp_path, job):
+    for hour in range(10, 18):
+        send([f"{hour}:00"])
+    job(spark, **stream | {"source": stream["source"] + "?maxFilesPerTrigger=1"})
+    assert len(list((tmp_path / "sink").iterdir())) <= 4
+    assert spark.read.parquet(stream["sink"]).where("zone_name = 'Quay'").count() <= 4
+
+
 def test_a_recount_repairs_the_totals_once(spark, stream, send):
     for times in (["10:01", "12:00"], ["10:02", "10:20", "12:01"]):
         send(times, names=[None])
@@ -138,6 +185,7 @@ def test_no_batch_exceeds_its_limit(spark, odd_dir, many_partitions):
     cut = by_size(120, Tables(spark, odd_dir).messages(TRIPS).read())
     segments = [row[2] for row in rows_of(cut, "received_at", "message_id", "segment")]
     assert segments == [position // 120 for position in range(len(segments))]
+    assert "FileScan" in physical_plan(cut) and "Exchange" not in physical_plan(cut)
 
 
 def test_zone_features_survive_a_crash_and_keep_four_windows(spark, odd_dir, stream, fail_once):
@@ -146,8 +194,9 @@ def test_zone_features_survive_a_crash_and_keep_four_windows(spark, odd_dir, str
     job = partial(live.track_zone_features, spark, BOOKINGS, **places)
     fail_once(KeyedTable, "upsert", after_call=2)
     with pytest.raises(StreamingQueryException, match="simulated"):
-        backfill(recording, job)
-    assert_matches_sql(backfill(recording, job), live_sql.LIVE_ZONE_FEATURES, odd_dir)
+        backfill(recording, job, stream["source"])
+    features = backfill(recording, job, stream["source"])
+    assert_matches_sql(features, live_sql.LIVE_ZONE_FEATURES, odd_dir)
     state = feature_table(spark, stream["sink"], BOOKINGS)
     assert len(state.labels()) == 3
     assert max(len(row.recent_windows) for row in state.read().collect()) == 4

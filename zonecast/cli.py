@@ -25,6 +25,7 @@ JOBS = (
     deliveries.refresh_training_table,
     publish.publish,
     live.count_live,
+    live.count_recording,
     live.watch_live,
     live.log_count_changes,
     live.append_closed_windows,
@@ -66,6 +67,7 @@ OPTION_HELP = {
     "every": "keep running and start a batch this often, as in '30 seconds'",
     "header_start": "first field of a header line",
     "max_batch_size": "most messages in one batch",
+    "max_rows": "most changed rows to print per batch",
     "messages": "topic of booking messages",
     "model": "folder of the model store",
     "output": "folder below which the results are written",

@@ -23,15 +23,18 @@ from zonecast.profiles import BOOKINGS, TRIP_PERIOD, TRIPS, WINDOW, Profile
 from zonecast.schemas import REQUEST
 from zonecast.sources import storage
 from zonecast.sources.records import read_trips
-from zonecast.sources.topics import open_topic
+from zonecast.sources.topics import FolderTopic, open_topic
 from zonecast.sources.workspace import materialize, scratch_folder
 from zonecast.sources.zone_lookup import read_zone_lookup
 from zonecast.streaming import busiest, lateness, runner
 from zonecast.streaming.archive import archive_rows
 from zonecast.streaming.counts import as_demand, count_table, live_counts, shortfalls
 from zonecast.streaming.features import absorb_pickups, feature_table, forecast_table
+from zonecast.streaming.replay import by_day_and_size, replay
 from zonecast.streaming.surges import alert_table, surge_alerts, usual_demand
 
+MAX_BATCH_SIZE = 10_000_000
+
 
 def count_live(
     spark: SparkSession,
@@ -52,12 +55,41 @@ def count_live(
     return table.read()
 
 
+def count_recording(
+    spark: SparkSession,
+    profile: Profile,
+    source: str,
+    output: str,
+    max_batch_size: int = MAX_BATCH_SIZE,
+) -> DataFrame:
+    """Count a recorded topic folder live into ``counts``, in batches of a limited size.
+
+    Batches follow the order of arrival and never span midnight. A rerun resumes. On Kafka, give
+    ``count-live`` the same limit as ``?maxOffsetsPerTrigger=`` after the topic.
+    """
+    storage.claim(spark, output, "recording", {"files": storage.fingerprint(spark, source)})
+    places = [storage.join(output, name) for name in ("counts", "progress")]
+    return replay(
+        FolderTopic(spark, source),
+        partial(by_day_and_size, max_batch_size),
+        lambda topic: count_live(spark, profile, topic, *places),
+        storage.join(output, profile.topic),
+    )
+
+
 def watch_live(
-    spark: SparkSession, profile: Profile, source: str, every: str | None = None
+    spark: SparkSession,
+    profile: Profile,
+    source: str,
+    every: str | None = None,
+    max_rows: int | None = None,
 ) -> None:
-    """Print the changed totals after each batch, reading the topic from its start."""
+    """Print the changed totals after each batch, reading the topic from its start.
+
+    All are printed unless ``max_rows`` is given. For a stored log, use ``log-count-changes``.
+    """
     counts = live_counts(_subscribe(spark, source, profile), profile)
-    runner.run(counts, runner.print_updates, scratch_folder(spark), every)
+    runner.run(counts, runner.print_updates(max_rows), scratch_folder(spark), every)
 
 
 def log_count_changes(

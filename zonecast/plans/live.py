@@ -1,6 +1,5 @@
 """Queries that run the streaming jobs over recorded topics and return what they stored."""
 
-import math
 from datetime import timedelta
 from functools import partial
 from itertools import groupby
@@ -14,14 +13,7 @@ from zonecast.plans.tables import Tables, for_both_datasets, fresh_stream
 from zonecast.profiles import BOOKINGS, TRIPS, Profile
 from zonecast.sources.workspace import scratch_folder
 from zonecast.streaming.archive import archive_summary
-from zonecast.streaming.replay import (
-    BACKFILL_BATCHES,
-    backfill,
-    by_arrival_day,
-    by_size,
-    replay,
-    stage,
-)
+from zonecast.streaming.replay import backfill, by_arrival_day, replay, stage
 from zonecast.streaming.service import ForecastService
 
 RETRAIN_DAYS = 4
@@ -82,14 +74,11 @@ def stream_closed_trip_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_demand_feed(
-    spark: SparkSession, data_dir: str, max_batch_size: int | None = None
+    spark: SparkSession, data_dir: str, max_batch_size: int = live.MAX_BATCH_SIZE
 ) -> DataFrame:
-    """Live trip counts in batches of at most ``max_batch_size`` messages (default: a third)."""
-    recording = Tables(spark, data_dir).messages(TRIPS)
-    if max_batch_size is None:
-        max_batch_size = max(1, math.ceil(recording.read().count() / BACKFILL_BATCHES))
-    job = partial(live.count_live, spark, TRIPS, **fresh_stream(spark))
-    return replay(recording, partial(by_size, max_batch_size), job).drop("window_end")
+    """Live trip counts in batches of at most a day's arrivals and ``max_batch_size`` messages."""
+    source, output = Tables(spark, data_dir).messages(TRIPS).path, scratch_folder(spark)
+    return live.count_recording(spark, TRIPS, source, output, max_batch_size).drop("window_end")
 
 
 def reconcile_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +145,7 @@ def continuous_retrain_and_serve(
     """Every booking request's answer and model version, from a service that retrains.
 
     The recorded days enter the running service in order. It starts with the saved booking model
-    and retrains every ``retrain_days``, so no answer rests on a later day's counts.
+    and challenges it every ``retrain_days``, so no answer rests on a later day's counts.
     """
     tables = Tables(spark, data_dir)
     recordings = (tables.messages(BOOKINGS), tables.requests(BOOKINGS))

@@ -5,14 +5,13 @@ files. So the recording is regrouped into segments, each of many files, and the
 each segment has entered its topic.
 """
 
-import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.times import moment, seconds_between
+from zonecast.functions.times import EPOCH, moment, seconds_between
 from zonecast.operators.ranking import with_position
 from zonecast.sources import storage
 from zonecast.sources.outbox import Outbox
@@ -38,35 +37,53 @@ def by_arrival_span(spans: int, messages: DataFrame) -> DataFrame:
 
 
 def by_size(max_messages: int, messages: DataFrame) -> DataFrame:
-    """Segments of at most ``max_messages``, in order of arrival and then of id."""
+    """Segments of at most ``max_messages``, in order of arrival and then of id.
+
+    Only times and ids are sorted. That yields the first message of each segment, and every message
+    then finds its own by a binary search, so no payload is shuffled.
+    """
     if max_messages < 1:
         raise ValueError("a batch must hold at least one message")
-    numbered = with_position(messages, ["received_at", "message_id"], "position")
-    return numbered.withColumn("segment", F.expr(f"position div {max_messages}"))
+    micros = (F.col("received_at") - moment(EPOCH)).cast("decimal(18, 6)") * 1_000_000
+    arrival = F.struct(micros.cast("long").alias("time"), F.col("message_id").alias("id"))
+    numbered = with_position(messages.select(arrival.alias("arrival")), ["arrival"], "position")
+    firsts = numbered.where(F.col("position") % max_messages == 0).orderBy("position")
+    firsts = firsts.select("arrival.*").toArrow()
+    cuts = F.arrays_zip(*(F.lit(firsts[name].to_numpy()).alias(name) for name in ("time", "id")))
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, found + step) <= arrival, found + step).otherwise(found)
+
+    steps = [2**power for power in range(len(firsts).bit_length(), -1, -1)]
+    return messages.withColumn("segment", F.aggregate(F.lit(steps), F.lit(0), advance))
+
+
+def by_day_and_size(max_messages: int, messages: DataFrame) -> DataFrame:
+    """The cuts of :func:`by_arrival_day` and of :func:`by_size` together."""
+    sized = by_size(max_messages, messages).withColumnRenamed("segment", "part")
+    return by_arrival_day(sized).withColumn("segment", F.col("segment") + F.col("part"))
 
 
-def stage(recording: FolderTopic, cut: Cut) -> Outbox:
-    """The recording, cut into segments that wait to enter a new, empty topic."""
-    topic = FolderTopic(recording.spark, scratch_folder(recording.spark), recording.fields)
+def stage(recording: FolderTopic, cut: Cut, folder: str | None = None) -> Outbox:
+    """The recording, cut into segments that wait to enter the topic ``folder``, or a new one."""
+    folder = folder or scratch_folder(recording.spark)
+    topic = FolderTopic(recording.spark, folder, recording.fields)
     return Outbox(topic, "replay").fill(lambda: cut(recording.read()))
 
 
-def replay(recording: FolderTopic, cut: Cut, consume: Consumer) -> DataFrame:
-    """Call ``consume`` with the topic's location after each segment, and return its last result."""
-    outbox = stage(recording, cut)
+def replay(
+    recording: FolderTopic, cut: Cut, consume: Consumer, folder: str | None = None
+) -> DataFrame:
+    """Call ``consume`` with the topic's location after each segment, and return its last result.
+
+    A second call with the same topic ``folder`` goes on with the segments that are left.
+    """
+    outbox = stage(recording, cut, folder)
     for _ in outbox.send_in_steps():
         result = consume(outbox.topic.path)
     return result
 
 
-def backfill(
-    recording: FolderTopic, consume: Consumer, batches: int = BACKFILL_BATCHES
-) -> DataFrame:
-    """:func:`replay` for a job whose result does not depend on the batches.
-
-    A recording with enough files is read where it lies, a share of the files at a time.
-    """
-    files = storage.data_files(recording.spark, recording.path).count()
-    if files >= batches:
-        return consume(f"{recording.path}?maxFilesPerTrigger={math.ceil(files / batches)}")
-    return replay(recording, partial(by_arrival_span, batches), consume)
+def backfill(recording: FolderTopic, consume: Consumer, folder: str | None = None) -> DataFrame:
+    """:func:`replay` in a few equal spans of time, for a job that the cuts do not affect."""
+    return replay(recording, partial(by_arrival_span, BACKFILL_BATCHES), consume, folder)

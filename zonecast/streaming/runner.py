@@ -14,6 +14,7 @@ _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
 _MIN_PARTITIONS = 8
+_ALL_ROWS = 2**31 - 1
 
 
 def start(
@@ -79,18 +80,20 @@ def append_to(path: str, *partition_by: str) -> Sink:
     return lambda writer: writer.format("parquet").option("path", path).partitionBy(*partition_by)
 
 
-def print_updates(writer: DataStreamWriter) -> DataStreamWriter:
-    """A sink that prints each batch's changed rows in full width."""
-    return writer.outputMode("update").format("console").option("truncate", "false")
+def print_updates(max_rows: int | None = None) -> Sink:
+    """A sink that prints each batch's changed rows in full width: all, or the first so many."""
+    options = {"truncate": "false", "numRows": _ALL_ROWS if max_rows is None else max_rows}
+    return lambda writer: writer.outputMode("update").format("console").options(**options)
 
 
 def _state_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partitions, but at most one per core of a cluster of fixed size.
+    """The session's shuffle partitions if they were set, else one per core of a fixed cluster.
 
-    Spark cannot merge small state partitions, and each one writes files in every batch. The state
-    holds counts, not messages, so it needs no more partitions than there are cores.
+    A checkpoint fixes this number for good. Spark's default of 200 suits few streams, as it cannot
+    merge small state partitions and each one writes files in every batch.
     """
-    context, configured = spark.sparkContext, int(spark.conf.get(_PARTITIONS))
-    if context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return configured
-    return min(configured, max(_MIN_PARTITIONS, context.defaultParallelism))
+    context = spark.sparkContext
+    elastic = context.getConf().get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    if elastic or spark.conf.get(_PARTITIONS, None):
+        return int(spark.conf.get(_PARTITIONS))
+    return max(_MIN_PARTITIONS, context.defaultParallelism)
