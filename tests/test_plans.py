@@ -1,17 +1,20 @@
 """What matters on a large cluster: the shapes of physical plans, and surviving executor loss."""
 
 import re
+from datetime import datetime
 
 import pytest
 
+from tests.made_up_tables import booking, write_table
 from tests.support import assert_matches_sql, physical_plan
 from zonecast.operators import sizing
 from zonecast.operators.events import decode_zoned_pickups
-from zonecast.plans import demand, demand_sql, features, features_sql, zones, zones_sql
+from zonecast.plans import baselines, demand, demand_sql, features, features_sql, zones, zones_sql
 from zonecast.plans.tables import Tables
-from zonecast.profiles import BOOKINGS, TRIPS
+from zonecast.profiles import BOOKINGS, TRIPS, WINDOW
+from zonecast.schemas import BOOKING
 from zonecast.session import session_settings
-from zonecast.sources.booking_exports import export_records
+from zonecast.sources.booking_exports import classify_lines, export_records
 from zonecast.streaming.counts import live_counts
 
 
@@ -28,9 +31,26 @@ def test_text_is_parsed_once_per_row(spark, sample_dir):
     lines = spark.read.parquet(tables.path("booking_export_lines"))
     messages = tables.messages(BOOKINGS).read()
     assert physical_plan(demand.booking_demand(spark, sample_dir)).count("RLIKE") == 1
-    assert physical_plan(export_records(lines)).count("from_csv") == 1
-    assert physical_plan(live_counts(messages, TRIPS)).count("from_json") == 1
-    assert physical_plan(decode_zoned_pickups(messages, BOOKINGS).dropna()).count("from_json") == 1
+    assert physical_plan(export_records(classify_lines(lines))).count("split(") == 1
+    for pickups in (live_counts(messages, TRIPS), decode_zoned_pickups(messages, BOOKINGS).dropna()):
+        # Further readings are a last resort: after a fault, or to find a number's spelling.
+        readings = re.findall(r"(OR isnull\(|THEN regexp_replace\()?from_json", physical_plan(pickups))
+        assert readings.count("") == 1
+
+
+def test_bookings_after_the_chosen_window_are_not_read(spark, sample_dir):
+    plan = physical_plan(features.booking_asof_features(spark, sample_dir))
+    assert plan.count("RLIKE") == 1 and "LessThanOrEqual(booking_date,2025-01-20)" in plan
+
+
+def test_a_stray_year_adds_no_work_to_the_ranking_history(spark, tmp_path):
+    times = [datetime(2025, 1, 1) + step * WINDOW for step in range(5)]
+    records = [booking(at, f"zone {n}") for at in times for n in range(200)]
+    records.append(booking(datetime(9205, 1, 1), "zone 0"))
+    write_table(tmp_path / "bookings.parquet", BOOKING, records)
+    history = baselines.booking_top_zones_history(spark, str(tmp_path))
+    assert not re.search(r"sequence\([^)]*INTERVAL", physical_plan(history))
+    assert history.count() == 3 * 20
 
 
 def test_the_gap_free_series_is_never_shuffled_or_joined(spark, sample_dir):

@@ -4,12 +4,18 @@ Demand means every request. Cancelled rides, refunds and repeated records all co
 is planned for what people ask for and not for what was served.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.times import Period, format_window_label, parse_booking_time, window_start
+from zonecast.functions.times import (
+    EPOCH,
+    Period,
+    format_window_label,
+    parse_booking_time,
+    window_start,
+)
 from zonecast.profiles import WINDOW
 from zonecast.sources.workspace import materialize
 
@@ -29,6 +35,21 @@ def booking_pickups(bookings: DataFrame) -> DataFrame:
     return named.withColumn("pickup_ts", pickup_ts)
 
 
+def bookings_as_of(bookings: DataFrame, as_of: datetime) -> DataFrame:
+    """Leave out the bookings after the window of ``as_of``, by a filter that reaches the scan.
+
+    Valid dates and times sort as text just as they do as moments, so nothing is parsed for this.
+    """
+    day, time = window_end(as_of).isoformat(timespec="minutes").split("T")
+    date = F.col("booking_date")
+    return bookings.where((date <= day) & ((date < day) | (F.col("booking_time") < time)))
+
+
+def window_end(time: datetime) -> datetime:
+    """The end of the window that holds a moment."""
+    return time - (time - EPOCH) % WINDOW + WINDOW
+
+
 def pickup_window(length: timedelta = WINDOW) -> Column:
     """``pickup_ts`` rounded down to the start of its window."""
     return window_start("pickup_ts", length).alias("pickup_window")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.times import calendar_fields, moment, window_start
 from zonecast.operators.features import HISTORY, count_before, lag_columns
-from zonecast.operators.series import DemandSeries, carry_forward, spread_by_zone
-from zonecast.operators.sizing import join_side
+from zonecast.operators.ranking import with_position
+from zonecast.operators.series import DemandSeries, carry_forward, in_time_order, spread_by_zone
+from zonecast.operators.sizing import join_side, partitions_for
 from zonecast.profiles import WINDOW
 from zonecast.schemas import RECENT_DEMAND
 from zonecast.sources.workspace import materialize
@@ -58,7 +59,8 @@ def forecast_inputs(counts: DataFrame, zone: str, as_of: datetime | None = None)
     """Model inputs of every zone with enough history, by default as of the latest window."""
     if as_of is None:
         return ready_to_forecast(materialize(latest_demand(counts, zone)))
-    known = counts.where(F.col("pickup_window") <= moment(as_of))
+    # Tied to the count, this filter stays above it. Below, it would parse every record's time again.
+    known = counts.where(F.when(F.col("trip_count") > 0, F.col("pickup_window")) <= moment(as_of))
     return ready_to_forecast(latest_demand(known, zone), moment(as_of))
 
 
@@ -78,13 +80,25 @@ def counted_windows(series: DemandSeries) -> DataFrame:
 
 
 def forecast_input_history(series: DemandSeries) -> DataFrame:
-    """The forecast inputs of every zone with enough history, as of each counted window."""
+    """The forecast inputs of every zone with enough history, as of each counted window.
+
+    The counted windows are numbered and values are carried over those numbers, so time in which
+    nothing was counted costs nothing.
+    """
+    zone, windows = series.zone, with_position(counted_windows(series), ["as_of"], "number")
+    window_count = windows.count()
+    windows = join_side(windows, window_count)
+    tasks = partitions_for(windows.sparkSession, series.grid.zone_count * window_count)
+    lags = lag_columns([count_before(zone, back) for back in range(HISTORY)])
+    until = F.coalesce(F.lead("number").over(in_time_order(zone)), F.lit(window_count)) - 1
     return (
-        running_demand(series)
+        series.counts.join(windows.withColumnRenamed("as_of", "pickup_window"), "pickup_window")
+        .repartition(tasks, zone)
+        .withColumns({**lags, "until": until})
         .where(has_history())
-        .withColumnRenamed("pickup_window", "as_of")
-        .join(join_side(counted_windows(series), series.grid.window_count), "as_of", "left_semi")
-        .select("as_of", series.zone, "last_window", *RECENT_DEMAND)
+        .withColumn("number", F.explode(F.sequence("number", "until")))
+        .join(windows, "number")
+        .select("as_of", zone, F.col("pickup_window").alias("last_window"), *RECENT_DEMAND)
     )
 
 
@@ -92,15 +106,18 @@ def with_demand_on_arrival(requests: DataFrame, series: DemandSeries) -> DataFra
     """Add the zone's forecast inputs from the windows that had ended by ``received_at``.
 
     This as-of lookup is an equality join on the last closed window, so each request meets one row.
+    Requests after the grid's end would all share its last window; they meet a table of zones.
     """
-    history = (
-        running_demand(series)
-        .where(has_history())
-        .select("pickup_window", series.zone, "last_window", *RECENT_DEMAND)
-    )
-    last_closed = F.least(window_start("received_at", WINDOW) - WINDOW, moment(series.grid.last))
+    zone, grid, inputs = series.zone, series.grid, F.struct("last_window", *RECENT_DEMAND)
+    history = running_demand(series).where(has_history())
+    history = history.select("pickup_window", zone, inputs.alias("then"))
+    latest = latest_demand(series.counts, zone).where(has_history())
+    latest = latest.select(zone, inputs.alias("finally"))
+    after_end = F.col("pickup_window") > moment(grid.last)
     return (
-        requests.withColumn("pickup_window", last_closed)
-        .join(join_side(history, series.grid.row_count), ["pickup_window", series.zone], "left")
-        .drop("pickup_window")
+        requests.withColumn("pickup_window", window_start("received_at", WINDOW) - WINDOW)
+        .join(join_side(history, grid.row_count), ["pickup_window", zone], "left")
+        .join(join_side(latest, grid.zone_count), zone, "left")
+        .withColumn("found", F.when(after_end, F.col("finally")).otherwise(F.col("then")))
+        .select(*requests.columns, "found.*")
     )

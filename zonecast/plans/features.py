@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from zonecast.functions.times import Period
 from zonecast.jobs.deliveries import refresh_training_table
 from zonecast.operators.backtests import lag_skew
-from zonecast.operators.demand import count_demand, trip_pickups
+from zonecast.operators.demand import (
+    booking_pickups,
+    bookings_as_of,
+    count_demand,
+    trip_pickups,
+    window_end,
+)
 from zonecast.operators.features import TRAINING_VALUES, lag_features
 from zonecast.operators.recent import (
     forecast_input_history,
@@ -17,7 +23,7 @@ from zonecast.operators.recent import (
 )
 from zonecast.operators.requests import validate_requests
 from zonecast.plans.tables import Tables, keep
-from zonecast.profiles import BOOKINGS, TRIP_PERIOD, TRIPS, WINDOW
+from zonecast.profiles import BOOKINGS, TRIP_PERIOD, TRIPS
 from zonecast.schemas import DELIVERED_TRIP, RECENT_DEMAND
 from zonecast.sources.records import read_trips
 from zonecast.sources.workspace import scratch_folder
@@ -86,7 +92,7 @@ def trip_asof_features(
     spark: SparkSession, data_dir: str, as_of: datetime = TRIP_AS_OF
 ) -> DataFrame:
     """The prediction request of every trip zone as of a chosen window."""
-    so_far = Period(TRIP_PERIOD.start, min(TRIP_PERIOD.end, as_of + WINDOW))
+    so_far = Period(TRIP_PERIOD.start, min(TRIP_PERIOD.end, window_end(as_of)))
     counts = count_demand(trip_pickups(Tables(spark, data_dir).trips(), so_far), "zone_id")
     return forecast_inputs(counts, "zone_id", as_of).select("zone_id", *_REQUEST_VALUES)
 
@@ -95,7 +101,8 @@ def booking_asof_features(
     spark: SparkSession, data_dir: str, as_of: datetime = BOOKING_AS_OF
 ) -> DataFrame:
     """The prediction request of every named zone as of a chosen window."""
-    counts = Tables(spark, data_dir).counts(BOOKINGS)
+    so_far = bookings_as_of(Tables(spark, data_dir).bookings(), as_of)
+    counts = count_demand(booking_pickups(so_far), "zone_name")
     return forecast_inputs(counts, "zone_name", as_of).select("zone_name", *_REQUEST_VALUES)
 
 
