@@ -1,15 +1,19 @@
 """Scores and forecasts, checked row by row against the trees themselves. All input is made up."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from tests.made_up_tables import booking, request_body, requests, write_table
+from tests.made_up_tables import booking, messages, request_body, requests, write_table
 from tests.support import assert_matches_sql, rows_of
 from zonecast.jobs import end_to_end, forecast
 from zonecast.jobs.live import score_live
+from zonecast.jobs.training import train_bookings
+from zonecast.models.store import ModelStore
 from zonecast.plans import forecasts, live
 from zonecast.plans.tables import Tables
 from zonecast.plans.tables_sql import (
@@ -24,8 +28,9 @@ from zonecast.plans.tables_sql import (
     json_int,
 )
 from zonecast.profiles import BOOKINGS, TRIPS, WINDOW
-from zonecast.schemas import BOOKING, REQUEST
+from zonecast.schemas import BOOKING, MESSAGE, REQUEST
 from zonecast.sources import storage
+from zonecast.sources.topics import FolderTopic
 from zonecast.streaming.service import ForecastService
 
 pytestmark = pytest.mark.usefixtures("few_trees")
@@ -128,13 +133,29 @@ def test_no_history_at_all_gives_an_empty_forecast(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-def test_a_name_without_a_code_gets_no_forecast(spark, tables, tmp_path):
+def test_a_name_without_a_code_is_rejected_with_that_reason(spark, tables, tmp_path):
     times = [datetime(2025, 3, 1) + step * WINDOW for step in range(4)]
     records = [booking(at, name) for at in times for name in ("Quay", "Newtown")]
     source = write_table(tmp_path / "bookings", BOOKING, records)
     model = tables.saved_model(BOOKINGS).path
     ranked = forecast.forecast_bookings(spark, source, model, str(tmp_path))
     assert rows_of(ranked, "zone_name", "rank") == [("Quay", 1)]
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert rows_of(rejected, "zone_name", "reason") == [("Newtown", "Unknown zone: Newtown")]
+
+
+@pytest.mark.parametrize(
+    ("query", "profile", "as_of"),
+    [
+        (forecasts.forecast_trip_zones, TRIPS, datetime(2024, 1, 2, 23, 45)),
+        (forecasts.forecast_booking_zones, BOOKINGS, datetime(2025, 1, 14, 23, 45)),
+    ],
+)
+def test_a_forecast_can_start_from_an_earlier_window(spark, tables, query, profile, as_of):
+    latest = {zone: count for at, zone, count in rows_of(tables.counts(profile)) if at <= as_of}
+    ranked = query(spark, tables.data_dir, as_of)
+    assert len(latest) == 3 and dict(rows_of(ranked, profile.zone, "lag_1")) == latest
+    assert rows_of(ranked, "as_of") == [(as_of,)] * 3
 
 
 def test_live_forecast(spark, tables):
@@ -164,8 +185,11 @@ def test_each_step_ahead_feeds_on_the_one_before(spark, tables):
     assert rows_of(forecasts.recursive_model_forecast(spark, tables.data_dir)) == expected
 
 
-def test_the_backtest_starts_after_the_training_period(spark, tables):
-    replayed = forecasts.trip_forecast_backtest(spark, tables.data_dir)
+def test_the_backtest_starts_after_the_training_period(spark, tables, tmp_path):
+    replayed = forecasts.trip_forecast_backtest(spark, tables.data_dir, str(tmp_path))
+    misses = np.array([row.predicted_demand - row.actual_count for row in replayed.collect()])
+    (errors,) = rows_of(spark.read.parquet(str(tmp_path / "errors")), "mae", "rmse")
+    assert errors == pytest.approx((abs(misses).mean(), (misses**2).mean() ** 0.5))
     model = tables.saved_model(TRIPS).load()
     statement = f"""
         WITH {TRIP_COUNTS}, {HISTORY}
@@ -216,3 +240,31 @@ def test_a_new_service_trains_its_first_model_and_a_restarted_one_keeps_it(spark
             service.catch_up()
             assert service.retrain(now=datetime(2030, 1, 1)) == 1
     assert rows_of(service.answers(), "request_id") == rows_of(feeds[1].read(), "request_id")
+
+
+def test_a_retraining_keeps_all_history_and_a_worse_model_is_not_served(
+    spark, tables, tmp_path, monkeypatch
+):
+    saved, now = tables.saved_model(BOOKINGS), datetime(2025, 4, 1)
+    event = {"pickup_datetime": "2025-03-31 12:00:00", "pickup_zone": "Newtown"}
+    topic = FolderTopic(spark, write_table(tmp_path / "topic", MESSAGE, messages([(now, event)])))
+    streams = topic.subscribe(), tables.requests(BOOKINGS).subscribe()
+    service = ForecastService(spark, tables.bookings(), *streams, str(tmp_path), "1 second")
+    service.models.serve(service.models.save(saved.load(), saved.errors()))
+    with service:
+        service.catch_up()
+    for incumbent_rmse, served in ((0.0, 1), (1000.0, 3)):
+        errors = replace(saved.errors(), rmse=incumbent_rmse)
+        monkeypatch.setattr("zonecast.streaming.service.evaluate_by_name", lambda *_: errors)
+        assert service.retrain(now) == served
+    first = tables.training_table(BOOKINGS).grid.first
+    assert service.models.describe()["train_rows"] == 4 * ((datetime(2025, 3, 31) - first) // WINDOW)
+    assert {row.zone_name for row in service.models.dictionary().collect()} == {*CODES, "Newtown"}
+
+
+def test_training_reports_its_errors_to_three_decimals(spark, tables, tmp_path, caplog):
+    caplog.set_level("INFO", "zonecast")
+    (row,) = train_bookings(spark, tables.path("bookings"), str(tmp_path)).collect()
+    figures = f"{row.test_rows} test rows, MAE {row.mae:.3f}, RMSE {row.rmse:.3f}"
+    assert figures in caplog.text
+    assert figures in ModelStore(spark, str(tmp_path)).describe()["report"]

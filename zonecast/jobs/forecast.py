@@ -7,18 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.times import Period
-from zonecast.models.evaluation import measure
+from zonecast.models.evaluation import Errors, error_figures
 from zonecast.models.serving import answer_requests, forecast_zones, replay_forecasts
 from zonecast.models.store import ModelStore
-from zonecast.operators.demand import booking_pickups, count_demand, trip_pickups
+from zonecast.operators.demand import (
+    booking_pickups,
+    bookings_as_of,
+    count_demand,
+    trip_pickups,
+    window_end,
+)
 from zonecast.operators.ranking import TABLE_SIZE, chart_series, rank_zones
 from zonecast.operators.recent import forecast_inputs
 from zonecast.operators.series import DemandSeries
-from zonecast.operators.zones import label_zones
-from zonecast.profiles import TRIP_PERIOD, WINDOW, Profile
+from zonecast.operators.zones import label_zones, unknown_zone_detail
+from zonecast.profiles import TRIP_PERIOD, Profile
 from zonecast.schemas import RECENT_DEMAND
 from zonecast.sources import storage
 from zonecast.sources.records import read_bookings, read_requests, read_trips
+from zonecast.sources.workspace import materialize
 from zonecast.sources.zone_lookup import read_zone_lookup
 
 logger = logging.getLogger(__name__)
@@ -60,7 +67,7 @@ def forecast_trips(
 
     The first 20 are written to ``top_zones``, and the first 15 to ``chart``.
     """
-    period = Period(start, min(end, as_of + WINDOW) if as_of else end)
+    period = Period(start, min(end, window_end(as_of)) if as_of else end)
     counts = count_demand(trip_pickups(read_trips(spark, source), period), "zone_id")
     forecast = _predicted(forecast_inputs(counts, "zone_id", as_of), ModelStore(spark, model))
     ranked = label_zones(rank_zones(forecast, "zone_id"), read_zone_lookup(spark, zones))
@@ -73,11 +80,19 @@ def forecast_bookings(
 ) -> DataFrame:
     """Forecast and rank all named zones for the window after ``as_of`` (default: the latest).
 
-    The first 20 are written to ``top_zones``, and the first 15 to ``chart``.
+    The first 20 are written to ``top_zones``, and the first 15 to ``chart``. Zones that are newer
+    than the model cannot be forecast; they go to ``rejected`` with their inputs and that reason.
     """
-    counts = count_demand(booking_pickups(read_bookings(spark, source)), "zone_name")
-    forecast = _predicted(forecast_inputs(counts, "zone_name", as_of), ModelStore(spark, model))
-    ranked = rank_zones(forecast, "zone_name")
+    bookings = read_bookings(spark, source)
+    bookings = bookings_as_of(bookings, as_of) if as_of else bookings
+    counts = count_demand(booking_pickups(bookings), "zone_name")
+    inputs = forecast_inputs(counts, "zone_name", as_of)
+    forecast = materialize(_predicted(inputs, ModelStore(spark, model)))
+    rejected = forecast.where(F.isnull("predicted_demand")).select(
+        "zone_name", "as_of", *RECENT_DEMAND, unknown_zone_detail().alias("reason")
+    )
+    storage.replacing(rejected).parquet(storage.join(output, "rejected"))
+    ranked = rank_zones(forecast.where(F.isnotnull("predicted_demand")), "zone_name")
     _write_leaders(ranked, ("zone_name",), output)
     return ranked.select("zone_name", *_FORECAST)
 
@@ -90,7 +105,10 @@ def backtest_trips(
     start: datetime = TRIP_PERIOD.start,
     end: datetime = TRIP_PERIOD.end,
 ) -> DataFrame:
-    """Replay the all-zone forecast after the training period into ``backtest``; log its errors."""
+    """Replay the all-zone forecast after the training period into ``backtest``.
+
+    Its MAE, RMSE and other errors are stored as the one row of ``errors``.
+    """
     served = ModelStore(spark, model).load()
     counts = count_demand(trip_pickups(read_trips(spark, source), Period(start, end)), "zone_id")
     replayed = replay_forecasts(DemandSeries.compute(counts, "zone_id"), served)
@@ -98,7 +116,8 @@ def backtest_trips(
     scored = stored.select(
         F.col("predicted_demand").alias("prediction"), F.col("actual_count").alias("target")
     )
-    logger.info("Replayed forecasts: %s", measure(scored, served))
+    errors = storage.store(scored.agg(*error_figures(served)), storage.join(output, "errors"))
+    logger.info("Replayed forecasts: %s", Errors(**errors.first().asDict()))
     return stored
 
 

@@ -24,7 +24,8 @@ MAX_BINS = 256
 MIN_LEAF_ROWS = 20
 """MLlib does not shrink leaf values, so a leaf needs enough rows to outweigh a single surge."""
 
-_MAX_LEAF_SHARE = 0.05
+# The largest share that MLlib accepts. It is reached only where two leaves could not be filled.
+_MAX_LEAF_SHARE = 0.499999
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")

@@ -56,11 +56,14 @@ def answer_requests(requests: DataFrame, model: DemandModel, profile: Profile) -
 def forecast_zones(inputs: DataFrame, model: DemandModel) -> DataFrame:
     """Add ``predicted_demand`` to each zone's forecast inputs.
 
-    A name that the model has never seen has no code and so gets no forecast.
+    It is null for a name that the model has never seen, which has no code.
     """
-    if model.dictionary is not None:
-        inputs = encode_zones(inputs, model.dictionary).dropna(subset="zone_id")
-    return model.forecast(inputs)
+    if model.dictionary is None:
+        return model.forecast(inputs)
+    coded = encode_zones(inputs, model.dictionary).withColumn("known", F.isnotnull("zone_id"))
+    predicted = model.forecast(coded.fillna(0, "zone_id"))
+    demand = F.when(F.col("known"), F.col("predicted_demand"))
+    return predicted.withColumn("predicted_demand", demand).drop("known", "zone_id")
 
 
 def forecast_ahead(counts: DataFrame, model: DemandModel, steps: int = HORIZON) -> DataFrame:

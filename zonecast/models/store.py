@@ -42,6 +42,7 @@ class ModelStore:
             "last_train_window": model.last_train_window.isoformat(),
             "mean_target": model.mean_target,
             "errors": asdict(errors),
+            "report": f"{model.train_rows} training rows, {errors}",
         }
         storage.write_json(self.spark, folder, _DESCRIPTION, description)
         return version

@@ -1,5 +1,7 @@
 """Queries that apply the saved models. A model that is not saved yet is trained first."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,9 @@ def score_booking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "outcome", "zone_name", detail, BOOKINGS.answer)
 
 
-def forecast_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_trip_zones(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
+) -> DataFrame:
     """Next quarter hour's trips in every zone with enough history, labelled and ranked."""
     tables = Tables(spark, data_dir)
     return forecast.forecast_trips(
@@ -33,15 +37,18 @@ def forecast_trip_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         source=tables.path("trips"),
         zones=tables.path("taxi_zones"),
         model=_model_if_trainable(tables, TRIPS),
-        output=scratch_folder(spark),
+        output=output or scratch_folder(spark),
+        as_of=as_of,
     )
 
 
-def forecast_booking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_booking_zones(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
+) -> DataFrame:
     """Next quarter hour's bookings in every named zone with enough history, ranked."""
     tables = Tables(spark, data_dir)
-    model = _model_if_trainable(tables, BOOKINGS)
-    return forecast.forecast_bookings(spark, tables.path("bookings"), model, scratch_folder(spark))
+    model, output = _model_if_trainable(tables, BOOKINGS), output or scratch_folder(spark)
+    return forecast.forecast_bookings(spark, tables.path("bookings"), model, output, as_of)
 
 
 def export_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +59,13 @@ def export_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trip_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_forecast_backtest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The all-zone forecast at every window after the training period, next to what happened."""
     tables = Tables(spark, data_dir)
-    model = tables.saved_model(TRIPS).path
-    return forecast.backtest_trips(spark, tables.path("trips"), model, scratch_folder(spark))
+    model, output = tables.saved_model(TRIPS).path, output or scratch_folder(spark)
+    return forecast.backtest_trips(spark, tables.path("trips"), model, output)
 
 
 def recursive_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

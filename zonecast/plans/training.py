@@ -62,9 +62,11 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set a mid-month booking model against one retrained on newer data, and serve the better."""
     train, test = Tables(spark, data_dir).training_table(BOOKINGS).materialized().split()
     older, _ = train.cut(INCUMBENT_TRAINED_AT)
-    rivals = {"incumbent": older} if older.grid.row_count else {}
-    rivals["challenger"] = train
-    fits = {name: partial(run_trial, rows, test, BOOKINGS) for name, rows in rivals.items()}
+    fits = {
+        name: partial(run_trial, rows, test, BOOKINGS)
+        for name, rows in {"incumbent": older, "challenger": train}.items()
+        if rows.grid.row_count
+    }
     trials = side_by_side(spark, fits)
     store = ModelStore(spark, scratch_folder(spark))
     served = to_beat = None

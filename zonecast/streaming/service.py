@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zonecast.functions.times import Period
+from zonecast.functions.times import moment
+from zonecast.jobs.training import promote_if_better, train_and_serve
 from zonecast.models.boosting import DemandModel, NotEnoughHistory
+from zonecast.models.evaluation import evaluate_by_name
 from zonecast.models.serving import answer_fields, answer_requests
 from zonecast.models.store import ModelStore
 from zonecast.models.training_table import TrainingTable
-from zonecast.models.trials import Trial, run_trial
-from zonecast.operators.demand import booking_pickups, count_demand
+from zonecast.models.trials import run_trial
+from zonecast.operators.demand import booking_pickups, tally_pickups
 from zonecast.profiles import BOOKINGS, WINDOW, Profile
 from zonecast.schemas import ddl
 from zonecast.sources import storage
@@ -24,7 +26,6 @@ from zonecast.streaming.runner import each_batch, start, upsert_into
 
 logger = logging.getLogger(__name__)
 
-TRAINING_SPAN = timedelta(weeks=5)
 HOLDOUT_SPAN = timedelta(days=1)
 
 
@@ -49,7 +50,7 @@ class ForecastService:
         self.profile = profile
         self.models = ModelStore(spark, storage.join(output, "model"))
         self.queries: list[StreamingQuery] = []
-        self._history = materialize(count_demand(booking_pickups(bookings), "zone_name"))
+        self._history = materialize(tally_pickups(booking_pickups(bookings), "zone_name"))
         self._messages, self._requests = messages, requests
         self._output, self._every = output, every
         self._counts = storage.join(output, "counts")
@@ -60,7 +61,7 @@ class ForecastService:
     def __enter__(self) -> "ForecastService":
         if self.models.served_version() is None:
             table = TrainingTable.from_named_counts(self._history)
-            self._serve(run_trial(*table.split(), self.profile))
+            train_and_serve(table, self.profile, self.models)
         storage.make_folder(self.spark, self._answers)
         totals = upsert_into(count_table(self.spark, self._counts, self.profile))
         streams = {
@@ -88,23 +89,28 @@ class ForecastService:
             query.processAllAvailable()
 
     def retrain(self, now: datetime) -> int:
-        """Serve a model of the weeks before ``now``, tested on their last day; return its version.
+        """Challenge the served model with one of all counts so far; return the version served.
 
-        Without enough recent counts the served version stays.
+        The challenger knows every name that the served model knows. It takes over only if it is
+        better on the last day before ``now``, from which it has not learned.
         """
+        served = self.models.load()
         live = as_demand(count_table(self.spark, self._counts, self.profile).read(), self.profile)
+        names = served.dictionary.select("zone_name", F.lit(0).alias("trip_count"))
         counts = (
             self._history.unionByName(live)
-            .where(Period(now - TRAINING_SPAN, now - WINDOW).contains("pickup_window"))
+            .unionByName(names, allowMissingColumns=True)
+            .where((F.col("trip_count") == 0) | (F.col("pickup_window") <= moment(now - WINDOW)))
             .groupBy("pickup_window", "zone_name")
-            # Where files and stream cover the same window, they saw the same bookings.
-            .agg(F.max("trip_count").alias("trip_count"))
+            .agg(F.sum("trip_count").alias("trip_count"))
         )
         train, test = TrainingTable.from_named_counts(counts).cut(now - HOLDOUT_SPAN)
         try:
-            self._serve(run_trial(train, test, self.profile))
+            challenger = run_trial(train, test, self.profile)
         except NotEnoughHistory:
             logger.warning("Too few counts before %s to retrain", now)
+        else:
+            promote_if_better(self.models, challenger, evaluate_by_name(served, test))
         return self.models.served_version()
 
     def answers(self) -> DataFrame:
@@ -112,11 +118,6 @@ class ForecastService:
         fields = {**answer_fields(self.profile), "model_version": "int"}
         return self.spark.read.schema(ddl(fields)).parquet(self._answers).select(*fields)
 
-    def _serve(self, trial: Trial) -> None:
-        version = self.models.save(trial.model, trial.errors)
-        self.models.serve(version)
-        logger.info("Serving version %d: %s", version, trial)
-
     def _answer(self, requests: DataFrame, label: str) -> None:
         folder = storage.join(self._answers, f"batch={label}")
         if storage.is_complete(self.spark, folder):
