@@ -50,7 +50,7 @@ def test_odd_rows_in_many_blocks(odd_docs, no_docs, vocabulary, ids_of):
     encoded = byte_bpe.encode(odd_docs, vocabulary, block_bytes=300)
     expected = [(i, ids_of(text or ""), (text or "").encode()) for i, text in ODD_ROWS]
     assert in_order(byte_bpe.decode(encoded, vocabulary).collect()) == in_order(expected)
-    assert in_order(byte_bpe.encode(odd_docs.where("doc_id = 1"), vocabulary).collect()) == [(1, [])]
+    assert byte_bpe.encode(odd_docs.where("doc_id = 1"), vocabulary).collect() == [(1, [])]
     assert byte_bpe.decode(byte_bpe.encode(no_docs, vocabulary), vocabulary).collect() == []
 
 

@@ -131,7 +131,9 @@ def test_many_languages_are_told_apart_and_a_doubtful_text_is_flagged(spark):
     assert unclear.ambiguous
 
 
-@pytest.mark.parametrize("lang", ["NULL", "'xx'", "if(doc_id > 5, 'xx', if(doc_id > 1, 'yy', NULL))"])
+@pytest.mark.parametrize(
+    "lang", ["NULL", "'xx'", "if(doc_id > 5, 'xx', if(doc_id > 1, 'yy', NULL))"]
+)
 def test_odd_rows_get_a_learned_language_or_none(odd_docs, no_docs, lang):
     model = language.fit_languages(odd_docs.withColumn("lang", F.expr(lang)))
     rows = model.identify(odd_docs).collect()

@@ -11,6 +11,9 @@ from zonecast.llm import queries
 from zonecast.llm.decontamination import drop_contaminated, flag_contaminated
 from zonecast.llm.tiling import greedy_tiles
 
+PHRASES = st.sampled_from([[1], [2], [-3], [1, 2] * 9])
+TOKENS = st.lists(PHRASES, max_size=12).map(lambda phrases: sum(phrases, []))
+
 
 def plain_tiles(pattern, text, min_match):
     pattern, text, tiles = [*pattern, None], [*text, None], []
@@ -32,9 +35,6 @@ def benchmark_of(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-TOKENS = st.lists(st.sampled_from([[1], [2], [-3], [1, 2] * 9]), max_size=12).map(lambda r: sum(r, []))
-
-
 @settings(max_examples=300, deadline=None)
 @given(TOKENS, TOKENS, st.integers(1, 5))
 def test_running_karp_rabin_lays_the_greedy_tiles(pattern, text, min_match):
@@ -85,7 +85,8 @@ def test_odd_rows(spark, odd_docs, no_docs):
 def test_the_query_flags_every_verbatim_leak_and_little_else(spark, sample_dir, sample_rows):
     items = [row.text for row in queries.read_table(spark, sample_dir, "benchmark").collect()]
     items = [" ".join(item.split()) for item in items]
-    verbatim = {i for i, text in sample_rows if any(item in " ".join(text.split()) for item in items)}
+    texts = [(doc_id, " ".join(text.split())) for doc_id, text in sample_rows]
+    verbatim = {doc_id for doc_id, text in texts if any(item in text for item in items)}
     result = queries.benchmark_leaks(spark, sample_dir).collect()
     flagged = {row.doc_id for row in result if row.contaminated}
     assert len(result) == len(sample_rows)

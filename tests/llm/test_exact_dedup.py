@@ -46,7 +46,8 @@ def test_digests_with_one_fingerprint_are_deleted_one_by_one():
 
 
 def test_the_query_matches_its_statement(spark, sample_dir):
-    assert_matches_sql(queries.exact_copies(spark, sample_dir), queries_sql.EXACT_COPIES, sample_dir)
+    result = queries.exact_copies(spark, sample_dir)
+    assert_matches_sql(result, queries_sql.EXACT_COPIES, sample_dir)
 
 
 def test_odd_rows(odd_docs, no_docs):
@@ -72,9 +73,9 @@ def test_a_saved_index_knows_live_texts_and_not_deleted_ones(spark, tmp_path):
 
 
 def test_different_texts_under_one_digest_stop_the_job(spark, monkeypatch):
-    digested = exact_dedup._digested
-    monkeypatch.setattr(
-        exact_dedup, "_digested", lambda docs: digested(docs).withColumn("digest", F.lit(DIGESTS[0]))
-    )
+    def colliding(docs, digested=exact_dedup._digested):
+        return digested(docs).withColumn("digest", F.lit(DIGESTS[0]))
+
+    monkeypatch.setattr(exact_dedup, "_digested", colliding)
     with pytest.raises(Exception, match="different texts"):
         find_copies(documents(spark, [(1, "one"), (2, "two")])).collect()

@@ -37,8 +37,8 @@ def test_every_stage_takes_effect(spark, sample_dir, sample_rows, monkeypatch):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, sample_dir, odd_docs, name, stage):
-    nothing = F.lit(None).cast("string")
-    docs = odd_docs.withColumns({"lang": nothing, "source": nothing, "n_chars": nothing.cast("long")})
+    others = {"lang": "string", "source": "string", "n_chars": "long"}
+    docs = odd_docs.withColumns({name: F.lit(None).cast(kind) for name, kind in others.items()})
     result = stage(spark, docs, sample_dir)
     assert 0 < len(result.collect()) <= len(ODD_ROWS)
     assert name == "byte_level_bpe" or result.dtypes == docs.dtypes

@@ -60,7 +60,8 @@ def test_close_fingerprints_always_share_a_key(distance):
 def test_links_connect_what_all_pairs_would(spark, distance, crowded):
     rng = random.Random(7)
     centres = [rng.getrandbits(64) for _ in range(3)] * 50
-    values = {c ^ sum(1 << b for b in rng.sample(range(0, 64, 4), rng.randint(1, 5))) for c in centres}
+    bits = [1 << bit for bit in range(0, 64, 4)]
+    values = {centre ^ sum(rng.sample(bits, rng.randint(1, 5))) for centre in centres}
     values = [value - 2**63 for value in values]
     prints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     links = simhash.link_fingerprints(prints, distance, crowded).distinct().collect()
@@ -91,4 +92,5 @@ def test_exactly_one_row_of_each_group_stays(odd_docs):
     kept = simhash.drop_near_duplicates(odd_docs)
     firsts = {(i, value) for i, value, first in brute_force(ODD_ROWS) if i == first}
     assert kept.columns == odd_docs.columns
-    assert in_order((r.doc_id, plain_fingerprint(r.text)) for r in kept.collect()) == in_order(firsts)
+    stayed = [(row.doc_id, plain_fingerprint(row.text)) for row in kept.collect()]
+    assert in_order(stayed) == in_order(firsts)

@@ -38,7 +38,8 @@ def results(cut):
 @given(st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"ab" * 20, b"\0" * 37])).map(b"".join))
 def test_buckets_in_turn_are_the_suffix_array(text):
     buckets = SuffixSorter(np.frombuffer(text, np.uint8)).sorted_buckets(np.arange(len(text)), 20)
-    assert np.concatenate(list(buckets)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    assert np.concatenate(list(buckets)).tolist() == expected
 
 
 @pytest.mark.parametrize(
@@ -61,8 +62,8 @@ def test_overlapping_and_very_common_passages(spark, length, block_bytes, crowde
 def test_matches_never_cross_documents(spark):
     text = prose("across", 20).encode("ascii", "ignore").decode()[:80]
     rows = [(1, text[:40]), (2, text[40:]), (3, text), (4, text), (5, text)]
-    removed = [spans for _, spans, _ in results(remove_repeated_passages(documents(spark, rows, 1)))]
-    assert removed == [[], [], [], [(0, 80)], [(0, 80)]]
+    cut = remove_repeated_passages(documents(spark, rows, 1))
+    assert [spans for _, spans, _ in results(cut)] == [[], [], [], [(0, 80)], [(0, 80)]]
 
 
 def test_odd_rows(odd_docs, no_docs):
@@ -72,8 +73,9 @@ def test_odd_rows(odd_docs, no_docs):
 
 
 def test_the_query_matches_brute_force(spark, sample_dir, sample_rows):
+    sizes = [len(text.encode()) for _, text in sample_rows]
     expected = [
-        (i, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for (_, text), (i, spans, kept) in zip(sample_rows, brute_force(sample_rows))
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for size, (doc_id, spans, kept) in zip(sizes, brute_force(sample_rows))
     ]
     assert in_order(queries.repeated_passages(spark, sample_dir).collect()) == in_order(expected)

@@ -49,7 +49,8 @@ def test_a_mark_after_a_special_string_does_not_break_it(counter, count):
 
 def test_the_query_counts_like_the_library(spark, sample_dir, sample_rows, count):
     expected = [(i, len(t.encode()), n := count(t), n > 2048) for i, t in sample_rows]
-    assert in_order(queries.document_token_counts(spark, sample_dir).collect()) == in_order(expected)
+    result = queries.document_token_counts(spark, sample_dir)
+    assert in_order(result.collect()) == in_order(expected)
 
 
 def test_odd_rows(odd_docs, no_docs, path, count):

@@ -189,12 +189,13 @@ def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _reassemble(buckets: int, blocks: pa.Table, parcels: pa.Table) -> pa.Table:
-    """Put the ids of a block's words, which return in the order they were dealt, at their places."""
+    """Lay out by position the ids of a block's words, which return in the order they left."""
     (block,) = blocks.to_pylist()
     answers = map(_unpack_numbers, parcels.sort_by("bucket")["parcel"].to_pylist())
     ids = np.concatenate([np.empty(0, np.uint32), *answers])
     ends = np.flatnonzero(ids == END_OF_IDS)
-    id_lists = list_array(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends).view("i4"))
+    sizes = np.diff(ends, prepend=-1) - 1
+    id_lists = list_array(offsets_of(sizes), np.delete(ids, ends).view(np.int32))
     dealt = np.argsort([crc32(w) % buckets for w in _unpack_words(block["words"])], kind="stable")
     answer_of = np.argsort(dealt)[_frequent_first(_unpack_numbers(block["magnitudes"]))]
     by_position = id_lists.take(answer_of[_unpack_numbers(block["positions"])])

@@ -1,6 +1,6 @@
 """Finding benchmark items in documents, reordered too, by greedy string tiling.
 
-A seed is the hash of ``min_match`` consecutive words, and every tile consists of seeds that item and
+A seed is the hash of ``min_match`` consecutive words, and a tile consists of seeds that item and
 document share. Those come from joins, so the benchmark may have any size. Two exact shortcuts keep
 the joins small: a bitmap of fixed size drops most seeds that no item has, and an item's most common
 seeds, which together could not reach the threshold, are not used to pair it with documents.
@@ -33,8 +33,8 @@ def flag_contaminated(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, whatever their
     case, and a tile has at least ``min_match`` of them; so null, empty and shorter texts match
-    nothing. A contaminated row also gets ``item_id``, ``coverage`` and ``tiles`` of its best covered
-    item, the smallest id on a tie; they are null elsewhere. Items with the same words count as one.
+    nothing. A contaminated row also gets ``item_id``, ``coverage`` and ``tiles`` of its best item,
+    the smallest id on a tie; they are null elsewhere. Items with the same words count as one.
     Every row comes back with its other columns, whether its id is null, shared or repeated.
     """
     overlaps = _overlaps(docs, benchmark, min_match, min_coverage)
@@ -76,7 +76,7 @@ def _overlaps(
         wanted.dropDuplicates(["document", "item", "seed"])
         .join(hits.hint("merge"), ["document", "seed"])
         .groupBy("document", "item")
-        .agg(F.collect_list(F.array("doc_word", "item_word")).alias("shared"))
+        .agg(F.collect_set(F.array("doc_word", "item_word")).alias("shared"))
     )
 
     @F.arrow_udf(TILES_TYPE)

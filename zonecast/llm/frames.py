@@ -1,4 +1,4 @@
-"""DataFrame steps that the corpus operators share: reading texts, keys, and joins that bear skew."""
+"""DataFrame steps that the corpus operators share: texts, keys, and joins that bear skew."""
 
 import itertools
 import uuid

@@ -91,7 +91,8 @@ def fit_quality(
 
 def _fit(sample: pa.Table, factors: int) -> FactorisationMachine:
     rows, labels = SparseRows.from_arrow(sample["features"]), sample["label"].to_numpy()
-    centres, scales, table = np.zeros(FEATURES), np.ones(FEATURES), np.zeros((1 + factors, FEATURES))
+    centres, scales = np.zeros(FEATURES), np.ones(FEATURES)
+    table = np.zeros((1 + factors, FEATURES))
     if not len(labels):
         return FactorisationMachine(0.0, table, centres, scales)
     statistics = rows.values[rows.features < STATISTICS].reshape(-1, STATISTICS)

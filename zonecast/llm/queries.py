@@ -37,8 +37,8 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """How many tokens each document has, and whether it overflows the context window."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = docs.select("doc_id", "text", F.octet_length(whole_text()).cast("long").alias("n_bytes"))
+    size = F.octet_length(whole_text()).cast("long").alias("n_bytes")
+    sized = read_table(spark, data_dir, "documents").select("doc_id", "text", size)
     counted = token_counts.with_prefix_counts(sized, _tokenizer(COUNTING_TOKENIZER, tokenizer_dir))
     tokens = token_counts.token_count()
     return counted.select(
