@@ -19,7 +19,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, drop what that leaves blank, and recount ``n_chars``."""
+    """Delete repeated runs of lines, drop what that leaves blank, and recount ``n_chars``."""
     kept = line_dedup.drop_repeated_runs(docs)
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
