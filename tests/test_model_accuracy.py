@@ -1,9 +1,12 @@
 """The full-size models on the sample tables: their rows, held-out accuracy and answers."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from tests.support import connect, rows_of
+from zonecast.models.boosting import side_by_side
 from zonecast.plans import forecasts, training
 from zonecast.plans.ingest import validate_trip_requests
 from zonecast.plans.tables import Tables
@@ -12,6 +15,23 @@ from zonecast.profiles import BOOKINGS, TRIPS
 
 pytestmark = pytest.mark.slow
 
+# Each study, its number of fits, and the bound on their RMSE relative to that of a constant. The
+# sample stream has under 2,000 bookings, too few to be sure of beating a constant.
+STUDIES = [
+    (training.tune_trip_model, 4, 1),
+    (training.weekend_feature_ablation, 2, 1),
+    (training.training_span_comparison, 2, 1),
+    (training.walk_forward_validation, 3, 1),
+    (training.retrain_and_promote, 2, 1),
+    (training.train_from_stream_counts, 1, 1.1),
+]
+
+
+@pytest.fixture(scope="module")
+def studies(spark, sample_dir):
+    runs = {query: partial(query, spark, sample_dir) for query, *_ in STUDIES}
+    return {query: rows.collect() for query, rows in side_by_side(spark, runs).items()}
+
 
 def correlation(rows, first, second):
     return np.corrcoef(rows_of(rows, first, second), rowvar=False)[0, 1]
@@ -43,6 +63,13 @@ def test_the_model_beats_a_constant_on_the_holdout(
     assert (trees.getNumTrees, trees.getMaxDepth(), trees.numFeatures) == shape
 
 
+@pytest.mark.parametrize(("query", "fits", "bound"), STUDIES)
+def test_every_fit_of_a_study_keeps_its_error_bound(studies, query, fits, bound):
+    rows = studies[query]
+    assert len(rows) == fits
+    assert max(row.rmse / row.baseline_rmse for row in rows) < bound
+
+
 def test_training_error_falls_with_every_tree(spark, sample_dir):
     curve = sorted(training.boosting_round_curve(spark, sample_dir).collect())
     assert [row.tree_count for row in curve] == list(range(1, 101))

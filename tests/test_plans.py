@@ -32,10 +32,10 @@ def test_text_is_parsed_once_per_row(spark, sample_dir):
     messages = tables.messages(BOOKINGS).read()
     assert physical_plan(demand.booking_demand(spark, sample_dir)).count("RLIKE") == 1
     assert physical_plan(export_records(classify_lines(lines))).count("split(") == 1
-    for pickups in (live_counts(messages, TRIPS), decode_zoned_pickups(messages, BOOKINGS).dropna()):
-        # Further readings are a last resort: after a fault, or to find a number's spelling.
-        readings = re.findall(r"(OR isnull\(|THEN regexp_replace\()?from_json", physical_plan(pickups))
-        assert readings.count("") == 1
+    # Further readings are a last resort: after a fault, or to find a number's spelling.
+    reading = re.compile(r"(OR isnull\(|THEN regexp_replace\()?from_json")
+    for rows in (live_counts(messages, TRIPS), decode_zoned_pickups(messages, BOOKINGS).dropna()):
+        assert reading.findall(physical_plan(rows)).count("") == 1
 
 
 def test_bookings_after_the_chosen_window_are_not_read(spark, sample_dir):

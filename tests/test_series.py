@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.made_up_tables import trip, write_table
 from tests.support import rows_of
 from zonecast.models.training_table import TRAIN_SHARE
 from zonecast.operators.baselines import rolled_mean_forecast, smoothed_forecast
@@ -16,7 +17,9 @@ from zonecast.operators.features import training_rows
 from zonecast.operators.patterns import autocorrelation, weekly_profile
 from zonecast.operators.recent import forecast_inputs, with_demand_on_arrival
 from zonecast.operators.series import DemandSeries, Grid, densify
+from zonecast.plans.baselines import smoothed_zone_forecast
 from zonecast.profiles import WINDOW
+from zonecast.schemas import TRIP
 
 START = datetime(2024, 1, 1)
 COUNTS = [2, 0, 1, 3, 0, 4, 5]
@@ -134,3 +137,11 @@ def test_smoothing_equals_a_plain_walk_through_the_windows(spark):
             terms[time_of_day] += 0.1 * errors[-1]
         assert predicted == pytest.approx(level + terms[forecast_window.time()])
         assert mae == pytest.approx(np.abs(errors).mean())
+
+
+def test_the_smoothing_query_by_hand(spark, tmp_path):
+    trips = [trip(START, 1)] * 10 + [trip(START + WINDOW, 2), trip(datetime(2030, 1, 1), 3)]
+    write_table(tmp_path / "trips.parquet", TRIP, trips)
+    first, second = rows_of(smoothed_zone_forecast(spark, str(tmp_path)))
+    assert first == (1, START + 2 * WINDOW, pytest.approx(1.6), 6.0)
+    assert second == (2, START + 2 * WINDOW, 0.2, 0.5)

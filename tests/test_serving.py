@@ -257,8 +257,8 @@ def test_a_retraining_keeps_all_history_and_a_worse_model_is_not_served(
         errors = replace(saved.errors(), rmse=incumbent_rmse)
         monkeypatch.setattr("zonecast.streaming.service.evaluate_by_name", lambda *_: errors)
         assert service.retrain(now) == served
-    first = tables.training_table(BOOKINGS).grid.first
-    assert service.models.describe()["train_rows"] == 4 * ((datetime(2025, 3, 31) - first) // WINDOW)
+    windows = (datetime(2025, 3, 31) - tables.training_table(BOOKINGS).grid.first) // WINDOW
+    assert service.models.describe()["train_rows"] == 4 * windows
     assert {row.zone_name for row in service.models.dictionary().collect()} == {*CODES, "Newtown"}
 
 

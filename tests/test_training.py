@@ -143,6 +143,18 @@ def test_the_better_of_two_versions_is_served(spark, seasonal_dir):
     assert challenger.is_served == (challenger.rmse < incumbent.rmse) != incumbent.is_served
 
 
+def test_without_rows_to_fit_there_are_no_rivals(spark, empty_dir):
+    assert training.retrain_and_promote(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(("rare", "leaves"), [(19, 1), (20, 2)])
+def test_a_leaf_needs_twenty_rows_in_a_small_table_too(spark, rare, leaves):
+    rows = spark.createDataFrame([(0, 0.0)] * 60 + [(1, 9.0)] * rare, "a int, target double")
+    table = TrainingTable(rows, Grid(1, datetime(2024, 1, 1), 60 + rare))
+    model = boosting.fit_model(table, ["a"], TreeSettings(tree_count=1, max_depth=1))
+    assert model.predict(rows).select("prediction").distinct().count() == leaves
+
+
 def test_a_tie_or_a_crash_leaves_the_incumbent_served(spark, seasonal_dir, tmp_path, fail_once):
     source, store = f"{seasonal_dir}/bookings.parquet", ModelStore(spark, str(tmp_path))
     assert jobs.retrain_bookings(spark, source, store.path).first().is_served

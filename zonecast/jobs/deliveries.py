@@ -141,7 +141,8 @@ def _around(cells: DataFrame, earlier: int, later: int) -> DataFrame:
 
 
 def _days(cells: DataFrame) -> list[date]:
-    return [day for (day,) in cells.select(F.col("pickup_window").cast("date")).distinct().collect()]
+    days = cells.select(F.col("pickup_window").cast("date")).distinct()
+    return [day for (day,) in days.collect()]
 
 
 def _added_to(stored: DataFrame, delivery: DataFrame) -> DataFrame:

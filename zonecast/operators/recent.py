@@ -59,7 +59,7 @@ def forecast_inputs(counts: DataFrame, zone: str, as_of: datetime | None = None)
     """Model inputs of every zone with enough history, by default as of the latest window."""
     if as_of is None:
         return ready_to_forecast(materialize(latest_demand(counts, zone)))
-    # Tied to the count, this filter stays above it. Below, it would parse every record's time again.
+    # Tied to the count, this filter stays above it. Below, it would parse every time again.
     known = counts.where(F.when(F.col("trip_count") > 0, F.col("pickup_window")) <= moment(as_of))
     return ready_to_forecast(latest_demand(known, zone), moment(as_of))
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.times import EPOCH, moment, seconds_between
 from zonecast.operators.ranking import with_position
-from zonecast.sources import storage
 from zonecast.sources.outbox import Outbox
 from zonecast.sources.topics import FolderTopic
 from zonecast.sources.workspace import scratch_folder
