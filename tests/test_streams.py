@@ -181,6 +181,10 @@ def test_limited_batches_lose_only_messages_at_risk(spark, odd_dir):
     assert safe <= totals < everything
 
 
+def test_an_empty_recording_gives_no_live_counts(spark, empty_dir):
+    assert live_demand_feed(spark, empty_dir).collect() == []
+
+
 def test_no_batch_exceeds_its_limit(spark, odd_dir, many_partitions):
     cut = by_size(120, Tables(spark, odd_dir).messages(TRIPS).read())
     segments = [row[2] for row in rows_of(cut, "received_at", "message_id", "segment")]

@@ -48,7 +48,7 @@ def merge_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame
     A delivery must be complete when it shows up in ``source``; one that grows later is warned of.
     """
     table = demand_table(spark, output)
-    _apply_new_deliveries(trip_pickups(read_trips(spark, source, DELIVERED_TRIP)), table)
+    _apply_new_deliveries(read_trips(spark, source, DELIVERED_TRIP), table)
     return table.read()
 
 
@@ -71,7 +71,7 @@ def refresh_training_table(
         trips = trips.where(F.col("delivered_on") < str(delivered_before))
     storage.claim(spark, output, "period", {"start": str(start), "end": str(end)})
     demand, table = demand_table(spark, output, "counts"), stored_training_table(spark, output)
-    _apply_new_deliveries(trip_pickups(trips, Period(start, end)), demand)
+    _apply_new_deliveries(trips, demand, Period(start, end))
     taken_in, delivered = max(map(int, table.labels()), default=0), len(demand.labels())
     if taken_in == delivered:
         return changed_rows(table.read([]), table.read([]), "zone_id")
@@ -87,20 +87,28 @@ def refresh_training_table(
     return changes
 
 
-def _apply_new_deliveries(pickups: DataFrame, table: KeyedTable) -> None:
-    spark, applied, staged = table.spark, table.labels(), scratch_folder(table.spark)
-    sizes = dict(pickups.groupBy(F.col("delivered_on").cast("string")).count().collect())
-    fresh = pickups.where(~F.col("delivered_on").isin([F.lit(day).cast("date") for day in applied]))
+def _apply_new_deliveries(
+    trips: DataFrame, table: KeyedTable, period: Period | None = None
+) -> None:
+    applied = [F.lit(day).cast("date") for day in table.labels()]
+    staged = scratch_folder(table.spark)
+    fresh = trip_pickups(trips.where(~F.col("delivered_on").isin(applied)), period)
     counts = storage.store(count_demand(fresh, "zone_id", "delivered_on"), staged, "delivered_on")
-    for name in storage.list_names(spark, staged):
+    for name in storage.list_names(table.spark, staged):
         day = name.removeprefix("delivered_on=")
         delivery = counts.where(F.col("delivered_on") == day)
         table.upsert(_added_to(table.read(_days(delivery)), delivery), day)
+    _warn_of_grown_deliveries(trips, table)
+
+
+def _warn_of_grown_deliveries(trips: DataFrame, table: KeyedTable) -> None:
+    """Compare each applied delivery's size, read from the date column alone, with its first."""
+    sizes = dict(trips.groupBy(F.col("delivered_on").cast("string")).count().collect())
     for day in sorted(sizes.keys() & table.labels()):
         note = f"_delivery-{day}.json"
-        if not storage.exists(spark, storage.join(table.path, note)):
-            storage.write_json(spark, table.path, note, {"rows": sizes[day]})
-        elif (more := sizes[day] - storage.read_json(spark, table.path, note)["rows"]) > 0:
+        if not storage.exists(table.spark, storage.join(table.path, note)):
+            storage.write_json(table.spark, table.path, note, {"rows": sizes[day]})
+        elif (more := sizes[day] - storage.read_json(table.spark, table.path, note)["rows"]) > 0:
             logger.warning("%d rows joined the applied delivery of %s and do not count", more, day)
 
 

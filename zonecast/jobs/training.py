@@ -1,22 +1,20 @@
 """Train demand models and put them into a model store."""
 
-import logging
 from dataclasses import asdict, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.functions.times import Period
-from zonecast.models.evaluation import Errors, evaluate_by_name
+from zonecast.models.evaluation import evaluate_by_name
+from zonecast.models.promotion import promote_if_better, train_and_serve
 from zonecast.models.store import ModelStore
 from zonecast.models.training_table import TrainingTable
 from zonecast.models.trials import TRIAL_FIELDS, Trial, report, run_trial, try_settings
-from zonecast.profiles import BOOKINGS, TRIP_PERIOD, TRIPS, Profile
+from zonecast.profiles import BOOKINGS, TRIP_PERIOD, TRIPS
 from zonecast.sources.records import read_bookings, read_trips
 from zonecast.streaming.counts import as_demand, count_table
 
-logger = logging.getLogger(__name__)
-
 TREE_COUNTS = (80, 100)
 DEPTHS = (4, 5)
 
@@ -83,28 +81,5 @@ def retrain_bookings(spark: SparkSession, source: str, model: str) -> DataFrame:
     return report(spark, [row], {**TRIAL_FIELDS, "is_served": "boolean"})
 
 
-def train_and_serve(table: TrainingTable, profile: Profile, store: ModelStore) -> Trial:
-    """Fit on the first four fifths of the time, test on the rest, and serve that very model."""
-    trial = run_trial(*table.split(), profile)
-    store.serve(store.save(trial.model, trial.errors))
-    logger.info("Model for %s: %s", profile.name, trial)
-    return trial
-
-
-def promote_if_better(store: ModelStore, challenger: Trial, incumbent: Errors | None) -> bool:
-    """Save the challenger, and serve it if it is the first or has the strictly lower RMSE.
-
-    ``incumbent`` holds the errors of the served model on the challenger's test rows.
-    """
-    errors = challenger.errors
-    wins = incumbent is None or (errors.test_rows > 0 and errors.rmse < incumbent.rmse)
-    version = store.save(challenger.model, errors)
-    if wins:
-        store.serve(version)
-    verdict = "served" if wins else "not served"
-    logger.info("Version %d is %s: %s; incumbent: %s", version, verdict, errors, incumbent)
-    return wins
-
-
 def _as_report(spark: SparkSession, trial: Trial) -> DataFrame:
     return report(spark, [trial.figures()], TRIAL_FIELDS)

@@ -17,6 +17,7 @@ from zonecast.models.evaluation import (
     permutation_importance,
     rmse_by_tree_count,
 )
+from zonecast.models.promotion import promote_if_better, train_and_serve
 from zonecast.models.store import ModelStore
 from zonecast.models.training_table import TrainingTable
 from zonecast.models.trials import Trial, compare_trials, report, run_trial, walk_forward
@@ -71,7 +72,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(spark, scratch_folder(spark))
     served = to_beat = None
     for name, trial in trials.items():
-        if training.promote_if_better(store, trial, to_beat):
+        if promote_if_better(store, trial, to_beat):
             served, to_beat = name, trial.errors
     is_served = (F.col("model_name") == served).alias("is_served")
     compared = compare_trials(spark, trials, "model_name", "string")
@@ -84,7 +85,7 @@ def trip_holdout_predictions(
     """Every holdout row as predicted by a freshly fitted trip model and by its saved copy."""
     tables = Tables(spark, data_dir)
     table, store = tables.training_table(TRIPS), tables.model_store(TRIPS)
-    fitted = training.train_and_serve(table, TRIPS, store).model
+    fitted = train_and_serve(table, TRIPS, store).model
     _, test = table.split()
     scored = fitted.predict(store.load().predict(test.rows, "reloaded_prediction"))
     columns = ("pickup_window", "zone_id", "target", "prediction", "reloaded_prediction")

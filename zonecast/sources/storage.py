@@ -108,12 +108,14 @@ def claim(spark: SparkSession, folder: str, subject: str, settings: dict[str, An
 def is_parquet(spark: SparkSession, path: str, file_format: str | None = None) -> bool:
     """Whether the files under a path are Parquet rather than text, judged by their first bytes.
 
-    A mixture is refused, here or by the Parquet reader, and so are files that are not in the
-    ``file_format``, "parquet" or "text", if one is given.
+    A mixture is refused, and so are files that are not in the ``file_format``, "parquet" or "text",
+    if one is given. What is said to be Parquet needs no look: its reader checks every file.
     """
+    if file_format == "parquet" or not file_format and path.rstrip("/").endswith(".parquet"):
+        return True
     first = data_files(spark, path).where("length > 0").select("_metadata.file_path").first()
     if first is None:
-        return file_format == "parquet" if file_format else path.rstrip("/").endswith(".parquet")
+        return False
     found = "parquet" if _first_bytes(spark, unquote(first[0])) == _PARQUET_MAGIC else "text"
     if file_format not in (None, found):
         raise ValueError(f"{path} holds {found} files, not {file_format}")

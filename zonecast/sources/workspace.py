@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -13,7 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -21,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="zonecast-"))
+    temporary = tempfile.mkdtemp(prefix="zonecast-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.functions.times import moment
-from zonecast.jobs.training import promote_if_better, train_and_serve
 from zonecast.models.boosting import DemandModel, NotEnoughHistory
 from zonecast.models.evaluation import evaluate_by_name
+from zonecast.models.promotion import promote_if_better, train_and_serve
 from zonecast.models.serving import answer_fields, answer_requests
 from zonecast.models.store import ModelStore
 from zonecast.models.training_table import TrainingTable
