@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, prose
 from zonecast.llm import language, queries
-from zonecast.llm.fitting import SparseRows, in_fold, labelled_sample
+from zonecast.llm.fitting import SparseRows, in_fold, labelled_sample, load_model, save_model
 from zonecast.llm.quality import FactorisationMachine, fit_quality
-from zonecast.llm.toxicity import fit_toxicity
+from zonecast.llm.toxicity import ToxicityModel, fit_toxicity
 
 ODD_LABELS = [(1, 0), (2, 0), (4, 1), (4, 1), (5, 0), (5, 1), (6, None), (None, 1), (9, 1), (77, 1)]
 
@@ -67,6 +67,17 @@ def test_the_training_sample_keeps_both_bounds(spark):
     assert 20 <= labelled_sample(docs, labels, 200, 4000).count() <= 40
 
 
+def test_saved_models_come_back_unchanged(spark, tmp_path):
+    numbers = np.random.default_rng(2).normal(size=(3, 4))
+    for model in (
+        FactorisationMachine(0.25, numbers, numbers[0], numbers[1]),
+        ToxicityModel(np.array([2**47 + 1, 5]), numbers[0], -3.0),
+        language.LanguageModel(["de", "en"], language.output_code(2), numbers, numbers.T),
+    ):
+        save_model(spark, model, str(tmp_path))
+        np.testing.assert_equal(vars(load_model(spark, type(model), str(tmp_path))), vars(model))
+
+
 def test_the_sum_of_squares_identity_gives_all_pairs():
     rng = np.random.default_rng(1)
     machine = FactorisationMachine(0.5, rng.normal(size=(4, 9)), np.zeros(9), np.ones(9))

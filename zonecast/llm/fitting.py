@@ -1,19 +1,25 @@
-"""What the document classifiers share: folds, a bounded training sample and gradient descent."""
+"""What the document classifiers share: folds, a bounded sample, gradient descent and storage."""
 
+import base64
+import io
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.arrays import flat_values, list_array, offsets_of, ranges, row_sums, struct_array
 from zonecast.llm.frames import whole_text
+from zonecast.sources import storage
 from zonecast.sources.workspace import materialize
 
 SPARSE_TYPE = "array<struct<feature: int, value: float>>"
 
+Model = TypeVar("Model")
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
@@ -42,6 +48,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     return docs.join(F.broadcast(chosen), "doc_id")
 
 
+def save_model(spark: SparkSession, model: object, folder: str) -> None:
+    """Store a language model, a toxicity model or a quality model's ``machine`` in a new folder."""
+    np.savez_compressed(archive := io.BytesIO(), allow_pickle=False, **vars(model))
+    content = {"arrays": base64.b64encode(archive.getvalue()).decode()}
+    storage.write_json(spark, folder, f"{type(model).__name__}.json", content)
+
+
+def load_model(spark: SparkSession, kind: type[Model], folder: str) -> Model:
+    """Read what :func:`save_model` stored, so that later jobs can score without fitting."""
+    content = storage.read_json(spark, folder, f"{kind.__name__}.json")
+    return kind(**np.load(io.BytesIO(base64.b64decode(content["arrays"]))))
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """A sparse matrix with one row per document."""
