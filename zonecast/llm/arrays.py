@@ -90,7 +90,7 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
+def binary_array(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.BinaryArray:
     """The rows of bytes as a column that Spark reads as binary."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)

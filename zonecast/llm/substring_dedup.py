@@ -15,10 +15,12 @@ broken into single suffixes, each in the bucket of all its ``min_bytes`` bytes.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ PARCEL = "bucket long, block long"
 COPIES = "copies array<struct<start: int, size: int, original: int>>"
 ANCHOR_COLUMNS = f"{PARCEL}, anchor array<long>, suffixes array<int>, shared array<boolean>"
 SHARED_COLUMNS = f"{PARCEL}, anchor array<long>, crowded array<boolean>"
-PIECE_COLUMNS = f"{PARCEL}, piece array<binary>, start array<int>, owner array<long>, {COPIES}"
+PIECE_COLUMNS = f"{PARCEL}, pieces array<binary>, {COPIES}"
 FINDING_COLUMNS = f"{PARCEL}, start array<int>, size array<int>, {COPIES}"
 RESULT_COLUMNS = "doc_id long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -169,12 +171,12 @@ class _Job:
         )
         copies = pa.concat_arrays([copies, single_copies])
         note = _parcels(block.number % 1_000_003 % self.buckets, block.number, copies=copies)
-        return pa.concat_tables([pieces, note], promote_options="default")
+        return pa.concat_tables([_packed(pieces), note], promote_options="default")
 
     def sort_bucket(self, parcels: pa.Table) -> pa.Table:
         """Tell each block which ranges of its suffixes also start under a smaller id."""
-        pieces = flat_values(parcels["piece"])[0].dictionary_encode()
-        owners = _values(parcels, "owner")
+        senders, starts, owners, pieces = _unpacked(parcels)
+        pieces = pieces.dictionary_encode()
         (text, offsets), kinds = flat_bytes(pieces.dictionary), pieces.indices.to_numpy()
         sizes = np.diff(offsets) - self.length + 1
         first_owners = np.full(len(sizes), np.iinfo(np.int64).max)
@@ -190,8 +192,8 @@ class _Job:
         into_piece = suffixes[runs[run]] - offsets[kinds[arrival]]
         findings = _parcels(
             0,
-            _senders(parcels, "piece")[arrival],
-            start=(_values(parcels, "start")[arrival] + into_piece).astype(np.int32),
+            senders[arrival],
+            start=(starts[arrival] + into_piece).astype(np.int32),
             size=np.diff(runs, append=len(suffixes))[run].astype(np.int32),
         )
         notes = parcels.select(["bucket", "block", "copies"]).drop_null()
@@ -315,6 +317,30 @@ def _parcels(bucket: np.ndarray | int, block: np.ndarray | int, **entries) -> pa
     return pa.table({"bucket": bucket[order[firsts]], "block": block[order[firsts]], **lists})
 
 
+def _packed(parcels: pa.Table) -> pa.Table:
+    """Compress each parcel's pieces, the bulk of all that is shuffled, into a single value."""
+    pieces, offsets = flat_values(parcels["piece"])
+    text, ends = flat_bytes(pieces)
+    numbers = np.column_stack([_values(parcels, "start"), _values(parcels, "owner"), np.diff(ends)])
+    planes, packed = numbers.astype("<i8").view(np.uint8).T, []
+    for first, end in pairwise(offsets):
+        parts = planes[:, first:end].tobytes(), text[ends[first] : ends[end]]
+        packed.append([zstandard.compress(part) for part in parts])
+    column = pa.array(packed, pa.list_(pa.binary()))
+    return parcels.select(["bucket", "block"]).append_column("pieces", column)
+
+
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Block, start, owner and bytes of all the pieces in the parcels."""
+    parcels = parcels.select(["block", "pieces"]).drop_null()
+    parts = list(map(zstandard.decompress, flat_values(parcels["pieces"])[0].to_pylist()))
+    planes = [np.frombuffer(part, np.uint8).reshape(3 * 8, -1).T for part in parts[::2]]
+    numbers = np.frombuffer(b"".join(part.tobytes() for part in planes), "<i8")
+    starts, owners, lengths = numbers.reshape(-1, 3).T
+    senders = np.repeat(parcels["block"].to_numpy(), [len(part) for part in planes])
+    return senders, starts, owners, binary_array(offsets_of(lengths), b"".join(parts[1::2]))
+
+
 def _values(parcels: pa.Table, name: str) -> np.ndarray:
     return flat_values(parcels[name])[0].to_numpy(zero_copy_only=False)
 
