@@ -94,3 +94,9 @@ def binary_array(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.BinaryArra
     """The rows of bytes as a column that Spark reads as binary."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task and would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -26,11 +26,17 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.arrays import list_array, offsets_of
-from zonecast.llm.frames import numbered_blocks, shuffle_partitions, whole_text, written_in_buckets
+from zonecast.llm.arrays import list_array, offsets_of, release_memory
+from zonecast.llm.frames import (
+    numbered_blocks,
+    shuffle_partitions,
+    whole_text,
+    with_derived,
+    written_in_buckets,
+)
 
 # The split pattern that the public byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -115,22 +121,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``; null if they are null or hold an unknown id.
 
-    The token-byte table has the vocabulary's fixed size, so it goes to every task and the ids are
-    joined to it where they are.
+    The token-byte table has the vocabulary's fixed size, so it goes to every task, in the order of
+    its ids, and a text's ids are joined to it where they are. Nothing is shuffled.
     """
-    token_bytes = [None] * (max(vocabulary.ranks.values()) + 2)
+    in_hex = [None] * (max(vocabulary.ranks.values()) + 1)
     for token, rank in vocabulary.ranks.items():
-        token_bytes[rank] = token
-    table, unknown = pa.array(token_bytes, pa.binary()), len(token_bytes) - 1
+        in_hex[rank] = token.hex()
+    table = encoded.sparkSession.createDataFrame(pa.table({"tokens": [in_hex]}))
 
-    @F.arrow_udf("binary")
-    def joined(lists: pa.Array) -> pa.Array:
-        ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), unknown)
-        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        texts = pc.binary_join(list_array(offsets_of(sizes), table.take(ids)), b"")
-        return pc.if_else(lists.is_valid(), texts, None)
+    def joined(tokens: Column) -> dict[str, Column]:
+        found = F.transform("token_ids", lambda token: F.get(tokens, token.try_cast("int")))
+        return {"decoded": F.unhex(F.array_join(found, "", null_replacement="?"))}
 
-    return encoded.withColumn("decoded", joined(F.col("token_ids").cast("array<int>")))
+    return with_derived(encoded, table.scalar(), joined)
 
 
 def _word_finder(pattern: str) -> Callable[[str], list[str]]:
@@ -190,6 +193,7 @@ def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _reassemble(buckets: int, blocks: pa.Table, parcels: pa.Table) -> pa.Table:
     """Lay out by position the ids of a block's words, which return in the order they left."""
+    release_memory()
     (block,) = blocks.to_pylist()
     answers = map(_unpack_numbers, parcels.sort_by("bucket")["parcel"].to_pylist())
     ids = np.concatenate([np.empty(0, np.uint32), *answers])

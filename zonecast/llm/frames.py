@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm.arrays import blocks_of
+from zonecast.llm.arrays import blocks_of, release_memory
 from zonecast.sources.workspace import scratch_folder
 
 LAST_ID = 2**63 - 1
@@ -54,6 +54,7 @@ def of_texts(compute: Callable[..., pa.Array], result_type: str, *more: Column)
             texts, *others = batch.flatten()
             for block in blocks_of(texts, CALL_BYTES, CALL_ROWS):
                 yield compute(texts[block].to_pylist(), *(other[block] for other in others))
+        release_memory()
 
     return F.arrow_udf(apply, result_type)(F.struct(whole_text().cast("binary"), *more))
 
@@ -69,6 +70,7 @@ def numbered_blocks(
     for batch in batches:
         for block in blocks_of(batch["text"], block_bytes):
             yield next(numbers), batch[block]
+            release_memory()
 
 
 def with_derived(
