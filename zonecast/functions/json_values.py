@@ -42,7 +42,7 @@ def json_object(document: Column, text: Column) -> Column:
     sealed = (F.size(entries) == 2) & (F.get(entries, 1)["_seal"] == _SEAL)
     sound = document["trouble"].isNull() | json_document(text, {})["trouble"].isNull()
     odd = (text.contains("INF") | text.contains("+Inf")) & text.rlike(_ODD_INFINITY)
-    return F.when(sealed & sound & ~odd, F.get(entries, 0))
+    return F.when(sealed & sound & ~odd, F.get(entries, 0).dropFields("_seal"))
 
 
 def json_as_written(text: Column, name: str) -> Column:
