@@ -14,7 +14,6 @@ from zonecast.sources.workspace import scratch_folder
 
 LAST_ID = 2**63 - 1
 CALL_BYTES = 256 << 10
-CALL_ROWS = 256
 
 
 def whole_text() -> Column:
@@ -42,17 +41,19 @@ def salt(spark: SparkSession, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(spark))).alias("salt")
 
 
-def of_texts(compute: Callable[..., pa.Array], result_type: str, *more: Column) -> Column:
+def of_texts(
+    compute: Callable[..., pa.Array], result_type: str, *more: Column, call_bytes: int = CALL_BYTES
+) -> Column:
     """A column with one value per document, computed in Python.
 
     ``compute`` gets a list of whole texts as UTF-8 bytes, and an Arrow array for each further
-    column. A call covers few enough bytes for its arrays to stay in the processor's cache.
+    column. By default a call covers so few bytes that its arrays stay in the processor's cache.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts, *others = batch.flatten()
-            for block in blocks_of(texts, CALL_BYTES, CALL_ROWS):
+            for block in blocks_of(texts, call_bytes, max_rows=1 + (call_bytes >> 10)):
                 yield compute(texts[block].to_pylist(), *(other[block] for other in others))
         release_memory()
 

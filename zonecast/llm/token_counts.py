@@ -9,24 +9,34 @@ is stored, truncation and budget questions are array lookups in SQL.
 import json
 import math
 import re
-from array import array
-from itertools import accumulate
-from operator import sub
+import sys
+from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
-
-from zonecast.llm.arrays import list_array, offsets_of, struct_array
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+from zonecast.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    ranges,
+    struct_array,
+)
 from zonecast.llm.frames import of_texts, with_derived
 
-REMEMBERED_ANSWERS = 400_000
-REMEMBERED_LENGTH = 64
-NO_STEP = array("h", [0]).tobytes()
+# Within so much text, equal words and equal beginnings of words are worked out once.
+BLOCK_BYTES = 8 << 20
+REMEMBERED_PAIRS = 1_000_000
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -38,10 +48,9 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     the table ``[0]``. Rows are handled one by one, whatever their ids, and nothing is shuffled.
     """
     counter = PrefixCounter(Path(tokenizer_path).read_text(encoding="utf-8"))
-    tables = of_texts(counter.tables, "composed string, counts array<int>")
     return with_derived(
         docs,
-        tables,
+        of_texts(counter.tables, "composed string, counts array<int>", call_bytes=BLOCK_BYTES),
         lambda table: {"text": F.coalesce(table.composed, "text"), "prefix_tokens": table.counts},
     )
 
@@ -73,100 +82,129 @@ def truncate(counted: DataFrame, budget: int | Column) -> DataFrame:
 
 
 class _Memo(dict):
-    """The answers of a function for short arguments. It starts afresh when full."""
+    """The answers of a function, at the speed of a dictionary."""
 
-    def __init__(self, compute):
+    def __init__(self, compute: Callable):
         self.compute = compute
 
     def __missing__(self, key):
-        answer = self.compute(key)
-        if len(self) >= REMEMBERED_ANSWERS:
-            self.clear()
-        if len(key) <= REMEMBERED_LENGTH:
-            self[key] = answer
-        return answer
+        return self.setdefault(key, self.compute(key))
 
 
 class PrefixCounter:
-    """The dynamic programme. Only normalising and splitting are left to the tokenizer's library."""
+    """Cuts texts into the tokenizer's pieces. A step is the change in the count at one position."""
 
     def __init__(self, definition: str):
-        model, library = json.loads(definition)["model"], Tokenizer.from_str(definition)
+        settings, library = json.loads(definition), Tokenizer.from_str(definition)
+        self.merges = _Merges(settings["model"])
+        pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        specials = [token["content"] for token in settings["added_tokens"]]
+        self.piece = regex.compile(f"({pattern})")
+        self.special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        self.normal_forms = _Memo(lambda point: self.normalizer.normalize_str(chr(point)))
+        self.stand_ins = _Memo(self._stand_in)
+
+    def tables(self, texts: list[bytes]) -> pa.StructArray:
+        """Each text's counts, and its composed form where that differs."""
+        composed = pa.array(map(self._composed, texts), pa.string())
+        words = pc.split_pattern(composed, " ")
+        numbered = words.flatten().dictionary_encode()
+        sizes = pc.utf8_length(numbered.dictionary).to_numpy() + 1
+        steps = self._steps(" " + " ".join(numbered.dictionary.to_pylist()))
+        steps = list_array(offsets_of(sizes), steps.astype(np.int16)).take(numbered.indices)
+        offsets = steps.offsets.take(words.offsets).to_numpy()
+        rows = np.split(steps.values.to_numpy(), offsets[1:-1])
+        counts = list_array(offsets, np.concatenate([row.cumsum(dtype=np.int32) for row in rows]))
+        unchanged = pc.equal(composed.cast(pa.binary()), pa.array(texts, pa.binary()))
+        return struct_array(composed=pc.if_else(unchanged, None, composed), counts=counts)
+
+    def _composed(self, text: bytes) -> str:
+        parts, compose = self.special.split(text.decode(errors="replace")), normalizers.NFC()
+        return "".join(p if is_normalized("NFC", p) else compose.normalize_str(p) for p in parts)
+
+    def _steps(self, text: str) -> np.ndarray:
+        """One step per character. A special string is ordinary text until it is complete."""
+        steps = self._plain_steps(self.special.sub(lambda found: found[0][:-1] + " ", text))
+        for found in self.special.finditer(text):
+            steps[found.end() - 1] = 1 - steps[found.start() : found.end()].sum()
+        return steps
+
+    def _plain_steps(self, text: str) -> np.ndarray:
+        normal = text.translate(self.normal_forms)
+        data = np.frombuffer(normal.encode(), np.uint8)
+        byte_at = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
+        gaps_and_pieces = self.piece.split(normal.translate(self.stand_ins))
+        cuts = byte_at[offsets_of(np.fromiter(map(len, gaps_and_pieces), int))]
+        starts, sizes = cuts[1:-1:2], np.diff(cuts)[1::2]
+        pieces = binary_array(cuts, data)[1::2].dictionary_encode()
+        steps, by_piece = np.zeros(len(data), int), self.merges.steps(pieces.dictionary)
+        steps[ranges(starts, sizes)] = by_piece.take(pieces.indices).values
+        # Cut short, a contraction such as 're falls apart into two pieces of one token each.
+        letter = starts[(sizes == 3) & (data[starts] == ord("'"))] + 1
+        letter = letter[(ord("a") <= data[letter]) & (data[letter] <= ord("z"))]
+        steps[letter + 1] += steps[letter] - 1
+        steps[letter] = 1
+        if len(normal) > len(text):
+            byte_at = byte_at[offsets_of([len(self.normal_forms[ord(c)]) for c in text])]
+        return np.diff(offsets_of(steps)[byte_at])
+
+    def _stand_in(self, point: int) -> str:
+        """An ASCII character that the library, with its version of Unicode, splits the same way."""
+
+        def spans(character: str) -> list:
+            return [span for _, span in self.splitter.pre_tokenize_str(f"x{character}!")]
+
+        if point < 128:
+            return chr(point)
+        return next(plain for plain in "x0! " if spans(plain) == spans(chr(point)))
+
+
+class _Merges:
+    """The dynamic programme. Tokens are strings with one character per byte."""
+
+    def __init__(self, model: dict):
         if model["type"] != "BPE" or not model.get("end_of_word_suffix"):
             raise ValueError("prefix counts need a byte-level BPE tokenizer with word ends")
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        specials = [token.content for token in library.get_added_tokens_decoder().values()]
+        # The file writes each unprintable byte as the next free character from 256 on.
+        unprintable = sorted({*range(256)} - {*map(ord, pre_tokenizers.ByteLevel.alphabet())})
+        as_bytes = dict(enumerate(unprintable, start=256))
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        merges = [(a.translate(as_bytes), b.translate(as_bytes)) for a, b in pairs]
         self.word_end = model["end_of_word_suffix"]
-        self.merge_rank = {pair: rank for rank, pair in enumerate(merges)}
-        self.origin = {a + b: (rank, a, b) for (a, b), rank in self.merge_rank.items()}
+        self.rank = {pair: rank for rank, pair in enumerate(merges)}
+        self.origin = {a + b: (rank, a, b) for (a, b), rank in self.rank.items()}
         spellings = {token.removesuffix(self.word_end) for token in self.origin}
         self.beginnings = {text[:n] for text in spellings for n in range(2, len(text) + 1)}
-        self.special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
-        self.steps, self.fits = _Memo(self._steps), _Memo(self._fits)
         self.endings = _Memo(self._endings)
-
-    def tables(self, texts: list[bytes]) -> pa.StructArray:
-        """Each text's counts, and its composed form where that differs."""
-        changed, counts, compose = [], [], normalizers.NFC().normalize_str
-        for text in texts:
-            parts = self.special.split(text.decode(errors="replace"))
-            composed = "".join(p if is_normalized("NFC", p) else compose(p) for p in parts)
-            changed.append(None if composed.encode() == text else composed)
-            steps = NO_STEP + NO_STEP.join(map(self.steps.__getitem__, composed.split(" ")))
-            counts.append(np.frombuffer(steps, np.int16).cumsum(dtype=np.int32))
-        table = list_array(offsets_of([len(row) for row in counts]), np.concatenate(counts))
-        return struct_array(composed=pa.array(changed, pa.string()), counts=table)
-
-    def _steps(self, word: str) -> bytes:
-        """How the count changes with each character of what stands between two spaces."""
-        counts, parts = [0], self.special.split(word)
-        for plain, special in zip(parts[::2], [*parts[1::2], ""]):
-            # A special string is ordinary text until its last character is there.
-            start = len(counts) - 1
-            counts += self._plain_counts(plain + special[:-1], counts[-1])
-            if special:
-                counts.append(counts[start + len(plain)] + 1)
-        return array("h", map(sub, counts[1:], counts)).tobytes()
-
-    def _plain_counts(self, text: str, before: int) -> list[int]:
-        """The count after each character of a text without special strings."""
-        normal, counts = self.normalizer.normalize_str(text), [before]
-        for symbols, (start, end) in self.splitter.pre_tokenize_str(normal):
-            counts += counts[-1:] * (start + 1 - len(counts))
-            piece, by_byte = normal[start:end], self._piece_counts(symbols, counts[-1])
-            if len(symbols) > len(piece):
-                by_byte = [by_byte[n - 1] for n in accumulate(map(len, map(str.encode, piece)))]
-            if len(piece) == 3 and piece[0] == "'" and piece[1:].isascii() and piece[1].isalpha():
-                # Cut short, a contraction such as 're falls apart into two pieces.
-                by_byte[:2] = self._plain_counts(piece[:2], counts[-1])
-            counts += by_byte
-        counts += counts[-1:] * (len(normal) + 1 - len(counts))
-        if len(normal) == len(text) == len(text.lower()):
-            return counts[1:]
-        return [counts[end] for end in self._normal_ends(text)]
-
-    def _normal_ends(self, text: str) -> list[int]:
-        """Where each character ends after normalising, which joins blanks and may add a mark."""
-        normal, pairs = self.normalizer.normalize_str, zip(["", *text], text)
-        return list(accumulate(len(normal(a + b)) - len(normal(a)) for a, b in pairs))
-
-    def _piece_counts(self, symbols: str, before: int) -> list[int]:
-        """The count after each byte of a piece, if the word ended there."""
-        endings, fits = self.endings, self.fits
-        tail, last_token, inner_counts, final_counts = "", [""], [before], []
-        for symbol in symbols:
-            tail, inner_tokens, final_tokens = endings[tail + symbol]
-            for token, back in final_tokens:
-                if fits[last_token[back], token]:
-                    break
-            final_counts.append(inner_counts[back] + 1)
-            for token, back in inner_tokens:
-                if fits[last_token[back], token]:
-                    break
-            inner_counts.append(inner_counts[back] + 1)
-            last_token.append(token)
-        return final_counts
+        self.fits_after = _Memo(lambda token: _Memo(partial(self._fits, token)))
+
+    def steps(self, pieces: pa.Array) -> pa.ListArray:
+        """For each byte of each piece, how the count changes if the word ends there."""
+        if sum(map(len, self.fits_after.values())) > REMEMBERED_PAIRS:
+            self.fits_after.clear()
+            self.endings.clear()
+        order, endings = pc.sort_indices(pieces), self.endings
+        data, offsets = flat_bytes(pieces.take(order))
+        symbols, shared = data.tobytes().decode("latin-1"), _shared_with_previous(data, offsets)
+        # A row per prefix: its last token and count inside a word, its count as a word, its tail.
+        table, steps, all_steps = [("", 0, 0, "")], [], []
+        for (start, end), known in zip(pairwise(offsets.tolist()), shared.tolist()):
+            del table[known + 1 :], steps[known:]
+            _, _, count, tail = table[-1]
+            for symbol in symbols[start + known : end]:
+                tail, inner_tokens, final_tokens = endings[tail + symbol]
+                for _, back, fits in final_tokens:
+                    if fits[table[back][0]]:
+                        break
+                steps.append(table[back][1] + 1 - count)
+                count += steps[-1]
+                for token, back, fits in inner_tokens:
+                    if fits[table[back][0]]:
+                        break
+                table.append((token, table[back][1] + 1, count, tail))
+            all_steps += steps
+        return list_array(offsets, pa.array(all_steps, pa.int16())).take(pc.sort_indices(order))
 
     def _endings(self, tail: str) -> tuple[str, list, list]:
         """The part of a tail that can still grow into a token, and the tokens that end it.
@@ -177,19 +215,18 @@ class PrefixCounter:
             tail = tail[1:]
         inner, final = (
             [
-                (tail[back:] + mark, back)
+                (token, back, self.fits_after[token])
                 for back in range(-len(tail), 0)
-                if back == -1 or tail[back:] + mark in self.origin
+                if (token := sys.intern(tail[back:] + mark)) in self.origin or back == -1
             ]
             for mark in ("", self.word_end)
         )
         return tail, inner, final
 
-    def _fits(self, pair: tuple[str, str]) -> bool:
+    def _fits(self, right: str, left: str) -> bool:
         """Whether two tokens stay apart: undo their merges, and find none due across the gap."""
-        left, right = pair
         limit = math.inf
-        while self.merge_rank.get((left, right), math.inf) >= limit:
+        while self.rank.get((left, right), math.inf) >= limit:
             left_rank, _, left_end = self.origin.get(left, (-1, "", ""))
             right_rank, right_start, _ = self.origin.get(right, (-1, "", ""))
             if left_rank == right_rank == -1:
@@ -199,3 +236,11 @@ class PrefixCounter:
             else:
                 right, limit = right_start, right_rank + 1
         return False
+
+
+def _shared_with_previous(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many of its first bytes each piece has in common with the one before it."""
+    sizes = np.diff(offsets)
+    depth, back = ranges(np.zeros_like(sizes), sizes), np.repeat(np.append(0, sizes)[:-1], sizes)
+    same = (depth < back) & (data == data[np.arange(len(data)) - back])
+    return np.minimum.reduceat(np.where(same, np.repeat(sizes, sizes), depth), offsets[:-1])
