@@ -37,7 +37,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def salt(spark: SparkSession, *columns: Column | str) -> Column:
-    """Deals the rows of one key out to as many tasks as a shuffle has."""
+    """Splits the rows of one key into as many shares as a shuffle has tasks."""
     return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(spark))).alias("salt")
 
 
