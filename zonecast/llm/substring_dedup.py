@@ -13,7 +13,8 @@ Skew is met twice. Equal pieces of one block are sent once. And the pieces of a
 broken into single suffixes, each in the bucket of all its ``min_bytes`` bytes.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -53,7 +54,8 @@ HASHED_AT_ONCE = 1 << 15
 MAX_PIECE_SUFFIXES = 256
 CROWDED_ANCHOR = 20_000
 
-PARCEL = "bucket long, block long"
+BLOCK_COLUMNS = "doc_id long, owner long, text binary, block long, place long"
+PARCEL = "bucket int, block long"
 COPIES = "copies array<struct<start: int, size: int, original: int>>"
 ANCHOR_COLUMNS = f"{PARCEL}, anchor array<long>, suffixes array<int>, shared array<boolean>"
 SHARED_COLUMNS = f"{PARCEL}, anchor array<long>, crowded array<boolean>"
@@ -86,19 +88,25 @@ def remove_repeated_passages(
 
     text, owner = whole_text().cast("binary").alias("text"), id_rank().alias("owner")
     rows = docs.select(F.col("doc_id").cast("long"), owner, text)
-    rows = rows.mapInArrow(in_blocks, "doc_id long, owner long, text binary, block long, place long")
-    rows = written_in_buckets(rows, "block")
-    buckets = max(4 * shuffle_partitions(docs.sparkSession), rows.where("place = 0").count())
+    rows = written_in_buckets(rows.mapInArrow(in_blocks, BLOCK_COLUMNS), "block")
+    tasks = shuffle_partitions(docs.sparkSession)
+    buckets = tasks * max(1, math.ceil(rows.where("place = 0").count() / tasks))
     job, blocks = _Job(min_bytes, buckets, crowded_anchor), rows.groupBy("block")
+
+    def per_bucket(parcels: DataFrame, step: Callable, columns: str) -> DataFrame:
+        # Dealt in turn, every task gets equally many buckets; hashed, some would get far more.
+        dealt = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+        return dealt.applyInArrow(lambda own: step(own), columns)
+
+    def per_block(parcels: DataFrame, step: Callable, columns: str) -> DataFrame:
+        together = blocks.cogroup(parcels.groupBy("block"))
+        return together.applyInArrow(lambda block, own: step(block, own), columns)
+
     anchors = blocks.applyInArrow(lambda block: job.list_anchors(block), ANCHOR_COLUMNS)
-    shared = anchors.groupBy("bucket").applyInArrow(lambda t: job.find_shared(t), SHARED_COLUMNS)
-    pieces = blocks.cogroup(shared.groupBy("block")).applyInArrow(
-        lambda block, parcels: job.cut_pieces(block, parcels), PIECE_COLUMNS
-    )
-    findings = pieces.groupBy("bucket").applyInArrow(lambda t: job.sort_bucket(t), FINDING_COLUMNS)
-    return blocks.cogroup(findings.groupBy("block")).applyInArrow(
-        lambda block, parcels: job.cut_documents(block, parcels), RESULT_COLUMNS
-    )
+    shared = per_bucket(anchors, job.find_shared, SHARED_COLUMNS)
+    pieces = per_block(shared, job.cut_pieces, PIECE_COLUMNS)
+    findings = per_bucket(pieces, job.sort_bucket, FINDING_COLUMNS)
+    return per_block(findings, job.cut_documents, RESULT_COLUMNS)
 
 
 class _Block:
@@ -119,7 +127,7 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Job:
-    """The steps, in their order. A piece is given by its first suffix and its number of suffixes."""
+    """The steps, in order. A piece is given by its first suffix and its number of suffixes."""
 
     length: int
     buckets: int
@@ -150,7 +158,7 @@ class _Job:
         return _parcels(0, senders, anchor=anchors[shared], crowded=crowded[shared])
 
     def cut_pieces(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        """The distinct pieces with a shared anchor, and a row that notes where their copies are."""
+        """The distinct pieces with a shared anchor, and notes of where their copies are."""
         block, shared = _Block(rows), _values(parcels, "anchor")
         starts, sizes, anchors = self._pieces(block)
         wanted = _is_in(anchors, shared)
@@ -170,8 +178,10 @@ class _Job:
             owner=block.owner_at(starts),
         )
         copies = pa.concat_arrays([copies, single_copies])
-        note = _parcels(block.number % 1_000_003 % self.buckets, block.number, copies=copies)
-        return pa.concat_tables([_packed(pieces), note], promote_options="default")
+        # The notes only pass through the buckets on their way back here, so any bucket will do.
+        carriers = (block.number % 1_000_003 + np.arange(len(copies)) // 1000) % self.buckets
+        notes = _parcels(carriers, block.number, copies=copies)
+        return pa.concat_tables([_packed(pieces), notes], promote_options="default")
 
     def sort_bucket(self, parcels: pa.Table) -> pa.Table:
         """Tell each block which ranges of its suffixes also start under a smaller id."""
@@ -279,8 +289,14 @@ class _Job:
         kinds = texts.dictionary_encode().indices.to_numpy()
         originals = starts[np.unique(kinds, return_index=True)[1]][kinds]
         first = originals == starts
-        copies = {"start": starts, "size": sizes, "original": originals}
-        return texts, first, struct_array(**{k: v[~first].astype("i4") for k, v in copies.items()})
+        starts, sizes, originals = starts[~first], sizes[~first], originals[~first]
+        runs = run_starts(starts - originals, starts - offsets_of(sizes)[:-1])
+        copies = struct_array(
+            start=starts[runs].astype(np.int32),
+            size=np.add.reduceat(sizes, runs).astype(np.int32),
+            original=originals[runs].astype(np.int32),
+        )
+        return texts, first, copies
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
@@ -314,7 +330,8 @@ def _parcels(bucket: np.ndarray | int, block: np.ndarray | int, **entries) -> pa
     firsts = run_starts(bucket[order], block[order])
     offsets = np.append(firsts, count)
     lists = {name: list_array(offsets, pa.array(v).take(order)) for name, v in entries.items()}
-    return pa.table({"bucket": bucket[order[firsts]], "block": block[order[firsts]], **lists})
+    address = {"bucket": bucket[order[firsts]].astype(np.int32), "block": block[order[firsts]]}
+    return pa.table(address | lists)
 
 
 def _packed(parcels: pa.Table) -> pa.Table:
