@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.arrays import list_array, struct_array
-from zonecast.llm.frames import document_key, of_texts, salted_lookup, where_found, with_findings
+from zonecast.llm.frames import all_rows_but, document_key, of_texts, salted_lookup, with_findings
 from zonecast.llm.tiling import greedy_tiles
 from zonecast.llm.words import Words
 from zonecast.sources.workspace import materialize
@@ -57,7 +57,7 @@ def drop_contaminated(
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
     """The rows that :func:`flag_contaminated` would not flag, unchanged."""
-    return where_found(docs, _overlaps(docs, benchmark, min_match, min_coverage), found=False)
+    return all_rows_but(docs, _overlaps(docs, benchmark, min_match, min_coverage))
 
 
 def _overlaps(

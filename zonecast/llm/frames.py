@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.llm.arrays import blocks_of, release_memory
@@ -89,23 +89,26 @@ def with_findings(
 
     ``derive`` gets that row as a struct, which is null for a document without one.
     """
-    name = unused_name()
-    packed = findings.select(F.struct("*").alias(name)).hint("merge")
-    joined = docs.join(packed, document_key() == F.col(name)["document"], "left")
-    return joined.withColumns(derive(F.col(name))).drop(name)
+    key, name = unused_name(), unused_name()
+    packed = findings.select(F.col("document").alias(key), F.struct("*").alias(name)).hint("merge")
+    # With the key computed first, texts enter the shuffle only if the caller goes on to use them.
+    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    return joined.withColumns(derive(F.col(name))).drop(key, name)
 
 
-def where_derived(rows: DataFrame, value: Column, test: Callable[[Column], Column]) -> DataFrame:
-    """Filter by a value that cannot stand in a condition itself, such as a window function."""
-    name = unused_name()
-    return rows.withColumn(name, value).where(test(F.col(name))).drop(name)
+def one_row_each(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """One row for each ``document`` of the findings, however often the table repeats it."""
+    key, number = unused_name(), unused_name()
+    found = docs.withColumn(key, document_key()).join(_keys(findings, key), key, "left_semi")
+    numbered = found.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(number) == 1).drop(key, number)
 
 
-def where_found(docs: DataFrame, findings: DataFrame, found: bool = True) -> DataFrame:
-    """The rows whose key is, or with ``found=False`` is not, a ``document`` of the findings."""
-    name = unused_name()
-    keys = findings.select(F.col("document").alias(name)).distinct().hint("merge")
-    return docs.join(keys, document_key() == F.col(name), "left_semi" if found else "left_anti")
+def all_rows_but(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The rows that are not a ``document`` of the findings."""
+    key = unused_name()
+    keyed = docs.withColumn(key, document_key())
+    return keyed.join(_keys(findings, key), key, "left_anti").drop(key)
 
 
 def salted_lookup(
@@ -142,3 +145,7 @@ def written_in_buckets(rows: DataFrame, key: str) -> DataFrame:
 def unused_name() -> str:
     """A name for a passing column that cannot clash with any of the caller's."""
     return f"_{uuid.uuid4().hex}"
+
+
+def _keys(findings: DataFrame, name: str) -> DataFrame:
+    return findings.select(F.col("document").alias(name)).distinct().hint("merge")

@@ -6,21 +6,14 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from zonecast.llm import golay
 from zonecast.llm.arrays import list_array, offsets_of
 from zonecast.llm.components import connected_components
-from zonecast.llm.frames import (
-    document_key,
-    of_texts,
-    salted_lookup,
-    where_derived,
-    where_found,
-    written,
-)
+from zonecast.llm.frames import document_key, of_texts, one_row_each, salted_lookup, written
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 50_000
@@ -50,9 +43,7 @@ def drop_near_duplicates(
     Null ids come last and a tie goes to the smaller text hash. Of rows equal in both, any stays.
     """
     groups = _with_first_of_group(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("document") == F.col("first.document"))
-    copy_number = F.row_number().over(Window.partitionBy(document_key()).orderBy(F.lit(0)))
-    return where_derived(where_found(docs, firsts), copy_number, lambda number: number == 1)
+    return one_row_each(docs, groups.where(F.col("document") == F.col("first.document")))
 
 
 def fingerprint(shingle_words: int) -> Column:
