@@ -31,6 +31,7 @@ STATEMENTS = {
     ingest.load_booking_export: ingest_sql.EXPORTED_BOOKINGS,
     ingest.quarantined_export_lines: ingest_sql.QUARANTINED_EXPORT_LINES,
     ingest.load_zone_lookup: ingest_sql.LOADED_ZONES,
+    ingest.roll_out_zone_lookup: ingest_sql.TRIPS_PER_DATED_ZONE,
     ingest.trips_in_range: ingest_sql.PICKUPS_IN_PERIOD,
     ingest.validate_trip_requests: ingest_sql.CHECKED_TRIP_REQUESTS,
     ingest.validate_booking_requests: ingest_sql.CHECKED_BOOKING_REQUESTS,

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from tests.made_up_tables import booking, messages, request_body, requests, write_table
+from tests.made_up_tables import booking, export_line, messages, request_body, requests, write_table
 from tests.support import assert_matches_sql, rows_of
 from zonecast.jobs import end_to_end, forecast
 from zonecast.jobs.live import score_live
@@ -128,7 +128,14 @@ def test_no_eligible_zone_empties_the_outputs(spark, tables, tmp_path):
             assert spark.read.parquet(str(tmp_path / name)).count() == zones
 
 
-@pytest.mark.parametrize("query", [forecasts.forecast_trip_zones, forecasts.forecast_booking_zones])
+@pytest.mark.parametrize(
+    "query",
+    [
+        forecasts.forecast_trip_zones,
+        forecasts.forecast_booking_zones,
+        forecasts.forecast_from_new_exports,
+    ],
+)
 def test_no_history_at_all_gives_an_empty_forecast(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
@@ -185,22 +192,59 @@ def test_each_step_ahead_feeds_on_the_one_before(spark, tables):
     assert rows_of(forecasts.recursive_model_forecast(spark, tables.data_dir)) == expected
 
 
-def test_the_backtest_starts_after_the_training_period(spark, tables, tmp_path):
-    replayed = forecasts.trip_forecast_backtest(spark, tables.data_dir, str(tmp_path))
+@pytest.mark.parametrize(
+    ("query", "profile", "counts"),
+    [
+        pytest.param(forecasts.trip_forecast_backtest, TRIPS, TRIP_COUNTS, id="trips"),
+        pytest.param(forecasts.booking_forecast_backtest, BOOKINGS, BOOKING_COUNTS, id="bookings"),
+    ],
+)
+def test_the_backtest_starts_after_the_training_period(
+    spark, tables, tmp_path, query, profile, counts
+):
+    replayed = query(spark, tables.data_dir, str(tmp_path))
     misses = np.array([row.predicted_demand - row.actual_count for row in replayed.collect()])
     (errors,) = rows_of(spark.read.parquet(str(tmp_path / "errors")), "mae", "rmse")
     assert errors == pytest.approx((abs(misses).mean(), (misses**2).mean() ** 0.5))
-    model = tables.saved_model(TRIPS).load()
+    model = tables.saved_model(profile).load()
     statement = f"""
-        WITH {TRIP_COUNTS}, {HISTORY}
-        SELECT as_of, history.zone AS zone_id, lag_1, lag_2, rolling_mean_4,
+        WITH {counts}, {HISTORY}
+        SELECT as_of, history.zone AS {profile.zone}, lag_1, lag_2, rolling_mean_4,
             coalesce(n, 0) AS actual_count
         FROM history
         LEFT JOIN counts ON counts.zone = history.zone AND w = as_of + INTERVAL 15 MINUTE
         WHERE as_of > '{model.last_train_window}' AND as_of < (SELECT max(w) FROM counts)"""
     assert_matches_sql(replayed.drop("predicted_demand"), statement, tables.data_dir)
     for row in replayed.collect():
-        assert row.predicted_demand == predict_one(model, row.asDict(), row.as_of)
+        code = {"zone_id": CODES[row.zone_name]} if profile.named_zones else {}
+        assert row.predicted_demand == predict_one(model, row.asDict() | code, row.as_of)
+
+
+def test_new_exports_join_the_history_and_every_zone_is_accounted_for(spark, tables, tmp_path):
+    *times, too_new = (datetime(2025, 3, 1) + step * WINDOW for step in range(5))
+    past = write_table(tmp_path / "past", BOOKING, [booking(at, "Quay") for at in times[:3]])
+    records = [booking(at, "Quay") for at in (*times[2:], too_new)]
+    records += [booking(at, "Newtown") for at in times]
+    records += [booking(times[0], "Hamlet"), booking(times[1], "dock"), booking(too_new, "QX 10")]
+    (tmp_path / "new.csv").write_text("\n".join([*map(export_line, records), '"cut,short"']))
+    store, as_of = tables.saved_model(BOOKINGS), times[-1]
+    saved = storage.fingerprint(spark, store.path)
+    places = past, str(tmp_path / "new.csv"), store.path, str(tmp_path)
+    lags = {"lag_1": 1.0, "lag_2": 2.0, "rolling_mean_4": 1.25}
+    demand = predict_one(store.load(), {"zone_id": CODES["Quay"], **lags}, as_of)
+    assert rows_of(forecast.forecast_with_exports(spark, *places, as_of)) == [
+        ("Hamlet", as_of, "short_history", None, None, None, None, None),
+        ("Newtown", as_of, "unknown_zone", 1.0, 1.0, 1.0, None, None),
+        ("Quay", as_of, "forecast", *lags.values(), demand, 1),
+        ("dock", as_of, "short_history", None, None, None, None, None),
+    ]
+    top, rejected, quarantine = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("top_zones", "rejected", "quarantine")
+    )
+    assert rows_of(top) == [(1, "Quay", demand)]
+    assert rejected.dropna(subset="reason").count() == 3
+    assert rows_of(quarantine, "line_no") == [(len(records) + 1,)]
+    assert storage.fingerprint(spark, store.path) == saved
 
 
 def test_a_restarted_export_run_skips_its_finished_stages(spark, tables, tmp_path, fail_once):

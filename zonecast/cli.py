@@ -18,6 +18,7 @@ JOBS = (
     ingest.repair_export,
     ingest.load_export,
     ingest.load_zones,
+    ingest.roll_out_zones,
     ingest.extract_pickups,
     ingest.sample_trips,
     ingest.check_requests,
@@ -37,6 +38,7 @@ JOBS = (
     live.alert_on_surges,
     live.forecast_live,
     live.score_live,
+    live.monitor_predictions,
     training.train_trips,
     training.train_bookings,
     training.train_from_counts,
@@ -46,7 +48,9 @@ JOBS = (
     forecast.list_zones,
     forecast.forecast_trips,
     forecast.forecast_bookings,
+    forecast.forecast_with_exports,
     forecast.backtest_trips,
+    forecast.backtest_bookings,
     end_to_end.replay_history,
     end_to_end.count_export,
     end_to_end.forecast_export,
@@ -66,6 +70,7 @@ OPTION_HELP = {
     "end": "end of the period of pickups, not included",
     "every": "keep running and start a batch this often, as in '30 seconds'",
     "header_start": "first field of a header line",
+    "in_force_from": "first day on which the new lookup is valid",
     "max_batch_size": "most messages in one batch",
     "max_rows": "most changed rows to print per batch",
     "messages": "topic of booking messages",

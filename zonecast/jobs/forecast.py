@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.times import Period
+from zonecast.functions.times import Period, moment
+from zonecast.jobs.ingest import parse_export
 from zonecast.models.evaluation import Errors, error_figures
-from zonecast.models.serving import answer_requests, forecast_zones, replay_forecasts
+from zonecast.models.serving import UNKNOWN_ZONE, answer_requests, forecast_zones, replay_forecasts
 from zonecast.models.store import ModelStore
 from zonecast.operators.demand import (
     booking_pickups,
@@ -18,11 +19,11 @@ from zonecast.operators.demand import (
     window_end,
 )
 from zonecast.operators.ranking import TABLE_SIZE, chart_series, rank_zones
-from zonecast.operators.recent import forecast_inputs
+from zonecast.operators.recent import forecast_inputs, has_history, latest_demand, ready_to_forecast
 from zonecast.operators.series import DemandSeries
 from zonecast.operators.zones import label_zones, unknown_zone_detail
 from zonecast.profiles import TRIP_PERIOD, Profile
-from zonecast.schemas import RECENT_DEMAND
+from zonecast.schemas import BOOKING, RECENT_DEMAND
 from zonecast.sources import storage
 from zonecast.sources.records import read_bookings, read_requests, read_trips
 from zonecast.sources.workspace import materialize
@@ -30,6 +31,8 @@ from zonecast.sources.zone_lookup import read_zone_lookup
 
 logger = logging.getLogger(__name__)
 
+FORECAST, SHORT_HISTORY = "forecast", "short_history"
+
 _FORECAST = ("as_of", *RECENT_DEMAND, "predicted_demand", "rank")
 
 
@@ -88,13 +91,38 @@ def forecast_bookings(
     counts = count_demand(booking_pickups(bookings), "zone_name")
     inputs = forecast_inputs(counts, "zone_name", as_of)
     forecast = materialize(_predicted(inputs, ModelStore(spark, model)))
-    rejected = forecast.where(F.isnull("predicted_demand")).select(
-        "zone_name", "as_of", *RECENT_DEMAND, unknown_zone_detail().alias("reason")
+    storage.replacing(_unknown_zones(forecast)).parquet(storage.join(output, "rejected"))
+    return _ranked_names(forecast, output).select("zone_name", *_FORECAST)
+
+
+def forecast_with_exports(
+    spark: SparkSession, bookings: str, source: str, model: str, output: str, as_of: datetime
+) -> DataFrame:
+    """Add raw exports to past bookings and forecast the window after ``as_of``, without training.
+
+    Every zone with demand so far comes back with an ``outcome``. Those with fewer than four
+    non-empty windows, or newer than the model, get no forecast and go to ``rejected`` with that
+    reason. The first 20 go to ``top_zones``, and malformed export lines to ``quarantine``.
+    """
+    exported = parse_export(spark, source, output).select(*BOOKING)
+    so_far = bookings_as_of(read_bookings(spark, bookings).unionByName(exported), as_of)
+    counts = count_demand(booking_pickups(so_far), "zone_name")
+    latest = materialize(latest_demand(counts, "zone_name"))
+    inputs = ready_to_forecast(latest, moment(as_of))
+    forecast = materialize(_predicted(inputs, ModelStore(spark, model)))
+    unknown = _unknown_zones(forecast).withColumn("outcome", F.lit(UNKNOWN_ZONE))
+    short = latest.where(~has_history()).select(
+        "zone_name",
+        moment(as_of).alias("as_of"),
+        F.lit("Fewer than four windows with demand").alias("reason"),
+        F.lit(SHORT_HISTORY).alias("outcome"),
+    )
+    rejected = unknown.unionByName(short, allowMissingColumns=True)
+    rejected = storage.store(rejected, storage.join(output, "rejected"))
+    ranked = _ranked_names(forecast, output).withColumn("outcome", F.lit(FORECAST))
+    return ranked.unionByName(rejected, allowMissingColumns=True).select(
+        "zone_name", "as_of", "outcome", *RECENT_DEMAND, "predicted_demand", "rank"
     )
-    storage.replacing(rejected).parquet(storage.join(output, "rejected"))
-    ranked = rank_zones(forecast.where(F.isnotnull("predicted_demand")), "zone_name")
-    _write_leaders(ranked, ("zone_name",), output)
-    return ranked.select("zone_name", *_FORECAST)
 
 
 def backtest_trips(
@@ -109,11 +137,25 @@ def backtest_trips(
 
     Its MAE, RMSE and other errors are stored as the one row of ``errors``.
     """
-    served = ModelStore(spark, model).load()
     counts = count_demand(trip_pickups(read_trips(spark, source), Period(start, end)), "zone_id")
-    replayed = replay_forecasts(DemandSeries.compute(counts, "zone_id"), served)
+    return _backtest(counts, "zone_id", ModelStore(spark, model), output)
+
+
+def backtest_bookings(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
+    """Replay the named-zone forecast after the training period into ``backtest``.
+
+    Its MAE, RMSE and other errors are stored as the one row of ``errors``. Zones that are newer
+    than the model have no prediction and do not count towards those.
+    """
+    counts = count_demand(booking_pickups(read_bookings(spark, source)), "zone_name")
+    return _backtest(counts, "zone_name", ModelStore(spark, model), output)
+
+
+def _backtest(counts: DataFrame, zone: str, store: ModelStore, output: str) -> DataFrame:
+    served = store.load()
+    replayed = replay_forecasts(DemandSeries.compute(counts, zone), served)
     stored = storage.store(replayed, storage.join(output, "backtest"))
-    scored = stored.select(
+    scored = stored.where(F.isnotnull("predicted_demand")).select(
         F.col("predicted_demand").alias("prediction"), F.col("actual_count").alias("target")
     )
     errors = storage.store(scored.agg(*error_figures(served)), storage.join(output, "errors"))
@@ -129,6 +171,18 @@ def _predicted(inputs: DataFrame, store: ModelStore) -> DataFrame:
     return forecast_zones(inputs, store.load(version))
 
 
+def _unknown_zones(forecast: DataFrame) -> DataFrame:
+    return forecast.where(F.isnull("predicted_demand")).select(
+        "zone_name", "as_of", *RECENT_DEMAND, unknown_zone_detail().alias("reason")
+    )
+
+
+def _ranked_names(forecast: DataFrame, output: str) -> DataFrame:
+    ranked = rank_zones(forecast.where(F.isnotnull("predicted_demand")), "zone_name")
+    _write_leaders(ranked, ("zone_name",), output)
+    return ranked
+
+
 def _write_leaders(ranked: DataFrame, labels: tuple[str, ...], output: str) -> None:
     top = ranked.orderBy("rank").limit(TABLE_SIZE).select("rank", *labels, "predicted_demand")
     stored = storage.store(top, storage.join(output, "top_zones"))

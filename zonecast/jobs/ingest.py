@@ -9,6 +9,7 @@ from zonecast.functions.times import Period
 from zonecast.operators.demand import pickup_window, trip_pickups
 from zonecast.operators.requests import validate_requests
 from zonecast.operators.sampling import sample_rows
+from zonecast.operators.zone_history import dated_lookup, label_at_pickup, trips_per_entry
 from zonecast.profiles import TRIP_PERIOD, Profile
 from zonecast.sources import storage
 from zonecast.sources.booking_exports import (
@@ -21,7 +22,7 @@ from zonecast.sources.booking_exports import (
 from zonecast.sources.lines import read_lines
 from zonecast.sources.records import read_requests, read_trips, write_bookings_csv
 from zonecast.sources.workspace import scratch_folder
-from zonecast.sources.zone_lookup import malformed_zone_lines, zone_records
+from zonecast.sources.zone_lookup import malformed_zone_lines, read_zone_lookup, zone_records
 
 
 def repair_export(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -44,12 +45,19 @@ def load_export(
     Records go to ``bookings`` and lines with a wrong field count to ``quarantine``. Lines whose
     first field is ``header_start`` are headers.
     """
+    records = parse_export(spark, source, output, header_start)
+    write_bookings_csv(records, storage.join(output, "bookings"))
+    return records
+
+
+def parse_export(
+    spark: SparkSession, source: str, output: str, header_start: str = HEADER_START
+) -> DataFrame:
+    """The records of raw booking exports. Lines with a wrong field count go to ``quarantine``."""
     lines = classify_lines(read_lines(spark, source), header_start)
     lines = storage.store(lines, scratch_folder(spark))
     storage.replacing(malformed_export_lines(lines)).parquet(storage.join(output, "quarantine"))
-    records = export_records(lines)
-    write_bookings_csv(records, storage.join(output, "bookings"))
-    return records
+    return export_records(lines)
 
 
 def load_zones(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -59,6 +67,26 @@ def load_zones(spark: SparkSession, source: str, output: str) -> DataFrame:
     return storage.store(zone_records(lines), storage.join(output, "zones"))
 
 
+def roll_out_zones(
+    spark: SparkSession, zones: str, source: str, in_force_from: date, trips: str, output: str
+) -> DataFrame:
+    """Put a redrawn lookup file in force from a given day, and count the trips of each entry.
+
+    ``dated_zones`` gets the old and new entries with their validity, ``labelled_trips`` each trip
+    with the labels valid at its pickup, and ``quarantine`` the file's malformed lines. A rerun
+    rewrites only the tables whose inputs have changed.
+    """
+    lines, edition = read_lines(spark, source), storage.fingerprint(spark, source)
+    storage.store_once(malformed_zone_lines(lines), storage.join(output, "quarantine"), edition)
+    edition += f"-{storage.fingerprint(spark, zones)}-{in_force_from}"
+    entries = dated_lookup(read_zone_lookup(spark, zones), zone_records(lines), in_force_from)
+    entries = storage.store_once(entries, storage.join(output, "dated_zones"), edition)
+    edition += f"-{storage.fingerprint(spark, trips)}"
+    labelled = label_at_pickup(read_trips(spark, trips), entries)
+    labelled = storage.store_once(labelled, storage.join(output, "labelled_trips"), edition)
+    return trips_per_entry(labelled, entries)
+
+
 def extract_pickups(
     spark: SparkSession,
     source: str,

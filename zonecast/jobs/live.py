@@ -30,6 +30,7 @@ from zonecast.streaming import busiest, lateness, runner
 from zonecast.streaming.archive import archive_rows
 from zonecast.streaming.counts import as_demand, count_table, live_counts, shortfalls
 from zonecast.streaming.features import absorb_pickups, feature_table, forecast_table
+from zonecast.streaming.monitor import PredictionMonitor, arrivals_of
 from zonecast.streaming.replay import by_day_and_size, replay
 from zonecast.streaming.surges import alert_table, surge_alerts, usual_demand
 
@@ -268,5 +269,26 @@ def score_live(
     return spark.read.schema(answers.schema).parquet(sink)
 
 
+def monitor_predictions(
+    spark: SparkSession,
+    profile: Profile,
+    model: str,
+    requests: str,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> DataFrame:
+    """Answer requests, count messages, and keep the answers' daily error per zone in ``errors``.
+
+    No message is too late for this job: a delayed one revises the errors of its day.
+    """
+    monitor = PredictionMonitor(spark, sink, ModelStore(spark, model).load(), profile)
+    asked = open_topic(spark, requests, fields=REQUEST).subscribe()
+    arrivals = arrivals_of(asked, _subscribe(spark, source, profile))
+    runner.run(arrivals, runner.each_batch(monitor.absorb), checkpoint, every)
+    return monitor.errors.read()
+
+
 def _subscribe(spark: SparkSession, source: str, profile: Profile) -> DataFrame:
     return open_topic(spark, source, profile.topic).subscribe()

@@ -31,8 +31,13 @@ def answer_fields(profile: Profile) -> Fields:
     }
 
 
-def answer_requests(requests: DataFrame, model: DemandModel, profile: Profile) -> DataFrame:
-    """One row per request, in one pass: a prediction, or else a reason and the original body."""
+def answer_requests(
+    requests: DataFrame, model: DemandModel, profile: Profile, *more: str
+) -> DataFrame:
+    """One row per request, in one pass: a prediction, or else a reason and the original body.
+
+    ``more`` names columns of the request or fields of its body to keep; a faulty number is 0.
+    """
     checked = validate_requests(requests, profile.request_fields)
     if profile.named_zones:
         checked = encode_zones(checked, model.dictionary)
@@ -50,7 +55,7 @@ def answer_requests(requests: DataFrame, model: DemandModel, profile: Profile) -
             profile.answer: F.when(is_scored, F.col(profile.answer)),
             "body": F.when(~is_scored, F.col("body")),
         }
-    ).select(*answer_fields(profile))
+    ).select(*answer_fields(profile), *more)
 
 
 def forecast_zones(inputs: DataFrame, model: DemandModel) -> DataFrame:
@@ -94,16 +99,19 @@ def forecast_ahead(counts: DataFrame, model: DemandModel, steps: int = HORIZON)
 
 
 def replay_forecasts(series: DemandSeries, model: DemandModel) -> DataFrame:
-    """The all-zone forecast as of every window after training, next to the ``actual_count``."""
+    """The all-zone forecast as of every window after training, next to the ``actual_count``.
+
+    A name that the model has never seen keeps its rows, with a null ``predicted_demand``.
+    """
     as_of = F.col("as_of")
     inputs = forecast_input_history(series).where(
         (as_of > moment(model.last_train_window)) & (as_of < moment(series.grid.last))
     )
-    actual = join_side(next_window_demand(series), series.grid.row_count)
-    return (
-        model.forecast(
-            inputs.join(actual, ["as_of", series.zone], "left").withColumns(calendar_fields(as_of))
-        )
-        .fillna(0, "actual_count")
-        .select("as_of", series.zone, *RECENT_DEMAND, "actual_count", "predicted_demand")
+    actual = next_window_demand(series)
+    # Names may have any length, so a row count bounds the size of numeric zones only.
+    if model.dictionary is None:
+        actual = join_side(actual, series.grid.row_count)
+    compared = inputs.join(actual, ["as_of", series.zone], "left").fillna(0, "actual_count")
+    return forecast_zones(compared.withColumns(calendar_fields(as_of)), model).select(
+        "as_of", series.zone, *RECENT_DEMAND, "actual_count", "predicted_demand"
     )

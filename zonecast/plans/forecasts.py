@@ -14,6 +14,8 @@ from zonecast.profiles import BOOKINGS, TRIPS, Profile
 from zonecast.schemas import RECENT_DEMAND
 from zonecast.sources.workspace import scratch_folder
 
+NEW_EXPORTS_AS_OF = datetime(2025, 2, 10, 18)
+
 
 def score_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip model's answer to each request, or the outcome "invalid"."""
@@ -59,6 +61,24 @@ def export_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_from_new_exports(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = NEW_EXPORTS_AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """The saved model's forecast once the exports are added, or why a zone cannot have one."""
+    tables = Tables(spark, data_dir)
+    return forecast.forecast_with_exports(
+        spark,
+        bookings=tables.path("bookings"),
+        source=tables.path("booking_export_lines"),
+        model=_model_if_trainable(tables, BOOKINGS),
+        output=output or scratch_folder(spark),
+        as_of=as_of,
+    )
+
+
 def trip_forecast_backtest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -68,6 +88,15 @@ def trip_forecast_backtest(
     return forecast.backtest_trips(spark, tables.path("trips"), model, output)
 
 
+def booking_forecast_backtest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The named-zone forecast at every window after the training period, next to what happened."""
+    tables = Tables(spark, data_dir)
+    model, output = tables.saved_model(BOOKINGS).path, output or scratch_folder(spark)
+    return forecast.backtest_bookings(spark, tables.path("bookings"), model, output)
+
+
 def recursive_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two hours ahead for each trip zone, by feeding the model's predictions back as lags."""
     tables = Tables(spark, data_dir)

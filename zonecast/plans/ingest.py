@@ -1,5 +1,7 @@
 """Queries that clean raw input and account for it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.jobs import ingest
@@ -12,6 +14,8 @@ from zonecast.sources.lines import read_lines
 from zonecast.sources.records import read_trips
 from zonecast.sources.workspace import scratch_folder
 
+REDRAWN_FROM = date(2024, 1, 15)
+
 
 def repair_booking_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the raw booking exports without its wrapping quotes."""
@@ -37,6 +41,24 @@ def load_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_zones(spark, source, scratch_folder(spark))
 
 
+def roll_out_zone_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    in_force_from: date = REDRAWN_FROM,
+    output: str | None = None,
+) -> DataFrame:
+    """The old and the redrawn lookup as entries with validity dates, and the trips of each."""
+    tables = Tables(spark, data_dir)
+    return ingest.roll_out_zones(
+        spark,
+        zones=tables.path("taxi_zones"),
+        source=tables.path("zone_file_lines"),
+        in_force_from=in_force_from,
+        trips=tables.path("trips"),
+        output=output or scratch_folder(spark),
+    )
+
+
 def trips_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup time, zone, window and day of each trip in the modelling period."""
     source = Tables(spark, data_dir).path("trips")

@@ -56,6 +56,32 @@ FROM (SELECT line_no, regexp_replace(line_text, '\r$', '') AS line, {_CSV_FIELDS
 WHERE len(fields) = 4 AND regexp_full_match(fields[1], '[+-]?\d+') AND locationid IS NOT NULL
 QUALIFY line_no = max(line_no) OVER (PARTITION BY locationid)"""
 
+TRIPS_PER_DATED_ZONE = f"""
+WITH before AS (
+    SELECT locationid, nullif(borough, 'N/A') AS borough, nullif(zone_name, 'N/A') AS zone_name,
+        nullif(service_zone, 'N/A') AS service_zone
+    FROM taxi_zones
+),
+after AS ({LOADED_ZONES}),
+entries AS (
+    SELECT *, 'unchanged' AS entry_kind FROM (FROM before INTERSECT FROM after)
+    UNION ALL BY NAME
+    SELECT *, 'old' AS entry_kind, DATE '2024-01-15' AS valid_to
+    FROM (FROM before EXCEPT FROM after)
+    UNION ALL BY NAME
+    SELECT *, 'new' AS entry_kind, DATE '2024-01-15' AS valid_from
+    FROM (FROM after EXCEPT FROM before)
+),
+counts AS (
+    SELECT pulocationid AS locationid, coalesce(entry_kind, 'unlisted') AS entry_kind, count(*) AS n
+    FROM trips LEFT JOIN entries ON pulocationid = locationid
+        AND entry_kind <> if(tpep_pickup_datetime < '2024-01-15', 'new', 'old')
+    WHERE tpep_pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL GROUP BY 1, 2
+)
+SELECT locationid, entry_kind, valid_from, valid_to, borough, zone_name, service_zone,
+    coalesce(n, 0) AS trip_count
+FROM entries FULL JOIN counts USING (locationid, entry_kind)"""
+
 PICKUPS_IN_PERIOD = f"""
 WITH {TRIP_PICKUPS}
 SELECT ts AS pickup_ts, zone AS zone_id, time_bucket(INTERVAL 15 MINUTE, ts) AS pickup_window,

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 from functools import partial
-from itertools import groupby
+from itertools import groupby, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,14 @@ from zonecast.plans.tables import Tables, for_both_datasets, fresh_stream
 from zonecast.profiles import BOOKINGS, TRIPS, Profile
 from zonecast.sources.workspace import scratch_folder
 from zonecast.streaming.archive import archive_summary
-from zonecast.streaming.replay import backfill, by_arrival_day, replay, stage
+from zonecast.streaming.replay import (
+    BACKFILL_BATCHES,
+    backfill,
+    by_arrival_day,
+    by_arrival_span,
+    replay,
+    stage,
+)
 from zonecast.streaming.service import ForecastService
 
 RETRAIN_DAYS = 4
@@ -139,6 +146,17 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(tables.requests(TRIPS), job).select("request_id", "outcome", TRIPS.answer)
 
 
+def monitor_served_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking model's error per day and zone: its answers against the demand that followed."""
+    tables, cut = Tables(spark, data_dir), partial(by_arrival_span, BACKFILL_BATCHES)
+    model = tables.saved_model(BOOKINGS).path
+    job = partial(live.monitor_predictions, spark, BOOKINGS, model, **fresh_stream(spark))
+    outboxes = stage(tables.requests(BOOKINGS), cut), stage(tables.messages(BOOKINGS), cut)
+    for _ in zip_longest(*(outbox.send_in_steps() for outbox in outboxes)):
+        errors = job(*(outbox.topic.path for outbox in outboxes))
+    return errors
+
+
 def continuous_retrain_and_serve(
     spark: SparkSession, data_dir: str, retrain_days: int = RETRAIN_DAYS
 ) -> DataFrame:

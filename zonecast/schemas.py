@@ -47,6 +47,8 @@ ZONE: Fields = {
     "service_zone": "string",
 }
 
+ZONE_LABELS = ("borough", "zone_name", "service_zone")
+
 ZONE_CODE: Fields = {"zone_name": "string", "zone_id": "bigint"}
 
 MESSAGE: Fields = {"message_id": "bigint", "received_at": "timestamp_ntz", "payload": "binary"}

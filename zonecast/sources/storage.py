@@ -166,6 +166,15 @@ def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def store_once(rows: DataFrame, path: str, edition: str) -> DataFrame:
+    """Like :func:`store`, but a whole table of the same ``edition`` is left untouched."""
+    spark, marker = rows.sparkSession, f"_edition-{edition}.json"
+    if not exists(spark, join(path, marker)):
+        replacing(rows).parquet(path)
+        write_json(spark, path, marker, {})
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _first_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.schemas import ZONE, ddl
+from zonecast.schemas import ZONE, ZONE_LABELS, ddl
 from zonecast.sources import storage
 from zonecast.sources.lines import read_lines, with_csv_fields
 
 NOT_AVAILABLE = "N/A"
 
-_LABELS = ("borough", "zone_name", "service_zone")
-
 
 def read_zone_lookup(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """One row per ``locationid`` from a Parquet table or a CSV file, with ``N/A`` as null."""
@@ -23,7 +21,7 @@ def zone_records(lines: DataFrame) -> DataFrame:
     """The zones of a lookup file. Where lines repeat an id, the last line wins."""
     usable = _split_fields(lines).where(F.col("zone_id").isNotNull())
     latest = usable.groupBy(F.col("zone_id").alias("locationid")).agg(
-        *(F.max_by(label, "line_no").alias(label) for label in _LABELS)
+        *(F.max_by(label, "line_no").alias(label) for label in ZONE_LABELS)
     )
     return _without_placeholders(latest)
 
@@ -49,4 +47,4 @@ def _split_fields(lines: DataFrame) -> DataFrame:
 
 
 def _without_placeholders(zones: DataFrame) -> DataFrame:
-    return zones.withColumns({name: F.nullif(name, F.lit(NOT_AVAILABLE)) for name in _LABELS})
+    return zones.withColumns({name: F.nullif(name, F.lit(NOT_AVAILABLE)) for name in ZONE_LABELS})
