@@ -4,11 +4,13 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up_tables import booking, write_table
 from tests.support import assert_matches_sql, physical_plan
 from zonecast.operators import sizing
 from zonecast.operators.events import decode_zoned_pickups
+from zonecast.operators.zones import encode_records
 from zonecast.plans import baselines, demand, demand_sql, features, features_sql, zones, zones_sql
 from zonecast.plans.tables import Tables
 from zonecast.profiles import BOOKINGS, TRIPS, WINDOW
@@ -83,6 +85,15 @@ def test_joins_do_without_a_broadcast_beyond_its_limit(
         assert_matches_sql(result, statement, odd_dir)
 
 
+def test_a_hot_name_is_encoded_by_many_tasks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 10)
+    records = spark.range(8000).withColumn("zone_name", F.lit("Hub"))
+    dictionary = spark.createDataFrame([("Hub", 7)], "zone_name string, zone_id long")
+    coded = encode_records(records, dictionary, "id").withColumn("task", F.spark_partition_id())
+    shares = [n for _, n in coded.groupBy("task").agg(F.count("zone_id")).collect()]
+    assert sum(shares) == 8000 and max(shares) < 2500
+
+
 def test_intermediate_results_outlive_everything_that_executors_hold(spark, odd_dir):
     pending = {
         demand_sql.DENSE_BOOKING_DEMAND: demand.dense_booking_demand(spark, odd_dir),

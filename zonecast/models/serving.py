@@ -12,7 +12,7 @@ from zonecast.operators.recent import forecast_input_history, forecast_inputs
 from zonecast.operators.requests import validate_requests
 from zonecast.operators.series import DemandSeries
 from zonecast.operators.sizing import join_side
-from zonecast.operators.zones import encode_zones, unknown_zone_detail
+from zonecast.operators.zones import encode_records, encode_zones, unknown_zone_detail
 from zonecast.profiles import WINDOW, Profile
 from zonecast.schemas import RECENT_DEMAND, Fields
 
@@ -40,7 +40,7 @@ def answer_requests(
     """
     checked = validate_requests(requests, profile.request_fields)
     if profile.named_zones:
-        checked = encode_zones(checked, model.dictionary)
+        checked = encode_records(checked, model.dictionary, "request_id")
     is_valid, is_known = F.col("is_valid"), F.col("zone_id").isNotNull()
     outcome = F.when(~is_valid, INVALID).when(~is_known, UNKNOWN_ZONE).otherwise(SCORED)
     faults = F.concat(F.lit("Bad fields: "), "bad_fields")

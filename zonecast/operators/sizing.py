@@ -1,4 +1,4 @@
-"""Choices that depend on a row count which is known before the rows exist.
+"""Task counts and join methods, chosen from sizes that are known or measured. Rows never differ.
 
 Spark sizes tasks and picks broadcast joins from input bytes. Zero-filling and carrying values
 forward can turn few bytes into many rows, so those steps pass the count they know instead.
@@ -6,11 +6,14 @@ forward can turn few bytes into many rows, so those steps pass the count they kn
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 << 20
+SALTS = 64
 
 
 def partitions_for(spark: SparkSession, row_count: int) -> int:
@@ -22,3 +25,19 @@ def partitions_for(spark: SparkSession, row_count: int) -> int:
 def join_side(rows: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast fixed-width rows if their proven bound is small, else ask for a sort-merge join."""
     return rows.hint("broadcast" if max_rows <= MAX_BROADCAST_ROWS else "merge")
+
+
+def join_lookup(records: DataFrame, lookup: DataFrame, match: Column, spread_by: str) -> DataFrame:
+    """Left-join a stored lookup to records of which any share may have the same key.
+
+    The lookup is measured, and broadcast if it is small. Otherwise the records are salted by the
+    column ``spread_by`` and the lookup is copied to every salt. The records may be a stream.
+    """
+    width = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = lookup.select(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    if rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES:
+        return records.join(F.broadcast(lookup), match, "left")
+    salted = records.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = lookup.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    joined = salted.join(copies.hint("merge"), match & (F.col("salt") == F.col("copy")), "left")
+    return joined.drop("salt", "copy")

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.operators.sizing import join_lookup
 from zonecast.schemas import ZONE_LABELS
 
 UNCHANGED, OLD, NEW, UNLISTED = "unchanged", "old", "new", "unlisted"
@@ -49,7 +50,8 @@ def label_at_pickup(trips: DataFrame, entries: DataFrame) -> DataFrame:
     )
     placed = trips.where(F.isnotnull("tpep_pickup_datetime") & F.isnotnull("pulocationid"))
     kind = F.coalesce("entry_kind", F.lit(UNLISTED)).alias("entry_kind")
-    return placed.join(entries, is_valid, "left").select(*trips.columns, kind, *ZONE_LABELS)
+    labelled = join_lookup(placed, entries, is_valid, "tpep_pickup_datetime")
+    return labelled.select(*trips.columns, kind, *ZONE_LABELS)
 
 
 def trips_per_entry(labelled: DataFrame, entries: DataFrame) -> DataFrame:

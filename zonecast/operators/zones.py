@@ -1,13 +1,14 @@
 """Zone labels, and the dictionary that turns zone names into model inputs.
 
-Free-text names keep growing with the data, so no join here forces a broadcast. Spark broadcasts a
-lookup or dictionary only after checking its size, and splits skewed partitions otherwise.
+Free-text names keep growing with the data, so a lookup or dictionary is broadcast only after its
+size has been checked.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.operators.ranking import with_position
+from zonecast.operators.sizing import join_lookup
 
 
 def zone_dictionary(rows: DataFrame) -> DataFrame:
@@ -21,6 +22,13 @@ def encode_zones(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return rows.join(dictionary, "zone_name", "left")
 
 
+def encode_records(records: DataFrame, dictionary: DataFrame, record_id: str) -> DataFrame:
+    """:func:`encode_zones` for uncounted records, of which a single name may have most."""
+    codes = dictionary.withColumnRenamed("zone_name", "known_name")
+    match = F.col("zone_name") == F.col("known_name")
+    return join_lookup(records, codes, match, record_id).drop("known_name")
+
+
 def label_zones(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``zone_name`` and ``borough``, which are null for a zone that the lookup lacks."""
     labels = lookup.select(F.col("locationid").alias("zone_id"), "zone_name", "borough")

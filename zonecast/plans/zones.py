@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.operators.events import decode_zoned_pickups
 from zonecast.operators.requests import validate_requests
-from zonecast.operators.zones import code_drift, encode_zones, unknown_zones, zone_dictionary
+from zonecast.operators.zones import code_drift, encode_records, unknown_zones, zone_dictionary
 from zonecast.plans.tables import Tables, keep
 from zonecast.profiles import BOOKINGS
 
@@ -20,7 +20,7 @@ def encode_booking_zones(
     """Every booking that names a pickup zone, with that zone's numeric code."""
     tables = Tables(spark, data_dir)
     named = tables.pickups(BOOKINGS).dropna(subset="zone_name")
-    coded = encode_zones(named, _saved_dictionary(tables, output))
+    coded = encode_records(named, _saved_dictionary(tables, output), "booking_id")
     return coded.select("booking_id", "zone_name", "zone_id")
 
 
