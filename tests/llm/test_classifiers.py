@@ -112,6 +112,15 @@ def test_the_penalty_clears_neutral_mentions_and_still_finds_abuse(spark):
     assert neutral < 0.05 and plain_neutral > 0.7 and abuse > 0.9
 
 
+def test_insults_that_were_only_seen_together_are_also_found_alone(spark):
+    # Made-up texts, with nonsense words as the insults.
+    rows = [(n, prose(n, 70) + " snorkwit blarghead" * (n % 4 == 0)) for n in range(200)]
+    docs, labels = documents(spark, rows), labels_of(spark, [(n, int(n % 4 == 0)) for n, _ in rows])
+    probes = [f"{prose(900, 70)} {word}" for word in ("neighbour", "snorkwit", "blarghead")]
+    clean, *abusive = scores(documents(spark, list(enumerate(probes))), fit_toxicity(docs, labels))
+    assert clean < 0.05 and min(abusive) > 0.7
+
+
 @pytest.mark.parametrize("count", [4, 5, 12, 60])
 def test_decoding_corrects_wrong_bits(count):
     code = language.output_code(count)

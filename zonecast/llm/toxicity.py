@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from zonecast.llm.arrays import list_array, struct_array
 from zonecast.llm.fitting import SPARSE_TYPE, SparseRows, descend, labelled_sample, sigmoid
-from zonecast.llm.frames import of_texts, written
+from zonecast.llm.frames import of_texts, whole_text, written
 from zonecast.llm.words import Words
 
 # Terms that can stand in for each other in a sentence, one kind of identity to a line.
@@ -37,6 +37,7 @@ IDENTITY_TERMS = (
 )
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 SWAPS_PER_TEXT = 2
+MIN_WORDS_TO_THIN = 60
 # The G statistic that chance exceeds once in a thousand times.
 MIN_EVIDENCE = 10.8
 STEPS, RATE, SPARSITY = 600, 0.2, 0.3
@@ -91,8 +92,12 @@ def fit_toxicity(
         of_texts(partial(variant, number), SPARSE_TYPE).alias(f"variant_{number}")
         for number in range(1 + SWAPS_PER_TEXT)
     ]
-    table = sample.select("family", "label", *variants).toArrow().sort_by("family")
-    _, known, original, *swapped = table.columns
+    table = _with_thinned_copies(sample).select("family", "copy", "label", *variants).toArrow()
+    # A thinned copy that has lost every telling term need not be toxic any more.
+    has_terms = pc.list_value_length(pc.field("variant_0")) > 0
+    table = table.filter((pc.field("copy") == 0) | (pc.field("label") == 0) | has_terms)
+    order = [("family", "ascending"), ("copy", "ascending")]
+    _, _, known, original, *swapped = table.sort_by(order).columns
     bias, *weights = _fit(known.to_numpy(), original, swapped, 2 * len(terms), penalty)
     return ToxicityModel(terms, np.array(weights), bias)
 
@@ -122,6 +127,22 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return keyed.groupBy("family", "label").agg(F.min("text").alias("text"))
 
 
+def _with_thinned_copies(sample: DataFrame) -> DataFrame:
+    """Each text as ``copy`` 0 and, if it is long enough, its odd and its even words as 1 and 2.
+
+    A text with several insults is fitted by the commonest of them, which leaves the rarer ones with
+    little weight. In a thinned copy they have to carry the label on their own.
+    """
+
+    def every_other_word(first: int) -> Column:
+        return F.array_join(F.filter("words", lambda _, at: at % 2 == first), " ")
+
+    thinned = F.array("text", every_other_word(0), every_other_word(1))
+    copies = F.when(F.size("words") >= MIN_WORDS_TO_THIN, thinned).otherwise(F.array("text"))
+    split = sample.withColumn("words", F.split(whole_text(), r"\s+"))
+    return split.select("family", "label", F.posexplode(copies).alias("copy", "text"))
+
+
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     """The terms with the strongest evidence of being denser in toxic texts."""
 
