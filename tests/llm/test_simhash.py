@@ -8,6 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.made_up_corpus import ODD_ROWS, in_order
+from tests.support import physical_plan
 from zonecast.llm import golay, queries, simhash
 from zonecast.llm.components import connected_components
 
@@ -94,3 +95,10 @@ def test_exactly_one_row_of_each_group_stays(odd_docs):
     assert kept.columns == odd_docs.columns
     stayed = [(row.doc_id, plain_fingerprint(row.text)) for row in kept.collect()]
     assert in_order(stayed) == in_order(firsts)
+
+
+def test_texts_are_shuffled_once_and_repeated_rows_not_at_all(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    plan = physical_plan(simhash.drop_near_duplicates(docs))
+    above_the_texts = plan[: plan.index("documents.parquet")]
+    assert above_the_texts.count("Exchange") == 1 and "row_number(), 1, Partial" in above_the_texts

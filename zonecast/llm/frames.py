@@ -99,9 +99,10 @@ def with_findings(
 def one_row_each(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """One row for each ``document`` of the findings, however often the table repeats it."""
     key, number = unused_name(), unused_name()
-    found = docs.withColumn(key, document_key()).join(_keys(findings, key), key, "left_semi")
-    numbered = found.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(number) == 1).drop(key, number)
+    # Stored keys have nullable fields. A join that had to cast would shuffle the texts again.
+    keyed = docs.withColumn(key, document_key().cast(findings.schema["document"].dataType))
+    numbered = keyed.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return numbered.where(F.col(number) == 1).join(_keys(findings, key), key).drop(key, number)
 
 
 def all_rows_but(docs: DataFrame, findings: DataFrame) -> DataFrame:
