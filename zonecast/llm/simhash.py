@@ -31,7 +31,10 @@ def near_duplicate_groups(
     null ones too, have fingerprint zero and link like any other. A repeated row gets the same
     answer twice. A null id names a component only if that has no other. Other columns are ignored.
     """
-    groups = _with_first_of_group(docs, shingle_words, max_distance)
+    rows = written(_fingerprinted(docs, shingle_words))
+    nodes = written(_labelled_fingerprints(rows, max_distance))
+    named = salted_lookup(nodes.drop("first"), _group_firsts(nodes), "label", ["fingerprint"])
+    groups = salted_lookup(rows, named.drop("label"), "fingerprint", ["document"])
     return groups.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -42,8 +45,8 @@ def drop_near_duplicates(
 
     Null ids come last and a tie goes to the smaller text hash. Of rows equal in both, any stays.
     """
-    groups = _with_first_of_group(docs, shingle_words, max_distance)
-    return one_row_each(docs, groups.where(F.col("document") == F.col("first.document")))
+    nodes = _labelled_fingerprints(_fingerprinted(docs, shingle_words), max_distance)
+    return one_row_each(docs, _group_firsts(nodes).select("first.document"))
 
 
 def fingerprint(shingle_words: int) -> Column:
@@ -116,16 +119,23 @@ def _midpoint_links(crowd: DataFrame, max_distance: int) -> DataFrame:
     return spokes.join(hubs.hint("merge"), "midpoint").select("a", "b")
 
 
-def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Copies count once from the first shuffle on: the graph is one of distinct fingerprints."""
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     columns = document_key().alias("document"), fingerprint(shingle_words).alias("fingerprint")
-    rows = written(docs.select("doc_id", *columns))
+    return docs.select("doc_id", *columns)
+
+
+def _labelled_fingerprints(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct fingerprint with its ``first`` document and the ``label`` of its group.
+
+    Copies count once from the first shuffle on: the graph is one of distinct fingerprints.
+    """
     first = F.min(F.struct("document", "doc_id")).alias("first")
     nodes = written(rows.groupBy("fingerprint").agg(first))
     labels = connected_components(link_fingerprints(nodes, max_distance))
     labels = labels.withColumnRenamed("node", "fingerprint").hint("merge")
-    nodes = nodes.join(labels, "fingerprint", "left")
-    nodes = written(nodes.withColumn("label", F.coalesce("label", "fingerprint")))
-    firsts = nodes.groupBy("label").agg(F.min("first").alias("first"))
-    named = salted_lookup(nodes.drop("first"), firsts, "label", ["fingerprint"])
-    return salted_lookup(rows, named.drop("label"), "fingerprint", ["document"])
+    labelled = nodes.join(labels, "fingerprint", "left")
+    return labelled.withColumn("label", F.coalesce("label", "fingerprint"))
+
+
+def _group_firsts(nodes: DataFrame) -> DataFrame:
+    return nodes.groupBy("label").agg(F.min("first").alias("first"))
