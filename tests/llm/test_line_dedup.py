@@ -4,23 +4,25 @@ import random
 
 import pytest
 
-from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, lines
+import corpus_pipeline
+from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, lines, prose
 from tests.support import physical_plan
 from zonecast.llm import line_dedup, queries
 from zonecast.llm.line_dedup import remove_repeated_runs
 
 
-def brute_force(rows, min_run=3):
+def brute_force(rows, min_run=3, min_words=50):
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         own, removed = (text or "").split("\n"), set()
         filled = [n for n, line in enumerate(own) if line.strip(line_dedup.BLANKS)]
-        for start in range(len(filled) - min_run + 1):
-            numbers = filled[start : start + min_run]
-            run = tuple(own[n].strip(line_dedup.BLANKS) for n in numbers)
-            if run in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for length in range(1, min_run + 1):
+            for start in range(len(filled) - length + 1):
+                numbers = filled[start : start + length]
+                run = tuple(own[n].strip(line_dedup.BLANKS) for n in numbers)
+                if run in seen and (length == min_run or len(" ".join(run).split()) >= min_words):
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         kept = "\n".join(line for n, line in enumerate(own) if n not in removed)
         results[doc_id, text] = None if text is None else kept
     return in_order((doc_id, results[doc_id, text]) for doc_id, text in rows)
@@ -42,6 +44,44 @@ def test_a_match_is_extended_to_the_whole_run_and_names_its_source(spark):
     assert in_order(second.removed_runs) == [(2, 10, 1, 1)]
 
 
+def test_a_repeated_paragraph_is_deleted_and_reported(spark):
+    paragraph = prose("paragraph", 60)
+    rows = [(i, "\n".join([lines(f"top {i}"), paragraph, lines(f"end {i}")])) for i in (1, 2)]
+    first, second = sorted(remove_repeated_runs(documents(spark, rows)).collect())
+    assert (first.text, first.removed_runs) == (rows[0][1], [])
+    assert second.text == lines("top 2", "end 2")
+    assert in_order(second.removed_runs) == [(1, 1, 1, 1)]
+
+
+def test_the_pipeline_stage_deletes_fifty_words_in_one_or_two_lines(spark, sample_dir):
+    sizes = [(49,), (24, 25), (50,), (25, 25), (60, 1), (1, 60)]
+    texts = ["\n\n".join(prose((size, n), words) for n, words in enumerate(size)) for size in sizes]
+    rows = list(enumerate(texts * 2))
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), sample_dir)
+    assert in_order(kept.select("doc_id", "text").collect()) == rows[: len(sizes) + 2]
+
+
+def test_a_paragraph_inside_a_run_neither_splits_it_nor_changes_its_source(spark):
+    top, middle, end = (prose(seed, 60) for seed in ("top", "middle", "end"))
+    run = "\n".join([top, middle, lines("a", "b", "c")])
+    rows = [(1, top), (2, run), (3, end), (4, "\n".join([run, end, lines("own")]))]
+    last = max(remove_repeated_runs(documents(spark, rows), 5).collect())
+    assert last.text == lines("own")
+    assert in_order(last.removed_runs) == [(0, 5, 2, 0)]
+
+
+@pytest.mark.parametrize("min_run", [3, 5])
+def test_no_passage_is_missed_among_lines_of_mixed_length(spark, min_run):
+    rng = random.Random(min_run)
+    choices = [prose(words, words) for words in (0, 1, 2, 9, 24, 25, 26, 49, 50, 60)]
+    choices += [prose("wide", 49).replace(" ", " \t "), prose("fixed", 50).replace(" ", "\xa0")]
+    rows = [(i, "\n".join(rng.choices(choices, k=rng.randint(0, 12)))) for i in range(150)]
+    result = remove_repeated_runs(documents(spark, rows), min_run).collect()
+    assert in_order(row[:2] for row in result) == brute_force(rows, min_run)
+    for _, _, runs in result:
+        assert all(above.last_line + 1 < below.first_line for above, below in zip(runs, runs[1:]))
+
+
 def test_odd_rows(odd_docs, no_docs):
     result = remove_repeated_runs(odd_docs)
     assert result.columns == odd_docs.columns

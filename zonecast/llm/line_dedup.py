@@ -1,10 +1,11 @@
 """Deleting repeated runs of lines by winnowing (Schleimer et al., 2003), in SQL functions alone.
 
-Of every ``min_run`` consecutive line hashes the smallest is a fingerprint, so two copies of a run
-that long are sure to share one. Only positions with a shared fingerprint are looked at again. Each
-is extended up and down to ``min_run`` lines in every possible way, and each such stretch is matched
-with its earliest occurrence. That finds every repeat without pairing the occurrences of a common
-line with each other. Matches that overlap or touch are then chained into maximal runs.
+A stretch is ``min_run`` lines in a row, or fewer that hold ``min_words`` words. The smallest line
+hash of every stretch is a fingerprint, so two copies of a stretch are sure to share one. Only
+positions with a shared fingerprint are looked at again. Each is extended up and down to a stretch
+in every possible way, and each of these is matched with its earliest occurrence. That finds every
+repeat without pairing the occurrences of a common line with each other. Matches that overlap or
+touch are then chained into maximal runs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,12 +22,19 @@ from zonecast.llm.frames import (
 from zonecast.sources.workspace import materialize
 
 MIN_RUN = 3
+MIN_WORDS = 50
 BLANKS = " \t\r\f\v"
+WORD = r"(?U)\S+"
 RUNS_TYPE = "array<struct<first_line: int, last_line: int, source_id: long, source_line: int>>"
 
 
-def remove_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """Delete from ``text`` each run of ``min_run`` or more lines that has occurred before.
+def remove_repeated_runs(
+    docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """Delete from ``text`` each long run of lines that has occurred before.
+
+    A run is long with ``min_run`` or more lines, or with ``min_words`` or more words in however
+    few lines, since one line may be a whole paragraph. White space separates words.
 
     "Before" is in a document with a smaller id, or higher up in the same one, so the first
     occurrence of a line always stays. Lines end at line feeds and are compared, by 64-bit hashes,
@@ -37,22 +45,26 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     come last, different texts under one id are ordered by their hash, and rows equal in id and text
     are one document. Other columns pass through.
     """
-    return _without_runs(docs, min_run, "removed_runs")
+    return _without_runs(docs, min_run, min_words, "removed_runs")
 
 
-def drop_repeated_runs(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def drop_repeated_runs(
+    docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS
+) -> DataFrame:
     """As :func:`remove_repeated_runs`, but adds no column and drops the rows it leaves blank."""
     runs = unused_name()
     has_content = F.btrim("text", F.lit(BLANKS + "\n")) != ""
-    return _without_runs(docs, min_run, runs).where((F.size(runs) == 0) | has_content).drop(runs)
+    shortened = _without_runs(docs, min_run, min_words, runs)
+    return shortened.where((F.size(runs) == 0) | has_content).drop(runs)
 
 
-def _without_runs(docs: DataFrame, min_run: int, runs: str) -> DataFrame:
+def _without_runs(docs: DataFrame, min_run: int, min_words: int, runs: str) -> DataFrame:
     if min_run < 1:
         raise ValueError("a run has at least one line")
     hashed = materialize(_hashed_lines(docs))
-    shared = _shared_positions(materialize(_fingerprints(hashed, min_run)))
-    stretches = materialize(_extended(hashed.join(shared.hint("merge"), "document"), min_run))
+    shared = _shared_positions(materialize(_fingerprints(hashed, min_run, min_words)))
+    candidates = hashed.join(shared.hint("merge"), "document")
+    stretches = materialize(_extended(candidates, min_run, min_words))
     marked = with_findings(
         docs,
         _maximal_runs(_later_occurrences(stretches)),
@@ -64,31 +76,34 @@ def _without_runs(docs: DataFrame, min_run: int, runs: str) -> DataFrame:
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Per document, the hash and line number of each line that is not blank."""
+    """Per document, the hash, line number and word count of each line that is not blank."""
+
+    def described(line: Column, number: Column) -> Column:
+        words = F.regexp_count(line, F.lit(WORD)).alias("words")
+        return F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), words)
+
     trimmed = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
-    lines = F.transform(
-        trimmed,
-        lambda line, number: F.when(
-            line != "", F.struct(F.xxhash64(line).alias("hash"), number.alias("number"))
-        ),
-    )
+    lines = F.transform(trimmed, lambda line, number: F.when(line != "", described(line, number)))
     hashed = docs.select(document_key().alias("document"), F.array_compact(lines).alias("lines"))
     return hashed.dropDuplicates(["document"])
 
 
-def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
-    """The smallest hash of each window, the first one on a tie, with its position."""
+def _fingerprints(hashed: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """The smallest hash of each stretch, the first one on a tie, with its position."""
+
+    def chosen_for(length: int) -> Column:
+        def lowest(start: Column) -> Column:
+            hashes = _hashes(start, length)
+            return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
 
-    def lowest(start: Column) -> Column:
-        hashes = _hashes(start, window)
-        return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+        everywhere = F.transform("lines", lambda _, position: position)
+        return F.transform(_stretch_starts(everywhere, length, min_run, min_words), lowest)
 
     def fingerprint(position: Column) -> Column:
         return F.struct(_line(position).hash.alias("mark"), position.alias("position"))
 
-    chosen = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("lines") - window), lowest))
-    long_enough = hashed.where(F.size("lines") >= window)
-    return long_enough.select("document", F.inline(F.transform(chosen, fingerprint)))
+    chosen = F.array_distinct(F.concat(*map(chosen_for, range(1, min_run + 1))))
+    return hashed.select("document", F.inline(F.transform(chosen, fingerprint)))
 
 
 def _shared_positions(fingerprints: DataFrame) -> DataFrame:
@@ -98,22 +113,34 @@ def _shared_positions(fingerprints: DataFrame) -> DataFrame:
     return shared.groupBy("document").agg(F.collect_list("position").alias("positions"))
 
 
-def _extended(shared: DataFrame, length: int) -> DataFrame:
-    """The stretches of ``length`` lines that reach up or down from a shared position."""
+def _extended(shared: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """The stretches that reach up or down from a shared position."""
+
+    def stretches_of(length: int) -> Column:
+        def stretch(start: Column) -> Column:
+            return F.struct(
+                _hashes(start, length).alias("hashes"),
+                _line(start).number.alias("first_line"),
+                _line(start + (length - 1)).number.alias("last_line"),
+            )
+
+        around = F.transform("positions", lambda at: F.sequence(at - (length - 1), at))
+        starts = F.array_distinct(F.flatten(around))
+        return F.transform(_stretch_starts(starts, length, min_run, min_words), stretch)
+
+    return shared.select("document", F.inline(F.concat(*map(stretches_of, range(1, min_run + 1)))))
+
 
-    def starts_around(position: Column) -> Column:
-        highest = F.greatest(position - (length - 1), F.lit(0))
-        return F.sequence(highest, F.least(position, F.size("lines") - length))
+def _stretch_starts(positions: Column, length: int, min_run: int, min_words: int) -> Column:
+    """The positions from which ``length`` lines lie within the text and make a stretch."""
 
-    def stretch(start: Column) -> Column:
-        return F.struct(
-            _hashes(start, length).alias("hashes"),
-            _line(start).number.alias("first_line"),
-            _line(start + (length - 1)).number.alias("last_line"),
-        )
+    def is_start(start: Column) -> Column:
+        fits = start.between(0, F.size("lines") - length)
+        if length == min_run:
+            return fits
+        return fits & (sum(_line(start + step).words for step in range(length)) >= min_words)
 
-    starts = F.array_distinct(F.flatten(F.transform("positions", starts_around)))
-    return shared.select("document", F.inline(F.transform(starts, stretch)))
+    return F.filter(positions, is_start)
 
 
 def _later_occurrences(stretches: DataFrame) -> DataFrame:
@@ -125,12 +152,15 @@ def _later_occurrences(stretches: DataFrame) -> DataFrame:
 
 
 def _maximal_runs(matches: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("document").orderBy("first_line")
-    after_gap = F.col("first_line") > F.lag("last_line").over(in_order) + 1
+    in_order = Window.partitionBy("document").orderBy("first_line", "last_line")
+    # A short match may lie inside a longer one, so the previous match need not reach furthest.
+    reached = F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.col("first_line") > reached + 1
     numbered = matches.withColumn("gap", after_gap).withColumn(
         "run", F.count_if("gap").over(in_order)
     )
-    source = F.min_by("source", "first_line")
+    # Of the matches that begin a run, the longest names its source.
+    source = F.min_by("source", F.struct("first_line", -F.col("last_line")))
     run = F.struct(
         F.min("first_line").alias("first_line"),
         F.max("last_line").alias("last_line"),

@@ -53,7 +53,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of three or more lines that occurred before, and those runs."""
+    """Each text without its repeated runs of at least three lines or 50 words, and those runs."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     lines = _total("removed_runs", lambda run: run.last_line - run.first_line + 1)
     return line_dedup.remove_repeated_runs(docs).withColumn("n_lines_removed", lines)
