@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from tests.made_up_tables import booking, trip, write_table
 from tests.support import rows_of
+from zonecast.functions.times import moment
 from zonecast.jobs import training as jobs
 from zonecast.models import boosting
-from zonecast.models.evaluation import evaluate, evaluate_by_name, permutation_importance
+from zonecast.models.evaluation import (
+    evaluate,
+    evaluate_by_name,
+    permutation_importance,
+    rmse_by_tree_count,
+)
 from zonecast.models.store import ModelStore
 from zonecast.models.training_table import TrainingTable
 from zonecast.models.trials import run_trial
 from zonecast.operators.series import Grid
 from zonecast.plans import training
 from zonecast.plans.tables import Tables
-from zonecast.profiles import BOOKINGS, TRIPS, TreeSettings
+from zonecast.profiles import BOOKINGS, TRIPS, WINDOW, TreeSettings
 from zonecast.schemas import BOOKING, TRIP, ddl
 
 pytestmark = pytest.mark.usefixtures("few_trees")
@@ -49,6 +55,41 @@ def test_merging_equal_rows_does_not_change_the_trees(spark, seasonal_dir):
     assert both[:, 0] == pytest.approx(both[:, 1])
 
 
+def test_many_names_are_boosted_from_fewer_rows_into_the_same_model(spark, tmp_path, monkeypatch):
+    zone, step = F.col("id") % 6000, (F.col("id") / 6000).cast("int")
+    is_busy = F.pmod(F.hash("id"), F.lit(1000)) < 3 + zone % 7
+    demand = F.when(zone % 150 == 0, zone % 311 + step).otherwise(is_busy.cast("int"))
+    counts = spark.range(6000 * 96).select(
+        (moment(datetime(2025, 1, 1)) + step * WINDOW).alias("pickup_window"),
+        F.format_string("zone %04d", zone).alias("zone_name"),
+        demand.alias("trip_count"),
+    )
+    table, boosted_rows, fit = TrainingTable.from_named_counts(counts), [], GBTRegressor.fit
+
+    def counting_fit(learner, rows):
+        boosted_rows.append(rows.count())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", counting_fit)
+    fitted = boosting.fit_model(table, BOOKINGS.features, TreeSettings(3, 3))
+    distinct_rows = table.rows.select(*BOOKINGS.features).distinct().count()
+    assert 3 * boosted_rows[0] < distinct_rows > boosting.MAX_BINS**2
+
+    monkeypatch.setattr(boosting, "MIN_NAMES_TO_BIN", 10**9)
+    plain = boosting.fit_model(table, BOOKINGS.features, TreeSettings(3, 3))
+    store = ModelStore(spark, str(tmp_path))
+    binned = store.load(store.save(fitted, evaluate(fitted, table)))
+    assert (binned.train_rows, binned.mean_target) == (plain.train_rows, plain.mean_target)
+    assert rmse_by_tree_count(binned, table) == pytest.approx(rmse_by_tree_count(plain, table))
+    # Steps of an eighth meet every threshold exactly, and reach beyond the training rows.
+    spans = zip(BOOKINGS.features, (6101, 29, 11, 419, 421, 431))
+    unseen = spark.range(100_000).select(
+        *((F.col("id") % (8 * span) / 8 - 2).alias(name) for name, span in spans)
+    )
+    both = np.array(rows_of(plain.predict(binned.predict(unseen, "a"), "b"), "a", "b"))
+    assert both[:, 0] == pytest.approx(both[:, 1])
+
+
 def test_too_little_history_is_an_error_and_saves_nothing(spark, empty_dir, tmp_path):
     with pytest.raises(boosting.NotEnoughHistory):
         jobs.train_trips(spark, f"{empty_dir}/trips.parquet", str(tmp_path))

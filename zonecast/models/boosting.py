@@ -1,15 +1,20 @@
 """Gradient-boosted regression trees from MLlib, fitted and applied on the executors."""
 
+import math
+import re
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.times import weekend_flag
@@ -27,6 +32,19 @@ MIN_LEAF_ROWS = 20
 # The largest share that MLlib accepts. It is reached only where two leaves could not be filled.
 _MAX_LEAF_SHARE = 0.499999
 
+MIN_NAMES_TO_BIN = 2 * MAX_BINS
+"""With fewer zone names, too few rows share their bins to repay finding these beforehand."""
+
+# MLlib samples maxBins squared rows for its thresholds, and could thus overlook a rare bin number.
+# This is the largest setting whose square it can hold; a feature gets no more bins than values.
+_UNSAMPLED_BINS = 46_340
+
+# Each of their few values is a bin of its own.
+_CALENDAR = ("hour", "day_of_week", "is_weekend")
+
+BinEdges = Mapping[str, Sequence[float]]
+"""Per feature, the rising thresholds between its bins. A threshold belongs to the bin below it."""
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -37,7 +55,10 @@ class NotEnoughHistory(ValueError):
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Trees that predict a zone's next window, and what is known about their training rows."""
+    """Trees that predict a zone's next window, and what is known about their training rows.
+
+    For a feature in ``bin_edges``, the trees take the number of its bin in place of its value.
+    """
 
     trees: GBTRegressionModel
     features: tuple[str, ...]
@@ -45,10 +66,11 @@ class DemandModel:
     last_train_window: datetime
     mean_target: float
     dictionary: DataFrame | None = None
+    bin_edges: BinEdges | None = None
 
     def predict(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the unclipped prediction to rows that hold all features, none of them null."""
-        scored = self.trees.transform(with_feature_vector(rows, self.features))
+        scored = self.trees.transform(with_feature_vector(rows, self.features, self.bin_edges))
         return scored.drop("features").withColumnRenamed("prediction", output)
 
     def forecast(self, inputs: DataFrame, output: str = "predicted_demand") -> DataFrame:
@@ -57,9 +79,14 @@ class DemandModel:
         return self.predict(flagged, output).drop("is_weekend")
 
 
-def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def with_feature_vector(
+    rows: DataFrame, features: Sequence[str], bin_edges: BinEdges | None = None
+) -> DataFrame:
     """Add the vector ``features``. The zone goes in as a plain number, not as a category."""
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    if bin_edges is None:
+        return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    binned, inputs = _with_bin_numbers(rows, features, bin_edges)
+    return with_feature_vector(binned, inputs).drop(*set(inputs).difference(features))
 
 
 def fit_model(table: TrainingTable, features: Sequence[str], settings: TreeSettings) -> DemandModel:
@@ -67,18 +94,22 @@ def fit_model(table: TrainingTable, features: Sequence[str], settings: TreeSetti
 
     Boosting passes over its input once per level of every tree, so the input is made small first.
     Rows with equal features become one row with their mean target and their number as its weight,
-    which leaves every split gain and leaf value as it was.
+    which leaves every split gain and leaf value as it was. Trees split only between bins, so the
+    same holds for rows in equal bins. Merging those too keeps the passes from growing with every
+    new zone name.
     """
     row_count = table.grid.row_count
     if not row_count:
         raise NotEnoughHistory("training needs demand that spans at least six windows")
-    examples = materialize(
-        table.rows.repartition(partitions_for(table.rows.sparkSession, row_count), *features)
-        .groupBy(*features)
-        .agg(F.avg("target").alias("target"), F.count("*").alias("weight"))
-        .sortWithinPartitions(*features)
-    )
-    total = examples.agg(F.sum(F.rint(F.col("target") * F.col("weight")))).first()[0]
+    tasks = partitions_for(table.rows.sparkSession, row_count)
+    examples = _merge_equal(table.rows, features, tasks, F.avg("target"), F.count("*"))
+    target_sum, weight_sum = F.sum(F.rint(F.col("target") * F.col("weight"))), F.sum("weight")
+    inputs, bin_edges = features, None
+    if table.dictionary is not None and table.grid.zone_count >= MIN_NAMES_TO_BIN:
+        bin_edges = _find_bin_edges(examples, [name for name in features if name not in _CALENDAR])
+        binned, inputs = _with_bin_numbers(examples, features, bin_edges)
+        examples = _merge_equal(binned, inputs, tasks, target_sum / weight_sum, weight_sum)
+    total = examples.agg(target_sum).first()[0]
     learner = GBTRegressor(
         labelCol="target",
         weightCol="weight",
@@ -87,17 +118,18 @@ def fit_model(table: TrainingTable, features: Sequence[str], settings: TreeSetti
         maxDepth=settings.max_depth,
         # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
         stepSize=settings.learning_rate / 2,
-        maxBins=MAX_BINS,
+        maxBins=MAX_BINS if bin_edges is None else _UNSAMPLED_BINS,
         minWeightFractionPerNode=min(MIN_LEAF_ROWS / row_count, _MAX_LEAF_SHARE),
         seed=SEED,
     )
     return DemandModel(
-        trees=learner.fit(with_feature_vector(examples, features)),
+        trees=learner.fit(with_feature_vector(examples, inputs)),
         features=tuple(features),
         train_rows=row_count,
         last_train_window=table.grid.last,
         mean_target=total / row_count,
         dictionary=table.dictionary,
+        bin_edges=bin_edges,
     )
 
 
@@ -108,3 +140,53 @@ def side_by_side(
     with ThreadPoolExecutor(max_workers=max(1, len(fits))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits.values()]
         return {key: future.result() for key, future in zip(fits, running)}
+
+
+def _merge_equal(
+    rows: DataFrame, columns: Sequence[str], tasks: int, target: Column, weight: Column
+) -> DataFrame:
+    return materialize(
+        rows.repartition(tasks, *columns)
+        .groupBy(*columns)
+        .agg(target.alias("target"), weight.alias("weight"))
+        .sortWithinPartitions(*columns)
+    )
+
+
+def _find_bin_edges(examples: DataFrame, features: Sequence[str]) -> BinEdges:
+    """The thresholds at which boosting on these examples could split each feature.
+
+    They follow from the rows, their weights and the seed, but not from the target. So a deep tree
+    that predicts a feature from itself gets the same ones, and it needs every one of them.
+    """
+
+    def edges_of(name: str) -> list[float]:
+        learner = DecisionTreeRegressor(
+            labelCol=name, weightCol="weight", maxDepth=30, maxBins=MAX_BINS, seed=SEED
+        )
+        alone = examples.withColumn("features", array_to_vector(F.array(name)))
+        rules = learner.fit(alone).toDebugString
+        return sorted(map(float, re.findall(r"<= (\S+)\)", rules)))
+
+    examples.cache()
+    try:
+        fits = {name: partial(edges_of, name) for name in features}
+        return side_by_side(examples.sparkSession, fits)
+    finally:
+        examples.unpersist()
+
+
+def _with_bin_numbers(
+    rows: DataFrame, features: Sequence[str], bin_edges: BinEdges
+) -> tuple[DataFrame, list[str]]:
+    """The rows with bin numbers added, and the columns that then stand for the features."""
+    bins = {name: f"{name}_bin" for name in bin_edges}
+    # A bucket excludes its upper end, and even a constant feature must have two buckets.
+    ends = [[math.nextafter(edge, math.inf) for edge in edges] for edges in bin_edges.values()]
+    splits = [[-math.inf, *inner, sys.float_info.max, math.inf] for inner in ends]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=[*bins], outputCols=[*bins.values()])
+    binned = bucketizer.transform(rows)
+    # Buckets come marked as categories, which the trees would split without regard to their order.
+    for column in bins.values():
+        binned = binned.withMetadata(column, {"ml_attr": {"type": "numeric"}})
+    return binned, [bins.get(name, name) for name in features]

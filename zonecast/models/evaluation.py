@@ -93,7 +93,8 @@ def rmse_by_tree_count(model: DemandModel, table: TrainingTable) -> list[float |
     """The RMSE of the first tree, the first two trees and so on, all from one pass."""
     if not table.grid.row_count:
         return [None] * model.trees.getNumTrees
-    rows = with_feature_vector(table.rows, model.features).withColumn("weight", F.lit(1.0))
+    weighted = table.rows.withColumn("weight", F.lit(1.0))
+    rows = with_feature_vector(weighted, model.features, model.bin_edges)
     return [math.sqrt(error) for error in model.trees.evaluateEachIteration(rows, "squared")]
 
 

@@ -43,6 +43,7 @@ class ModelStore:
             "mean_target": model.mean_target,
             "errors": asdict(errors),
             "report": f"{model.train_rows} training rows, {errors}",
+            "bin_edges": model.bin_edges,
         }
         storage.write_json(self.spark, folder, _DESCRIPTION, description)
         return version
@@ -72,6 +73,7 @@ class ModelStore:
             last_train_window=datetime.fromisoformat(description["last_train_window"]),
             mean_target=description["mean_target"],
             dictionary=self.dictionary(version),
+            bin_edges=description.get("bin_edges"),
         )
 
     def dictionary(self, version: int | None = None) -> DataFrame | None:
