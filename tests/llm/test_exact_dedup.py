@@ -5,11 +5,12 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order
+from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import assert_matches_sql
 from zonecast.llm import exact_dedup, queries, queries_sql
 from zonecast.llm.cuckoo import FREE, CuckooShard
 from zonecast.llm.exact_dedup import DigestIndex, find_copies
+from zonecast.session import session_settings
 
 DIGESTS = [sha256(str(number).encode()).digest() for number in range(30_000)]
 
@@ -22,6 +23,20 @@ def brute_force(rows):
         yield doc_id, keep_id, len(ids), doc_id == keep_id, digest
 
 
+def shuffled_per_text_byte(spark, rows):
+    """What comparing and judging the rows shuffles, uncompressed, over the size of their texts."""
+
+    def shuffled(node):
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(shuffled(node.children().apply(i)) for i in range(node.children().size()))
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        verdicts = find_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert in_order(verdicts.collect()) == in_order(brute_force(rows))
+    plan = verdicts._jdf.queryExecution().executedPlan()
+    return shuffled(plan) / sum(len(text.encode()) for _, text in rows)
+
+
 def test_a_filter_grows_from_its_keys_and_forgets_none():
     shard = CuckooShard()
     first_size = len(shard.slots)
@@ -61,6 +76,18 @@ def test_a_text_with_a_third_of_the_rows(spark):
     assert in_order(verdicts.collect()) == in_order(brute_force(rows))
 
 
+def test_texts_are_not_shuffled_again_once_compared(spark):
+    rows = [(i, prose(i % 100, 1000)) for i in range(200)]
+    assert shuffled_per_text_byte(spark, rows) < 2.1
+
+
+def test_odd_rows_that_arrive_twice(spark, odd_docs, no_docs):
+    index, _ = DigestIndex.empty(spark, 3).insert(odd_docs)
+    index, _ = index.insert(no_docs)
+    _, verdicts = index.insert(odd_docs)
+    assert in_order(verdicts.collect() * 2) == in_order(brute_force(ODD_ROWS * 2))
+
+
 def test_a_saved_index_knows_live_texts_and_not_deleted_ones(spark, tmp_path):
     first = documents(spark, [(1, "alpha"), (2, "beta"), (3, "BETA"), (9, "gamma")])
     index, _ = DigestIndex.empty(spark, 3).insert(first)
@@ -79,3 +106,6 @@ def test_different_texts_under_one_digest_stop_the_job(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digested", colliding)
     with pytest.raises(Exception, match="different texts"):
         find_copies(documents(spark, [(1, "one"), (2, "two")])).collect()
+    index, _ = DigestIndex.empty(spark, 2).insert(documents(spark, [(1, "one")]))
+    with pytest.raises(Exception, match="different texts"):
+        index.insert(documents(spark, [(2, "two")]))[1].collect()

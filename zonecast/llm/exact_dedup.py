exact_copies: stop shuffling texts once they are compared

Symptom: Repeated texts were shuffled once more after equal ones had been merged, only to look for two texts under one digest.
Evidence: On 0.51 GB of documents, the shuffle that carried min and max of the text wrote 36 MB for 12,154 digests.
Fix: Merge new and stored texts in one step, which compares them in full, then count the rows per digest without the text. A collision still stops the job.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 255 -> 300 s, shuffle 0.89 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 169 -> 69 MB; at 6 GB of input CPU 1134 -> 963 s, shuffle 8.99 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 170 -> 77 MB; with hot keys, at 0.6 GB of input CPU 218 -> 202 s, shuffle 0.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 69 MB.

@@ -84,7 +84,7 @@ class DigestIndex:
         shards, hits = self._through_filters(keys, CuckooShard.insert)
         singles = rows.withColumnRenamed("doc_id", "keep_id").withColumn("group_size", F.lit(1))
         missed = singles.join(hits, ["digest", "salt"], "left_anti").drop("salt")
-        arrived = _merge_equal(singles.join(hits, ["digest", "salt"], "left_semi"))
+        arrived = singles.join(hits, ["digest", "salt"], "left_semi").drop("salt")
         stored = self.contents.join(hits, "digest", "left_semi")
         groups = hits.join(_verified(arrived.unionByName(stored)), "digest")
         keep_id = F.coalesce("keep_id", "doc_id")
@@ -95,7 +95,7 @@ class DigestIndex:
             keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
             "digest",
         )
-        contents = self.contents.unionByName(missed).unionByName(arrived)
+        contents = self.contents.unionByName(missed).unionByName(_merge_equal(arrived))
         return replace(self, shards=shards, contents=contents), verdicts
 
     def delete(self, docs: DataFrame) -> "DigestIndex":
@@ -157,7 +157,7 @@ def _merge_equal(contents: DataFrame) -> DataFrame:
 def _verified(contents: DataFrame) -> DataFrame:
     """One row per digest, once all texts in its bucket have proved equal."""
     collision = F.raise_error(F.concat(F.lit("different texts have the digest "), F.hex("digest")))
-    size = F.when(F.min("content") == F.max("content"), F.sum("group_size")).otherwise(collision)
-    return contents.groupBy("digest").agg(
-        F.max("keep_id").alias("keep_id"), size.alias("group_size")
-    )
+    # Merging compares the texts in full, so a second row under a digest is a different text.
+    buckets = _merge_equal(contents).groupBy("digest")
+    size = F.when(F.count("*") == 1, F.sum("group_size")).otherwise(collision)
+    return buckets.agg(F.max("keep_id").alias("keep_id"), size.alias("group_size"))
