@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql
 from zonecast.llm import exact_dedup, queries, queries_sql
 from zonecast.llm.cuckoo import FREE, CuckooShard
 from zonecast.llm.exact_dedup import DigestIndex, find_copies
+from zonecast.llm.frames import BLOOM_LIMIT_SETTING
 from zonecast.session import session_settings
 
 DIGESTS = [sha256(str(number).encode()).digest() for number in range(30_000)]
@@ -78,7 +79,18 @@ def test_a_text_with_a_third_of_the_rows(spark):
 
 def test_texts_are_not_shuffled_again_once_compared(spark):
     rows = [(i, prose(i % 100, 1000)) for i in range(200)]
-    assert shuffled_per_text_byte(spark, rows) < 2.1
+    assert shuffled_per_text_byte(spark, rows) < 1.1
+
+
+def test_texts_without_a_copy_stay_out_of_the_shuffle(spark):
+    rows = [(i, prose(i % 190, 1000)) for i in range(200)]
+    assert shuffled_per_text_byte(spark, rows) < 0.2
+
+
+def test_hits_too_many_for_a_bloom_filter_are_all_compared(spark):
+    rows = [(i, prose(i % 150, 1000)) for i in range(200)]
+    with session_settings(spark, {BLOOM_LIMIT_SETTING: 64}):
+        assert 0.9 < shuffled_per_text_byte(spark, rows) < 1.1
 
 
 def test_odd_rows_that_arrive_twice(spark, odd_docs, no_docs):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.made_up_corpus import in_order
 from tests.support import physical_plan
 from zonecast.llm.__main__ import main
-from zonecast.llm.frames import of_texts, salted_lookup, written_in_buckets
+from zonecast.llm.frames import might_be_among, of_texts, salted_lookup, written_in_buckets
 
 
 def test_a_key_with_most_rows_is_joined_by_many_tasks(spark, many_partitions):
@@ -19,6 +19,13 @@ def test_a_key_with_most_rows_is_joined_by_many_tasks(spark, many_partitions):
     assert max(count for _, count in tasks) < 4000
 
 
+def test_a_bloom_filter_passes_all_keys_of_its_table_and_few_others(spark):
+    rows = spark.range(100_000)
+    passed = {key for (key,) in rows.where(might_be_among(spark.range(5000), "id")).collect()}
+    assert passed >= set(range(5000)) and len(passed) < 5500
+    assert rows.where(~might_be_among(spark.range(0), "id")).count() == 100_000
+
+
 def test_a_bucketed_table_needs_no_shuffle_and_nothing_that_executors_hold(spark):
     rows = spark.range(100).repartition(5).withColumn("block", F.col("id") % 7)
     totals = written_in_buckets(rows, "block").groupBy("block").sum("id")

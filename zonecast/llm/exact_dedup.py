exact_copies: leave texts without a copy out of the shuffle

Symptom: Exact deduplication shuffled more than it read, though only an eighth of the texts have a copy to be compared with.
Evidence: On 0.51 GB of documents, all 256,410 texts (572 MB) were shuffled into a semi-join with the cuckoo filters' hits, and 28,415 merged rows came out.
Fix: Pick the hits' texts in the scan with Spark's Bloom filter, which Spark holds to 8 MB; the cuckoo filters and the full comparison still decide. Beyond about 13 million repeated texts in a batch the filter is skipped and every text is shuffled once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 255 -> 300 s, shuffle 0.89 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 169 -> 69 MB; at 6 GB of input CPU 1134 -> 963 s, shuffle 8.99 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 170 -> 77 MB; with hot keys, at 0.6 GB of input CPU 218 -> 202 s, shuffle 0.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 69 MB.

@@ -2,7 +2,8 @@
 
 Texts are equal if they are identical after lower-casing A to Z. Their SHA-256 digests pass through
 sharded cuckoo filters. A digest that misses is new, and its text is compared with nothing. Only
-for the hits are texts brought together, bucketed by digest, and compared in full.
+for the hits are texts brought together, bucketed by digest, and compared in full. A Bloom filter of
+the hits picks those texts where they are read; a miss that slips through it meets no other text.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.llm.cuckoo import CuckooShard
-from zonecast.llm.frames import salt, shuffle_partitions, whole_text
+from zonecast.llm.frames import might_be_among, salt, shuffle_partitions, whole_text
 from zonecast.sources import storage
 from zonecast.sources.workspace import materialize
 
@@ -82,11 +83,13 @@ class DigestIndex:
         rows = _digested(docs)
         keys = materialize(rows.drop("content"))
         shards, hits = self._through_filters(keys, CuckooShard.insert)
-        singles = rows.withColumnRenamed("doc_id", "keep_id").withColumn("group_size", F.lit(1))
-        missed = singles.join(hits, ["digest", "salt"], "left_anti").drop("salt")
-        arrived = singles.join(hits, ["digest", "salt"], "left_semi").drop("salt")
-        stored = self.contents.join(hits, "digest", "left_semi")
-        groups = hits.join(_verified(arrived.unionByName(stored)), "digest")
+        singles = rows.select(
+            "digest", "content", F.col("doc_id").alias("keep_id"), F.lit(1).alias("group_size")
+        )
+        maybe_hit = might_be_among(hits, "digest")
+        missed, arrived = singles.where(~maybe_hit), singles.where(maybe_hit)
+        stored = self.contents.where(maybe_hit)
+        groups = hits.hint("merge").join(_verified(arrived.unionByName(stored)), "digest")
         keep_id = F.coalesce("keep_id", "doc_id")
         verdicts = keys.join(groups.hint("merge"), ["digest", "salt"], "left").select(
             "doc_id",
@@ -101,7 +104,7 @@ class DigestIndex:
     def delete(self, docs: DataFrame) -> "DigestIndex":
         """Forget these texts with all their copies. Texts that are not live are passed over."""
         shards, deleted = self._through_filters(_digested(docs), CuckooShard.delete)
-        contents = self.contents.join(deleted, "digest", "left_anti")
+        contents = self.contents.join(deleted.hint("merge"), "digest", "left_anti")
         return replace(self, shards=shards, contents=contents)
 
     def _through_filters(
@@ -131,7 +134,7 @@ class DigestIndex:
         together = arrivals.groupBy("shard").cogroup(self.shards.groupBy("shard"))
         columns = f"{SHARD_COLUMNS}, hits array<struct<digest: binary, salt: long>>"
         changed = materialize(together.applyInArrow(apply, columns))
-        return changed.drop("hits"), changed.select(F.inline("hits")).hint("merge")
+        return changed.drop("hits"), changed.select(F.inline("hits"))
 
 
 def _digested(docs: DataFrame) -> DataFrame:

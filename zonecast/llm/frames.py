@@ -1,6 +1,7 @@
 """DataFrame steps that the corpus operators share: texts, keys, and joins that bear skew."""
 
 import itertools
+import math
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -14,6 +15,9 @@ from zonecast.sources.workspace import scratch_folder
 
 LAST_ID = 2**63 - 1
 CALL_BYTES = 256 << 10
+BLOOM_LIMIT_SETTING = "spark.sql.optimizer.runtime.bloomFilter.maxNumBits"
+BLOOM_BITS_PER_KEY, MIN_BLOOM_BITS_PER_KEY = 16, 5
+BLOOM_KEYS_PER_TASK = 1_000_000
 
 
 def whole_text() -> Column:
@@ -125,6 +129,32 @@ def salted_lookup(
     return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
 
 
+def might_be_among(table: DataFrame, key: str) -> Column:
+    """True for every ``key`` that the table has and for some others: a filter without a shuffle.
+
+    It asks a Bloom filter, which Spark holds to ``BLOOM_LIMIT_SETTING``, 8 MB by default. Keys
+    too many for that size give a column that is always true. The table is read more than once.
+    """
+    spark = table.sparkSession
+    key_count = max(1, table.select(F.approx_count_distinct(key)).first()[0])
+    if key_count * MIN_BLOOM_BITS_PER_KEY > int(spark.conf.get(BLOOM_LIMIT_SETTING)):
+        return F.lit(True)
+    # PySpark has no functions for Spark's two Bloom filter expressions.
+    expressions = spark._jvm.org.apache.spark.sql.catalyst.expressions
+    column = spark._jvm.org.apache.spark.sql.classic.ExpressionUtils.column
+    expression = spark._jsparkSession.expression
+    hashed = expression(F.xxhash64(key)._jc)
+    items = expression(F.lit(key_count).cast("long")._jc)
+    bits = expression(F.lit(key_count * BLOOM_BITS_PER_KEY).cast("long")._jc)
+    build = expressions.aggregate.BloomFilterAggregate(hashed, items, bits).toAggregateExpression()
+    # Each task fills a filter of full size and one task merges them, so few tasks should build.
+    keys = table.select(key).repartition(math.ceil(key_count / BLOOM_KEYS_PER_TASK))
+    bloom = keys.select(Column(column(build)).alias("bloom")).scalar()
+    found = expressions.BloomFilterMightContain(expression(bloom._jc), hashed)
+    # The filter of an empty table is null.
+    return F.coalesce(Column(column(found)), F.lit(False))
+
+
 def written(rows: DataFrame) -> DataFrame:
     """The rows as a Parquet table in the shared folder: computed once, with fresh statistics."""
     path = scratch_folder(rows.sparkSession)
