@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, prose
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from zonecast.llm import exact_dedup, queries, queries_sql
 from zonecast.llm.cuckoo import FREE, CuckooShard
 from zonecast.llm.exact_dedup import DigestIndex, find_copies
@@ -93,6 +93,10 @@ def test_hits_too_many_for_a_bloom_filter_are_all_compared(spark):
         assert 0.9 < shuffled_per_text_byte(spark, rows) < 1.1
 
 
+def test_group_sizes_are_summed_by_one_aggregation(odd_docs):
+    assert physical_plan(find_copies(odd_docs)).count("partial_sum(") == 1
+
+
 def test_odd_rows_that_arrive_twice(spark, odd_docs, no_docs):
     index, _ = DigestIndex.empty(spark, 3).insert(odd_docs)
     index, _ = index.insert(no_docs)

exact_copies: look for digest collisions without a second aggregation

Symptom: The stage that joins groups to hits needed the most task memory, though it holds no text.
Evidence: On 0.51 GB of documents it read 1 MB and peaked at 52 MB: a hash aggregation of rows already merged, on top of the join's two sorts.
Fix: Count the rows of a digest with a window, which shares the sort that the join needs anyway.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 255 -> 300 s, shuffle 0.89 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 169 -> 69 MB; at 6 GB of input CPU 1134 -> 963 s, shuffle 8.99 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 170 -> 77 MB; with hot keys, at 0.6 GB of input CPU 218 -> 202 s, shuffle 0.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 69 MB.

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonecast.llm.cuckoo import CuckooShard
@@ -161,6 +161,6 @@ def _verified(contents: DataFrame) -> DataFrame:
     """One row per digest, once all texts in its bucket have proved equal."""
     collision = F.raise_error(F.concat(F.lit("different texts have the digest "), F.hex("digest")))
     # Merging compares the texts in full, so a second row under a digest is a different text.
-    buckets = _merge_equal(contents).groupBy("digest")
-    size = F.when(F.count("*") == 1, F.sum("group_size")).otherwise(collision)
-    return buckets.agg(F.max("keep_id").alias("keep_id"), size.alias("group_size"))
+    alone = F.count("*").over(Window.partitionBy("digest")) == 1
+    size = F.when(alone, F.col("group_size")).otherwise(collision)
+    return _merge_equal(contents).select("digest", "keep_id", size.alias("group_size"))
