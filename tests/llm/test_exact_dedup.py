@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up_corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import assert_matches_sql, physical_plan
-from zonecast.llm import exact_dedup, queries, queries_sql
+from zonecast.llm import exact_dedup, frames, queries, queries_sql
 from zonecast.llm.cuckoo import FREE, CuckooShard
 from zonecast.llm.exact_dedup import DigestIndex, find_copies
-from zonecast.llm.frames import BLOOM_LIMIT_SETTING
 from zonecast.session import session_settings
 
 DIGESTS = [sha256(str(number).encode()).digest() for number in range(30_000)]
@@ -87,9 +86,17 @@ def test_texts_without_a_copy_stay_out_of_the_shuffle(spark):
     assert shuffled_per_text_byte(spark, rows) < 0.2
 
 
+def test_misses_that_pass_the_bloom_filter_stay_alone(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BLOOM_BITS_PER_KEY", 1)
+    rows = [(i if i % 7 else None, f"text {i % 400}") for i in range(500)]
+    index, verdicts = DigestIndex.empty(spark, 2).insert(documents(spark, rows))
+    assert in_order(verdicts.collect()) == in_order(brute_force(rows))
+    assert index.contents.select(F.count("*"), F.sum("group_size")).first() == (400, 500)
+
+
 def test_hits_too_many_for_a_bloom_filter_are_all_compared(spark):
     rows = [(i, prose(i % 150, 1000)) for i in range(200)]
-    with session_settings(spark, {BLOOM_LIMIT_SETTING: 64}):
+    with session_settings(spark, {frames.BLOOM_LIMIT_SETTING: 64}):
         assert 0.9 < shuffled_per_text_byte(spark, rows) < 1.1
 
 
